@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +55,9 @@ COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
 
 STATE_TABLES = ["updates", "campaigns", "campaign_metadata", "campaign_cancels", "device_updates"]
 
+# Tables a job may write before any reader has them; absent ones read as empty.
+OPTIONAL_TABLES = {"campaign_groups"}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -105,6 +109,11 @@ class Tables:
         if name not in self._frames:
             if self.root is None:
                 self._frames[name] = self.spark.createDataFrame([], SCHEMAS[name])
+            elif name in OPTIONAL_TABLES:
+                try:
+                    self._frames[name] = read_table(self.spark, self.root, name)
+                except AnalysisException:
+                    self._frames[name] = self.spark.createDataFrame([], SCHEMAS[name])
             else:
                 self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
