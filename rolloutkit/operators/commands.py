@@ -48,12 +48,22 @@ class BatchResult:
     change_feed: DataFrame
 
 
+def _settle(df: DataFrame, needed: bool = True) -> DataFrame:
+    """Materialise a small intermediate, or stand in an empty local frame when its route is absent.
+
+    An empty local frame lets the optimizer drop every branch built on it.
+    """
+    if needed:
+        return cut_lineage(df)
+    return df.sparkSession.createDataFrame([], df.schema)
+
+
 def _first_of(df: DataFrame, keys: list, flag: str) -> DataFrame:
     """Per key, the lowest seq among rows where `flag` holds (null when none)."""
     return df.where(F.col(flag)).groupBy(*keys).agg(F.min("seq").alias("_first_seq"))
 
 
-def _register(p: DataFrame, t: Tables) -> tuple[DataFrame, DataFrame]:
+def _register(p: DataFrame, t: Tables, needed: bool = True) -> tuple[DataFrame, DataFrame]:
     b = F.col("parsed")
     reqs = p.where((F.col("route") == "create_update") & F.col("valid")).select(
         "seq", "namespace", b["updateSource"]["id"].alias("external_id"),
@@ -64,12 +74,12 @@ def _register(p: DataFrame, t: Tables) -> tuple[DataFrame, DataFrame]:
     j = j.join(_first_of(j, ["namespace", "external_id"], "_free"), ["namespace", "external_id"], "left")
     created = F.col("_free") & (F.col("_first_seq") == F.col("seq"))
     new_id = stable_uuid(F.lit("update"), "namespace", "external_id")
-    rows = cut_lineage(j.select(
+    rows = _settle(j.select(
         "seq", "namespace", "external_id",
         F.when(created, "created").otherwise("update_already_exists").alias("status"),
         F.coalesce("_holder", new_id).alias("update_id"),
         "source_type", "name", "description", "received_at",
-    ))
+    ), needed)
     new_updates = rows.where(F.col("status") == "created").select(
         "update_id", "namespace", "external_id", "source_type", "name", "description",
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
@@ -77,7 +87,7 @@ def _register(p: DataFrame, t: Tables) -> tuple[DataFrame, DataFrame]:
     return rows, new_updates
 
 
-def _edits(p: DataFrame, t: Tables) -> DataFrame:
+def _edits(p: DataFrame, t: Tables, needed: bool = True) -> DataFrame:
     """Edit requests with their checks that do not depend on other requests."""
     b = F.col("parsed")
     reqs = p.where((F.col("route") == "edit_campaign") & F.col("valid")).select(
@@ -91,26 +101,25 @@ def _edits(p: DataFrame, t: Tables) -> DataFrame:
         .select("seq").distinct().withColumn("_name_taken", F.lit(True))
     )
     types = F.transform(F.coalesce(F.col("metadata"), F.array()), lambda m: m["type"])
-    return cut_lineage(
+    return _settle(
         reqs.join(clash, "seq", "left")
         .withColumn("_name_taken", F.coalesce("_name_taken", F.lit(False)))
-        .withColumn("_meta_dup", F.size(types) != F.size(F.array_distinct(types)))
-    )
+        .withColumn("_meta_dup", F.size(types) != F.size(F.array_distinct(types))), needed)
 
 
-def _name_occupancy(t: Tables, edits_ok: DataFrame) -> DataFrame:
+def _name_occupancy(t: Tables, edits_ok: DataFrame, needed: bool = True) -> DataFrame:
     """(namespace, _key, _from, _to): seq intervals during which a stored campaign holds a name."""
     base = t.campaigns.select("campaign_id", "namespace", "name", F.lit(BEFORE_BATCH).cast("bigint").alias("_from"))
     renames = edits_ok.select("campaign_id", "namespace", "name", F.col("seq").alias("_from"))
     names = base.unionByName(renames.join(t.campaigns.select("campaign_id"), "campaign_id", "left_semi"))
     w = Window.partitionBy("campaign_id").orderBy("_from")
-    return cut_lineage(names.select(
+    return _settle(names.select(
         "namespace", name_key("name").alias("_key"), "_from",
         F.coalesce(F.lead("_from").over(w), F.lit(2 ** 62).cast("bigint")).alias("_to"),
-    ))
+    ), needed)
 
 
-def _creates(p: DataFrame, t: Tables, new_updates: DataFrame, occupancy: DataFrame):
+def _creates(p: DataFrame, t: Tables, new_updates: DataFrame, occupancy: DataFrame, needed: bool = True):
     b = F.col("parsed")
     reqs = p.where((F.col("route") == "create_campaign") & F.col("valid")).select(
         "seq", "request_id", "namespace", b["name"].alias("name"), b["update"].alias("update_ref"),
@@ -153,8 +162,8 @@ def _creates(p: DataFrame, t: Tables, new_updates: DataFrame, occupancy: DataFra
         .when(~F.col("_update_ok"), "missing_update_source")
         .when(F.col("_meta_dup"), "campaign_metadata_already_exists")
     )
-    j = cut_lineage(j.withColumn("error", error).withColumn(
-        "campaign_id", F.when(F.col("error").isNull(), stable_uuid(F.lit("campaign"), "request_id", "seq"))))
+    j = _settle(j.withColumn("error", error).withColumn(
+        "campaign_id", F.when(F.col("error").isNull(), stable_uuid(F.lit("campaign"), "request_id", "seq"))), needed)
     ok = j.where(F.col("error").isNull())
     new_campaigns = ok.select(
         "campaign_id", "namespace", "name", F.col("update_ref").alias("update_id"), F.lit("prepared").alias("status"),
@@ -164,6 +173,8 @@ def _creates(p: DataFrame, t: Tables, new_updates: DataFrame, occupancy: DataFra
     groups = ok.select("campaign_id", F.explode(F.array_distinct("groups")).alias("group_id"))
     metadata = ok.select("campaign_id", F.explode(F.coalesce("metadata", F.array())).alias("m")).select(
         "campaign_id", F.col("m")["type"].alias("type"), F.col("m")["value"].alias("value"))
+    if not needed:
+        audience = _settle(audience, False)
     rows = audience.join(ok.select("seq", "campaign_id", F.col("update_ref").alias("update_id"), "received_at"), "seq")
     new_rows = rows.select(
         "campaign_id", "device_id", "update_id", F.lit("requested").alias("status"),
@@ -173,7 +184,7 @@ def _creates(p: DataFrame, t: Tables, new_updates: DataFrame, occupancy: DataFra
     return out, new_campaigns, groups, metadata, new_rows
 
 
-def _retries(p: DataFrame, t: Tables, known: DataFrame):
+def _retries(p: DataFrame, t: Tables, known: DataFrame, needed: bool = True):
     reqs = p.where((F.col("route") == "retry") & F.col("valid")).select(
         "seq", "namespace", "campaign_id", F.col("parsed")["failureCode"].alias("failure_code"), "received_at")
     failed = (
@@ -205,9 +216,9 @@ def _retries(p: DataFrame, t: Tables, known: DataFrame):
         .when(F.col("_name_taken") | F.coalesce(F.col("_first_seq") < F.col("seq"), F.lit(False)),
               "campaign_already_exists")
     )
-    j = cut_lineage(j.withColumn("error", error).withColumn(
+    j = _settle(j.withColumn("error", error).withColumn(
         "retry_campaign_id", F.when(F.col("error").isNull(),
-                                    stable_uuid(F.lit("retry"), "campaign_id", "failure_code"))))
+                                    stable_uuid(F.lit("retry"), "campaign_id", "failure_code"))), needed)
     ok = j.where(F.col("error").isNull())
     new_campaigns = ok.select(
         F.col("retry_campaign_id").alias("campaign_id"), "namespace", F.col("_name").alias("name"),
@@ -215,6 +226,8 @@ def _retries(p: DataFrame, t: Tables, known: DataFrame):
         F.col("campaign_id").alias("main_campaign_id"), "failure_code", F.lit(True).alias("auto_accept"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
         F.col("seq").alias("_since"))
+    if not needed:
+        failed = _settle(failed, False)
     new_rows = (
         failed.join(ok.select("seq", "campaign_id", "failure_code", "retry_campaign_id", "_update", "received_at"),
                     ["campaign_id", "failure_code"])
@@ -227,7 +240,7 @@ def _retries(p: DataFrame, t: Tables, known: DataFrame):
     return out, new_campaigns, new_rows
 
 
-def _campaign_events(p: DataFrame, known: DataFrame, rows_known: DataFrame) -> DataFrame:
+def _campaign_events(p: DataFrame, known: DataFrame, rows_known: DataFrame, needed: bool = True) -> DataFrame:
     """Launch, cancel and device-cancel requests with the checks that do not depend on earlier ones."""
     reqs = p.where(F.col("route").isin("launch", "cancel", "cancel_device") & F.col("valid")).select(
         "seq", "route", "namespace", "campaign_id", "device_id", "received_at")
@@ -256,7 +269,7 @@ def _campaign_events(p: DataFrame, known: DataFrame, rows_known: DataFrame) -> D
                      .otherwise(0))
     j = j.withColumn("old_status", F.when(F.col("_ok_dc"),
                                           F.when(F.col("_nth") == 1, F.col("_row_status")).otherwise("cancelled")))
-    return cut_lineage(j)
+    return _settle(j, needed)
 
 
 _FOLD = """
@@ -288,7 +301,8 @@ aggregate(
 """
 
 
-def _fold_campaigns(events: DataFrame, known: DataFrame, t: Tables, rows_known: DataFrame) -> DataFrame:
+def _fold_campaigns(events: DataFrame, known: DataFrame, t: Tables, rows_known: DataFrame,
+                    needed: bool = True) -> DataFrame:
     """Per campaign: the error of each of its requests and its final status (one fold per campaign)."""
     tasks = t.campaign_cancels.select("campaign_id").distinct().withColumn("task0", F.lit(True))
     opened = rows_known.where(col_in("status", OPEN_STATUSES)).groupBy("campaign_id").agg(
@@ -301,7 +315,7 @@ def _fold_campaigns(events: DataFrame, known: DataFrame, t: Tables, rows_known:
         .withColumn("task0", F.coalesce("task0", F.lit(False)))
         .withColumn("open0", F.coalesce("open0", F.lit(0)))
     )
-    return cut_lineage(init.select("campaign_id", F.expr(_FOLD).alias("state")))
+    return _settle(init.select("campaign_id", F.expr(_FOLD).alias("state")), needed)
 
 
 def apply_batch(t: Tables, requests: DataFrame | None = None, routes: list[str] | None = None) -> BatchResult:
@@ -313,26 +327,32 @@ def apply_batch(t: Tables, requests: DataFrame | None = None, routes: list[str]
     # checkpoint folder: later steps join them several times, and a short
     # lineage keeps both planning and recovery cheap.
     p = cut_lineage(p)
+
+    def has(*names: str) -> bool:
+        return routes is None or any(n in routes for n in names)
+
     stored = t.campaigns.select("campaign_id", "namespace", "name", "update_id", "status", "main_campaign_id",
                                 "failure_code", "auto_accept", "created_at", "updated_at",
                                 F.lit(BEFORE_BATCH).cast("bigint").alias("_since"))
-    register_rows, new_updates = _register(p, t)
-    edits = _edits(p, t)
+    register_rows, new_updates = _register(p, t, has("create_update"))
+    edits = _edits(p, t, has("edit_campaign"))
     static_edit_ok = ~F.col("_name_taken") & ~F.col("_meta_dup")
     pre_edit_ok = (
         edits.join(t.campaigns.select("campaign_id", "namespace"), ["campaign_id", "namespace"], "left_semi")
         .where(static_edit_ok)
     )
-    occupancy = _name_occupancy(t, pre_edit_ok)
-    create_rows, created, groups, created_meta, created_du = _creates(p, t, new_updates, occupancy)
+    occupancy = _name_occupancy(t, pre_edit_ok, has("create_campaign"))
+    create_rows, created, groups, created_meta, created_du = _creates(p, t, new_updates, occupancy,
+                                                                      has("create_campaign"))
     known0 = cut_lineage(stored.unionByName(created))
-    retry_rows, retried, retried_du = _retries(p, t, known0)
-    known = cut_lineage(known0.unionByName(retried))
+    retry_rows, retried, retried_du = _retries(p, t, known0, has("retry"))
+    known = cut_lineage(known0.unionByName(retried)) if has("retry") else known0
     stored_du = t.device_updates.withColumn("_since", F.lit(BEFORE_BATCH).cast("bigint"))
     rows_known = stored_du.unionByName(created_du).unionByName(retried_du)
 
-    events = _campaign_events(p, known, rows_known)
-    folded = _fold_campaigns(events, known, t, rows_known)
+    campaign_routes = has("launch", "cancel", "cancel_device")
+    events = _campaign_events(p, known, rows_known, campaign_routes)
+    folded = _fold_campaigns(events, known, t, rows_known, campaign_routes)
     verdicts = folded.select(F.explode("state.out").alias("o")).select(
         F.col("o")["seq"].alias("seq"), F.col("o")["error"].alias("error"))
     ev = events.join(verdicts.withColumnRenamed("error", "_folded"), "seq", "left").withColumn(
