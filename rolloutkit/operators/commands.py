@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from rolloutkit.functions.columns import OPEN_STATUSES, col_in, name_key, retry_campaign_name, stable_uuid
 from rolloutkit.operators.rollout import feed_rows
-from rolloutkit.operators.stats import latest_failures_by_code
-from rolloutkit.session import cut_lineage
+from rolloutkit.operators.stats import latest_failure_rows
+from rolloutkit.session import broadcast_if_small, cut_lineage
 from rolloutkit.sources.requests import parse_requests
 from rolloutkit.sources.tables import SCHEMAS, Tables
 
@@ -187,8 +187,11 @@ def _creates(p: DataFrame, t: Tables, new_updates: DataFrame, occupancy: DataFra
 def _retries(p: DataFrame, t: Tables, known: DataFrame, needed: bool = True):
     reqs = p.where((F.col("route") == "retry") & F.col("valid")).select(
         "seq", "namespace", "campaign_id", F.col("parsed")["failureCode"].alias("failure_code"), "received_at")
+    roots = reqs.select(F.col("campaign_id").alias("root_id")).distinct()
+    roots = broadcast_if_small(cut_lineage(roots)) if needed else _settle(roots, False)
     failed = (
-        latest_failures_by_code(t).select(F.col("root_id").alias("campaign_id"), "failure_code", "device_id")
+        latest_failure_rows(t, roots).where(F.col("result_code").isNotNull())
+        .select(F.col("root_id").alias("campaign_id"), F.col("result_code").alias("failure_code"), "device_id")
         .distinct()
     )
     counts = failed.groupBy("campaign_id", "failure_code").agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
@@ -247,10 +250,13 @@ def _campaign_events(p: DataFrame, known: DataFrame, rows_known: DataFrame, need
     camp = known.select("campaign_id", F.col("namespace").alias("_ns"), "_since", "auto_accept")
     j = reqs.join(camp, "campaign_id", "left")
     exists = F.col("_ns").isNotNull() & (F.col("_ns") == F.col("namespace")) & (F.col("_since") < F.col("seq"))
+    asked = reqs.where(F.col("route") == "cancel_device").select("seq", "campaign_id", "device_id")
+    asked = broadcast_if_small(cut_lineage(asked)) if needed else _settle(asked, False)
     pair = (
-        reqs.where(F.col("route") == "cancel_device").select("seq", "campaign_id", "device_id")
-        .join(rows_known.select("campaign_id", "device_id", F.col("_since").alias("_row_since"),
-                                F.col("status").alias("_row_status")), ["campaign_id", "device_id"])
+        asked
+        .join(rows_known.join(asked.select("campaign_id", "device_id"), ["campaign_id", "device_id"], "left_semi")
+              .select("campaign_id", "device_id", F.col("_since").alias("_row_since"),
+                      F.col("status").alias("_row_status")), ["campaign_id", "device_id"])
         .where(F.col("_row_since") < F.col("seq")).select("seq", "_row_status")
     )
     j = j.join(pair, "seq", "left")
@@ -305,8 +311,13 @@ def _fold_campaigns(events: DataFrame, known: DataFrame, t: Tables, rows_known:
                     needed: bool = True) -> DataFrame:
     """Per campaign: the error of each of its requests and its final status (one fold per campaign)."""
     tasks = t.campaign_cancels.select("campaign_id").distinct().withColumn("task0", F.lit(True))
-    opened = rows_known.where(col_in("status", OPEN_STATUSES)).groupBy("campaign_id").agg(
-        F.count(F.lit(1)).cast("int").alias("open0"))
+    with_events = events.where(F.col("_ns").isNotNull()).select("campaign_id").distinct()
+    with_events = broadcast_if_small(cut_lineage(with_events)) if needed else _settle(with_events, False)
+    opened = (
+        rows_known.join(with_events, "campaign_id", "left_semi")
+        .where(col_in("status", OPEN_STATUSES)).groupBy("campaign_id")
+        .agg(F.count(F.lit(1)).cast("int").alias("open0"))
+    )
     ev = events.where(F.col("_ns").isNotNull()).groupBy("campaign_id").agg(
         F.array_sort(F.collect_list(F.struct("seq", "route", "static_error", "dec", "received_at"))).alias("events"))
     init = (

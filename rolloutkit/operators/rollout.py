@@ -171,7 +171,7 @@ def refresh_touched(campaigns: DataFrame, device_updates: DataFrame, touched: Da
                     at: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Finish touched campaigns that are neither cancelled nor finished and have no open row."""
     opened = (
-        device_updates.join(touched.select("campaign_id").distinct(), "campaign_id", "left_semi")
+        device_updates.join(touched.select("campaign_id"), "campaign_id", "left_semi")
         .where(col_in("status", OPEN_STATUSES)).select("campaign_id").distinct()
     )
     changes = (

@@ -67,14 +67,16 @@ def campaign_counters(t: Tables) -> DataFrame:
     )
 
 
-def latest_failure_rows(t: Tables) -> DataFrame:
+def latest_failure_rows(t: Tables, roots: DataFrame | None = None) -> DataFrame:
     """Per (root, device) the newest terminal rows of the family, kept when failed.
 
     Rows tied for newest are all kept (rank, not row_number), and only rows of
     the family take part. The window is keyed by (root, device), so a very
-    large campaign spreads over many tasks.
+    large campaign spreads over many tasks. `roots` restricts the families.
     """
     family = campaign_family(t.campaigns)
+    if roots is not None:
+        family = family.join(roots.select("root_id"), "root_id", "left_semi")
     rows = (
         t.device_updates.where(col_in("status", TERMINAL_STATUSES))
         .select("campaign_id", "device_id", "status", "result_code", "result_description", "updated_at")

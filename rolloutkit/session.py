@@ -57,3 +57,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder (survives lost executors)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Largest row count of a side that `broadcast_if_small` will broadcast.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a join side only after counting it; larger sides are left to a shuffle join.
+
+    Meant for sides that are already materialised (checkpointed), whose size
+    the planner cannot see: counting them reads the saved files once.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
