@@ -337,3 +337,33 @@ def tenant_rollout_summary(t: Tables) -> DataFrame:
         .select("namespace", *[_zero(c).alias(c) for c in CAMPAIGN_STATUSES + ["null_status", "processed", "failed",
                                                                     "successful"]])
     )
+
+
+def update_adoption(t: Tables) -> DataFrame:
+    """Per update and device status: distinct devices in that status across every campaign shipping the update.
+
+    Rows of campaigns missing from the campaigns table are left out. Devices
+    are de-duplicated per (update, status) by a partial aggregate keyed on the
+    device, so one very large campaign does not land in one task.
+    """
+    camps = t.campaigns.select("campaign_id", "namespace")
+    return (
+        t.device_updates.select("campaign_id", "device_id", "update_id", "status")
+        .join(camps, "campaign_id")
+        .select("namespace", "update_id", "status", "device_id").distinct()
+        .groupBy("namespace", "update_id", "status").agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
+    )
+
+
+def tenant_failure_codes(t: Tables, failures: DataFrame | None = None) -> DataFrame:
+    """Per tenant and failure code: latest family failures over its main campaigns, and the campaigns affected."""
+    failures = latest_failure_rows(t) if failures is None else failures
+    mains = t.campaigns.where(F.col("main_campaign_id").isNull()).select(
+        F.col("campaign_id").alias("root_id"), "namespace")
+    return (
+        failures.join(mains, "root_id")
+        .select("namespace", "root_id", F.coalesce("result_code", F.lit(MISSING_ERROR_CODE)).alias("failure_code"))
+        .groupBy("namespace", "failure_code")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("failures"),
+             F.count_distinct("root_id").cast("bigint").alias("campaigns"))
+    )

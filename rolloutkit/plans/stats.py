@@ -78,3 +78,11 @@ def failure_report(spark: SparkSession, root: str) -> DataFrame:
 
 def tenant_rollout_summary(spark: SparkSession, root: str) -> DataFrame:
     return stats.tenant_rollout_summary(Tables(spark, root))
+
+
+def update_adoption(spark: SparkSession, root: str) -> DataFrame:
+    return stats.update_adoption(Tables(spark, root))
+
+
+def tenant_failure_codes(spark: SparkSession, root: str) -> DataFrame:
+    return stats.tenant_failure_codes(Tables(spark, root))
