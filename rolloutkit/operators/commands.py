@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from rolloutkit.functions.columns import OPEN_STATUSES, col_in, name_key, retry_campaign_name, stable_uuid
 from rolloutkit.operators.rollout import feed_rows
-from rolloutkit.operators.stats import latest_failure_rows
+from rolloutkit.functions.columns import TERMINAL_STATUSES
+from rolloutkit.operators.stats import campaign_family, latest_failure_rows
 from rolloutkit.session import broadcast_if_small, cut_lineage
 from rolloutkit.sources.requests import parse_requests
 from rolloutkit.sources.tables import SCHEMAS, Tables
@@ -184,17 +185,64 @@ def _creates(p: DataFrame, t: Tables, new_updates: DataFrame, occupancy: DataFra
     return out, new_campaigns, groups, metadata, new_rows
 
 
-def _retries(p: DataFrame, t: Tables, known: DataFrame, needed: bool = True):
-    reqs = p.where((F.col("route") == "retry") & F.col("valid")).select(
-        "seq", "namespace", "campaign_id", F.col("parsed")["failureCode"].alias("failure_code"), "received_at")
-    roots = reqs.select(F.col("campaign_id").alias("root_id")).distinct()
-    roots = broadcast_if_small(cut_lineage(roots)) if needed else _settle(roots, False)
-    failed = (
+def _retry_devices(t: Tables, reqs: DataFrame, roots: DataFrame, device_cancels: DataFrame) -> DataFrame:
+    """(seq, campaign_id, failure_code, device_id): the latest family failures each retry request sees.
+
+    A device cancellation earlier in the batch turns a family row into a newer
+    cancelled row; only the (request, device) pairs it touches are ranked
+    again, all others keep the result of the one window over the stored rows.
+    """
+    base = (
         latest_failure_rows(t, roots).where(F.col("result_code").isNotNull())
         .select(F.col("root_id").alias("campaign_id"), F.col("result_code").alias("failure_code"), "device_id")
         .distinct()
     )
-    counts = failed.groupBy("campaign_id", "failure_code").agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
+    asked = reqs.select("seq", "campaign_id", "failure_code")
+    family = campaign_family(t.campaigns).join(roots, "root_id", "left_semi").select(
+        F.col("root_id").alias("campaign_id"), F.col("campaign_id").alias("_member"))
+    cancels = device_cancels.select(F.col("campaign_id").alias("_member"), "device_id",
+                                    F.col("seq").alias("_dc_seq"), F.col("received_at").alias("_dc_at"))
+    hits = cut_lineage(
+        asked.join(family, "campaign_id").join(cancels, "_member").where(F.col("_dc_seq") < F.col("seq"))
+        .groupBy("seq", "campaign_id", "failure_code", "_member", "device_id")
+        .agg(F.max_by("_dc_at", "_dc_seq").alias("_cancel_at")))
+    touched = hits.select("seq", "campaign_id", "failure_code", "device_id").distinct()
+    pairs = broadcast_if_small(cut_lineage(
+        touched.join(family, "campaign_id").select("_member", "device_id").distinct()))
+    rows = (
+        t.device_updates.select(F.col("campaign_id").alias("_member"), "device_id", "status", "result_code",
+                                "updated_at")
+        .join(pairs, ["_member", "device_id"], "left_semi")
+    )
+    ranked = (
+        touched.join(family, "campaign_id").join(rows, ["_member", "device_id"])
+        .join(hits.select("seq", "_member", "device_id", "_cancel_at"), ["seq", "_member", "device_id"], "left")
+        .select("seq", "campaign_id", "failure_code", "device_id",
+                F.when(F.col("_cancel_at").isNotNull(), "cancelled").otherwise(F.col("status")).alias("status"),
+                F.when(F.col("_cancel_at").isNull(), F.col("result_code")).alias("result_code"),
+                F.coalesce("_cancel_at", "updated_at").alias("updated_at"))
+        .where(col_in("status", TERMINAL_STATUSES))
+    )
+    newest = Window.partitionBy("seq", "device_id").orderBy(F.col("updated_at").desc())
+    again = (
+        ranked.withColumn("_rank", F.rank().over(newest))
+        .where((F.col("_rank") == 1) & (F.col("status") == "failed") & (F.col("result_code") == F.col("failure_code")))
+        .select("seq", "campaign_id", "failure_code", "device_id").distinct()
+    )
+    kept = asked.join(base, ["campaign_id", "failure_code"]).join(
+        touched.select("seq", "device_id"), ["seq", "device_id"], "left_anti")
+    return kept.unionByName(again)
+
+
+def _retries(p: DataFrame, t: Tables, known: DataFrame, device_cancels: DataFrame, needed: bool = True):
+    reqs = p.where((F.col("route") == "retry") & F.col("valid")).select(
+        "seq", "namespace", "campaign_id", F.col("parsed")["failureCode"].alias("failure_code"), "received_at")
+    roots = reqs.select(F.col("campaign_id").alias("root_id")).distinct()
+    roots = broadcast_if_small(cut_lineage(roots)) if needed else _settle(roots, False)
+    failed = _retry_devices(t, reqs, roots, device_cancels) if needed else None
+    failed = cut_lineage(failed) if needed else _settle(
+        reqs.select("seq", "campaign_id", "failure_code", F.lit("").alias("device_id")), False)
+    counts = failed.groupBy("seq").agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
     exists = (
         reqs.select("seq", "namespace", "campaign_id")
         .join(known.select("campaign_id", "namespace", "_since", F.col("update_id").alias("_update")),
@@ -204,7 +252,7 @@ def _retries(p: DataFrame, t: Tables, known: DataFrame, needed: bool = True):
     names = t.campaigns.select("namespace", F.col("name").alias("_name")).distinct().withColumn("_name_taken",
                                                                                                  F.lit(True))
     j = (
-        reqs.join(exists, "seq", "left").join(counts, ["campaign_id", "failure_code"], "left")
+        reqs.join(exists, "seq", "left").join(counts, "seq", "left")
         .withColumn("_exists", F.coalesce("_exists", F.lit(False)))
         .withColumn("devices", F.coalesce("devices", F.lit(0)).cast("bigint"))
         .withColumn("_name", retry_campaign_name("campaign_id", "failure_code"))
@@ -229,11 +277,9 @@ def _retries(p: DataFrame, t: Tables, known: DataFrame, needed: bool = True):
         F.col("campaign_id").alias("main_campaign_id"), "failure_code", F.lit(True).alias("auto_accept"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
         F.col("seq").alias("_since"))
-    if not needed:
-        failed = _settle(failed, False)
     new_rows = (
-        failed.join(ok.select("seq", "campaign_id", "failure_code", "retry_campaign_id", "_update", "received_at"),
-                    ["campaign_id", "failure_code"])
+        failed.select("seq", "device_id")
+        .join(ok.select("seq", "retry_campaign_id", "_update", "received_at"), "seq")
         .select(F.col("retry_campaign_id").alias("campaign_id"), "device_id", F.col("_update").alias("update_id"),
                 F.lit("requested").alias("status"), F.lit(None).cast("string").alias("result_code"),
                 F.lit(None).cast("string").alias("result_description"), F.col("received_at").alias("updated_at"),
@@ -356,9 +402,15 @@ def apply_batch(t: Tables, requests: DataFrame | None = None, routes: list[str]
     create_rows, created, groups, created_meta, created_du = _creates(p, t, new_updates, occupancy,
                                                                       has("create_campaign"))
     known0 = cut_lineage(stored.unionByName(created))
-    retry_rows, retried, retried_du = _retries(p, t, known0, has("retry"))
-    known = cut_lineage(known0.unionByName(retried)) if has("retry") else known0
     stored_du = t.device_updates.withColumn("_since", F.lit(BEFORE_BATCH).cast("bigint"))
+    # Device cancellations do not depend on retries, so the ones that succeed
+    # are settled first and retries see them.
+    early = _campaign_events(p.where(F.col("route") == "cancel_device"), known0, stored_du.unionByName(created_du),
+                             has("retry") and has("cancel_device"))
+    device_cancels = early.where(F.col("static_error").isNull()).select("campaign_id", "device_id", "seq",
+                                                                         "received_at")
+    retry_rows, retried, retried_du = _retries(p, t, known0, device_cancels, has("retry"))
+    known = cut_lineage(known0.unionByName(retried)) if has("retry") else known0
     rows_known = stored_du.unionByName(created_du).unionByName(retried_du)
 
     campaign_routes = has("launch", "cancel", "cancel_device")

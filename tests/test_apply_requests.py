@@ -28,6 +28,8 @@ def _tables(spark, requests):
         ("f1", "d1", "u1", "failed", "E1", "boom", T0),
         ("f1", "d2", "u1", "failed", "E1", "boom", T0),
         ("f1", "d3", "u1", "failed", None, None, T0),
+        ("a1", "d5", "u1", "failed", "E7", "bad", T0),
+        ("a1", "d6", "u1", "failed", "E7", "bad", T0),
     ]
     members = [("ns", "g1", "d1"), ("ns", "g1", "d1"), ("ns", "g1", "d2"), ("other", "g1", "d9")]
     frames = {
@@ -69,6 +71,8 @@ def test_sequencing_across_routes(spark):
         _req(22, "POST", "/api/v2/updates", {"updateSource": {"id": "x2", "sourceType": "external"}, "name": "U"}),
         _req(23, "POST", "/api/v2/updates", {"updateSource": {"id": "x2", "sourceType": "external"}, "name": "U"}),
         _req(24, "GET", "/api/v2/campaigns"),
+        _req(25, "DELETE", "/api/v2/campaigns/a1/devices/d5"),
+        _req(26, "POST", "/api/v2/campaigns/a1/retry-failed", {"failureCode": "E7"}),
     ]
     reqs.append(reqs[0])  # the first request logged twice
     result = commands.apply_batch(_tables(spark, reqs))
@@ -80,22 +84,24 @@ def test_sequencing_across_routes(spark):
         13: "ok", 14: "campaign_already_exists", 15: "missing_update_source", 16: "campaign_without_devices",
         17: "campaign_already_exists", 18: "campaign_metadata_already_exists", 19: "ok",
         20: "missing_campaign", 21: "update_already_exists", 22: "ok", 23: "update_already_exists",
-        24: "unknown_route",
+        24: "unknown_route", 25: "ok", 26: "ok",
     }
+    late_retry = [r for r in result.retries.collect() if r.seq == 26][0]
+    assert late_retry.devices == 1  # d5 was cancelled earlier in the batch
     retry = [r for r in result.retries.collect() if r.seq == 10][0]
     assert retry.devices == 2
     dcs = {r.seq: r.old_status for r in result.device_cancels.collect()}
-    assert dcs == {6: "scheduled", 7: "scheduled", 8: "cancelled", 9: None}
+    assert dcs == {6: "scheduled", 7: "scheduled", 8: "cancelled", 9: None, 25: "failed"}
     camps = {r.campaign_id: r for r in result.next_tables["campaigns"].collect()}
     assert camps["p1"].status == "cancelled" and camps["p2"].status == "cancelled"
-    assert camps["a1"].status == "finished"
+    assert camps["a1"].status == "finished"  # no open row is left after the device cancellations
     assert camps["p1"].name == "Renamed"
     created = [c for c in camps.values() if c.name == "New"]
     assert len(created) == 1 and created[0].status == "prepared" and created[0].auto_accept
     du = result.next_tables["device_updates"].collect()
     assert sorted(r.device_id for r in du if r.campaign_id == created[0].campaign_id) == ["d1", "d2"]
-    assert {r.status for r in du if r.campaign_id == "a1"} == {"cancelled"}
+    assert {r.status for r in du if r.campaign_id == "a1"} == {"cancelled", "failed"}
     tasks = {r.campaign_id: r.status for r in result.next_tables["campaign_cancels"].collect()}
     assert tasks == {"p1": "pending", "p2": "pending"}
     feed = result.change_feed.collect()
-    assert len(feed) == 2 + 2 + 3  # new campaign rows, retry rows, device cancellations
+    assert len(feed) == 2 + 2 + 1 + 4  # new campaign rows, two retries' rows, device cancellations
