@@ -11,8 +11,14 @@ from rolloutkit.sources.sinks import write_outputs
 from rolloutkit.sources.tables import Tables
 
 
-def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
-    return requests.ingest_requests(Tables(spark, root).api_requests)
+def ingest_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every request's route and verdict; with `out_root`, also one typed table per route and the rejects."""
+    log = Tables(spark, root).api_requests
+    if out_root:
+        outputs = {f"requests_{route}": requests.valid_requests(log, route) for route, _, _ in requests.ROUTES}
+        outputs["rejected"] = requests.parse_requests(log).where("NOT valid").drop("parsed")
+        write_outputs(outputs, out_root)
+    return requests.ingest_requests(log)
 
 
 def campaign_audience(spark: SparkSession, root: str) -> DataFrame:
