@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolloutkit.functions.columns import OPEN_STATUSES, col_in, name_key, retry_campaign_name, stable_uuid
+from rolloutkit.operators.devices import withdrawal_requests
 from rolloutkit.operators.rollout import feed_rows
 from rolloutkit.functions.columns import TERMINAL_STATUSES
 from rolloutkit.operators.stats import campaign_family, latest_failure_rows
@@ -522,6 +523,7 @@ def _next_state(t, known, new_updates, groups, created_meta, edits, folded, canc
         F.lit(None).cast("string").alias("result_code"), F.lit(None).cast("string").alias("result_description"),
         F.col("received_at").alias("updated_at"))
     feed = feed_rows(new_rows.unionByName(dc_writes), known)
+    withdrawals = withdrawal_requests(dc.select("namespace", "campaign_id", "device_id"))
     next_tables = {
         "updates": t.updates.unionByName(new_updates.drop("_since")),
         "campaigns": campaigns,
@@ -529,6 +531,7 @@ def _next_state(t, known, new_updates, groups, created_meta, edits, folded, canc
         "campaign_metadata": metadata,
         "campaign_cancels": tasks,
         "device_updates": du,
+        "assignment_outbox": withdrawals,
     }
     return next_tables, feed
 
