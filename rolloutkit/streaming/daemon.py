@@ -1,16 +1,23 @@
 """The daemon as a Structured Streaming job.
 
 The topic log is read as a stream. Each micro-batch is applied with the same
-replay as the batch jobs: redeliveries are dropped against per-(topic,
-partition) offset high-water marks, events are routed and folded per
-(campaign, device) over the device table left by the previous micro-batch,
-touched campaigns are refreshed, and the next state is written as a new
-version named by the batch id. A replayed micro-batch (after a failure)
-reads the same previous version and overwrites its own version, so it is
-applied exactly once; the streaming checkpoint records progress.
-
-Nothing is dropped for lateness: event time only orders events within a
-micro-batch, and micro-batches are applied in arrival order.
+replay as the batch jobs, but only over the devices it touches:
+
+* redeliveries are dropped against per-(topic, partition) offset high-water
+  marks;
+* the current rows of the touched devices are the stored device table (the
+  read-only base) overlaid with the latest committed change of each key;
+* events are folded per (campaign, device) over those rows, and only the rows
+  written in the micro-batch are stored, as that batch's change set;
+* open-row counts per campaign are kept up to date from the changed rows, so
+  touched campaigns are refreshed without scanning the device table.
+
+Every output of micro-batch N is written under a folder named by N and
+recorded in a commit table last; a replayed micro-batch reads only batches
+committed before it and overwrites its own folders, so it is applied once.
+The current device table is the base overlaid with the latest change of each
+key (`current_state`). Nothing is dropped for lateness: event time only
+orders events within a micro-batch, and micro-batches apply in arrival order.
 """
 
 from __future__ import annotations
@@ -19,14 +26,17 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rolloutkit.functions.columns import OPEN_STATUSES, col_in
 from rolloutkit.operators.events import replay, route
-from rolloutkit.session import checkpoint_dir
+from rolloutkit.operators.stats import apply_status_changes
+from rolloutkit.session import broadcast_if_small, checkpoint_dir, cut_lineage
 from rolloutkit.sources.bus import ingest_bus_messages
 from rolloutkit.sources.tables import SCHEMAS, Tables, conform
 
+KEYS = ["campaign_id", "device_id"]
 OFFSETS_SCHEMA = "topic string, partition int, high_water bigint"
 
 
@@ -42,48 +52,109 @@ class DaemonPaths:
     def commits(self) -> str:
         return f"{self.work_dir}/commits"
 
-    def version(self, table: str, batch_id: int) -> str:
-        return f"{self.work_dir}/state/{table}/v={batch_id}"
-
     def log(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
+    def batch(self, name: str, batch_id: int) -> str:
+        return f"{self.work_dir}/{name}/batch={batch_id}"
+
 
-def _last_version(spark: SparkSession, paths: DaemonPaths, before: int) -> int | None:
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(paths.commits).where(F.col("batch") < before).agg(F.max("batch")).first()
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
-    return row[0] if row is not None else None
+
+
+def _committed_before(spark: SparkSession, paths: DaemonPaths, batch_id: int) -> int | None:
+    commits = _read_or_none(spark, paths.commits)
+    if commits is None:
+        return None
+    return commits.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+
+
+def _committed_log(spark: SparkSession, paths: DaemonPaths, name: str, upto: int | None) -> DataFrame | None:
+    """Rows of a per-batch log written by committed batches up to `upto`."""
+    if upto is None:
+        return None
+    log = _read_or_none(spark, paths.log(name))
+    if log is None:
+        return None
+    return log.where(F.col("batch") <= upto)
+
+
+def _latest_changes(changes: DataFrame | None) -> DataFrame | None:
+    if changes is None:
+        return None
+    newest = Window.partitionBy(*KEYS).orderBy(F.col("batch").desc())
+    return changes.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch")
+
+
+def _overlay(base: DataFrame, latest: DataFrame | None) -> DataFrame:
+    columns = SCHEMAS["device_updates"].fieldNames()
+    if latest is None:
+        return base.select(*columns)
+    return base.join(latest.select(*KEYS), KEYS, "left_anti").select(*columns).unionByName(latest.select(*columns))
+
+
+def _open_counts(device_updates: DataFrame) -> DataFrame:
+    return device_updates.groupBy("campaign_id").agg(
+        F.count_if(col_in("status", OPEN_STATUSES)).cast("bigint").alias("open_rows"))
 
 
 def _apply_batch(spark: SparkSession, root: str, paths: DaemonPaths, batch: DataFrame, batch_id: int) -> None:
-    prev = _last_version(spark, paths, batch_id)
-    frames = {}
-    if prev is not None:
-        frames["device_updates"] = spark.read.parquet(paths.version("device_updates", prev))
-        frames["campaigns"] = spark.read.parquet(paths.version("campaigns", prev))
-        marks = spark.read.parquet(paths.version("offsets", prev))
-    else:
+    stored = Tables(spark, root)
+    base = stored.device_updates
+    prev = _committed_before(spark, paths, batch_id)
+    if prev is None:
+        campaigns, counts = stored.campaigns, _open_counts(base)
         marks = spark.createDataFrame([], OFFSETS_SCHEMA)
-    t = Tables(spark, root, frames)
-    records = conform(batch, "bus_messages")
+    else:
+        campaigns = spark.read.parquet(paths.batch("campaigns", prev))
+        counts = spark.read.parquet(paths.batch("open_counts", prev))
+        marks = _committed_log(spark, paths, "offsets", prev).groupBy("topic", "partition").agg(
+            F.max("high_water").alias("high_water"))
     fresh = (
-        records.join(marks, ["topic", "partition"], "left")
-        .where(F.col("high_water").isNull() | (F.col("offset") > F.col("high_water")))
-        .drop("high_water")
+        conform(batch, "bus_messages").join(marks, ["topic", "partition"], "left")
+        .where(F.col("high_water").isNull() | (F.col("offset") > F.col("high_water"))).drop("high_water")
     )
-    result = replay(t, route(ingest_bus_messages(fresh)))
-    next_marks = (
-        marks.unionByName(fresh.groupBy("topic", "partition").agg(F.max("offset").alias("high_water")))
-        .groupBy("topic", "partition").agg(F.max("high_water").alias("high_water"))
+    routed = cut_lineage(route(ingest_bus_messages(fresh)))
+    devices = broadcast_if_small(cut_lineage(routed.where(F.col("device_id").isNotNull())
+                                             .select("device_id").distinct()))
+    changes = _committed_log(spark, paths, "changes", prev)
+    touched_changes = None if changes is None else changes.join(devices, "device_id", "left_semi")
+    rows = cut_lineage(_overlay(base.join(devices, "device_id", "left_semi"), _latest_changes(touched_changes)))
+    result = replay(stored.with_frames(device_updates=rows, campaigns=campaigns), routed)
+    written = cut_lineage(result.written.select(*SCHEMAS["device_updates"].fieldNames()))
+
+    # Open-row counts move by the written rows only: new status minus old status.
+    def opened(df: DataFrame, sign: int) -> DataFrame:
+        return df.select("campaign_id", (F.when(col_in("status", OPEN_STATUSES), sign).otherwise(0))
+                         .cast("bigint").alias("delta"))
+    old = rows.join(written.select(*KEYS), KEYS, "left_semi")
+    delta = opened(written, 1).unionByName(opened(old, -1)).groupBy("campaign_id").agg(F.sum("delta").alias("delta"))
+    next_counts = cut_lineage(
+        counts.join(delta, "campaign_id", "full")
+        .select("campaign_id", (F.coalesce("open_rows", F.lit(0)) + F.coalesce("delta", F.lit(0)))
+                .cast("bigint").alias("open_rows")))
+    touched = written.select("campaign_id").distinct()
+    finished = (
+        campaigns.join(touched, "campaign_id", "left_semi")
+        .join(next_counts.where("open_rows = 0").select("campaign_id"), "campaign_id", "left_semi")
+        .where(~col_in(F.coalesce(F.col("status"), F.lit("")), ["cancelled", "finished"]))
+        .select("campaign_id", F.lit("finished").alias("status"))
     )
-    result.state.write.mode("overwrite").parquet(paths.version("device_updates", batch_id))
-    result.campaigns.write.mode("overwrite").parquet(paths.version("campaigns", batch_id))
-    next_marks.write.mode("overwrite").parquet(paths.version("offsets", batch_id))
-    result.touched.write.mode("overwrite").parquet(f"{paths.log('touched')}/batch={batch_id}")
-    result.change_feed.write.mode("overwrite").parquet(f"{paths.log('change_feed')}/batch={batch_id}")
-    result.dead_letters.write.mode("overwrite").parquet(f"{paths.log('dead_letters')}/batch={batch_id}")
+    next_campaigns = apply_status_changes(campaigns, finished)
+
+    written.write.mode("overwrite").parquet(paths.batch("changes", batch_id))
+    next_campaigns.write.mode("overwrite").parquet(paths.batch("campaigns", batch_id))
+    next_counts.write.mode("overwrite").parquet(paths.batch("open_counts", batch_id))
+    fresh.groupBy("topic", "partition").agg(F.max("offset").alias("high_water")).write.mode("overwrite").parquet(
+        paths.batch("offsets", batch_id))
+    touched.write.mode("overwrite").parquet(paths.batch("touched", batch_id))
+    result.change_feed.write.mode("overwrite").parquet(paths.batch("change_feed", batch_id))
+    result.dead_letters.write.mode("overwrite").parquet(paths.batch("dead_letters", batch_id))
+    result.outbox.write.mode("overwrite").parquet(paths.batch("assignment_outbox", batch_id))
     spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(
         f"{paths.commits}/batch={batch_id}")
 
@@ -92,9 +163,10 @@ def run_daemon(spark: SparkSession, root: str, work_dir: str, source_dir: str |
                source_glob: str = "bus_messages.parquet", max_files_per_trigger: int | None = None) -> DaemonPaths:
     """Consume every record now available under the source folder, then stop.
 
-    `root` holds the starting state tables; `work_dir` (shared storage) holds
-    the streaming checkpoint and every state version. Calling it again with
-    the same `work_dir` resumes where the previous run stopped.
+    `root` holds the starting state tables (read, never written); `work_dir`
+    (shared storage) holds the streaming checkpoint, the change sets and
+    every other output. Calling it again with the same `work_dir` resumes
+    where the previous run stopped.
     """
     paths = DaemonPaths(work_dir.rstrip("/"))
     reader = spark.readStream.schema(SCHEMAS["bus_messages"]).option("pathGlobFilter", source_glob)
@@ -113,17 +185,20 @@ def run_daemon(spark: SparkSession, root: str, work_dir: str, source_dir: str |
 
 
 def current_state(spark: SparkSession, root: str, paths: DaemonPaths, table: str = "device_updates") -> DataFrame:
-    last = _last_version(spark, paths, 2 ** 62)
-    if last is None:
-        return Tables(spark, root).get(table)
-    return spark.read.parquet(paths.version(table, last))
+    """The current device table (base overlaid with committed changes), or the current campaigns."""
+    stored = Tables(spark, root)
+    last = _committed_before(spark, paths, 2 ** 62)
+    if table == "campaigns":
+        return stored.campaigns if last is None else spark.read.parquet(paths.batch("campaigns", last))
+    return _overlay(stored.device_updates, _latest_changes(_committed_log(spark, paths, "changes", last)))
 
 
 def touched_campaigns(spark: SparkSession, paths: DaemonPaths) -> DataFrame:
-    try:
-        return spark.read.parquet(paths.log("touched")).select("campaign_id").distinct()
-    except AnalysisException:
+    last = _committed_before(spark, paths, 2 ** 62)
+    log = _committed_log(spark, paths, "touched", last)
+    if log is None:
         return spark.createDataFrame([], "campaign_id string")
+    return log.select("campaign_id").distinct()
 
 
 def fresh_work_dir(spark: SparkSession) -> str:

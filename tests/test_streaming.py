@@ -35,3 +35,13 @@ def test_stream_equals_batch_across_restart(spark, data_dir, scratch):
     assert batch.exceptAll(live).count() == 0
     commits = spark.read.parquet(paths.commits).count()
     assert commits == 3
+
+
+
+def test_campaign_status_in_one_micro_batch_equals_refresh(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    live = daemon.live_campaign_status(spark, root, work_dir=f"{scratch}/daemon")
+    replayed = events.device_state_replay(Tables(spark, root))
+    expected = replayed.campaigns.join(replayed.touched, "campaign_id", "left_semi").select("campaign_id", "status")
+    assert live.count() == expected.count() > 0
+    assert live.exceptAll(expected).count() == 0
