@@ -73,14 +73,25 @@ def _committed_before(spark: SparkSession, paths: DaemonPaths, batch_id: int) ->
     return commits.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
 
 
-def _committed_log(spark: SparkSession, paths: DaemonPaths, name: str, upto: int | None) -> DataFrame | None:
-    """Rows of a per-batch log written by committed batches up to `upto`."""
+def _committed_log(spark: SparkSession, paths: DaemonPaths, name: str, upto: int | None,
+                   after: int | None = None) -> DataFrame | None:
+    """Rows of a per-batch log written by committed batches in (after, upto]."""
     if upto is None:
         return None
     log = _read_or_none(spark, paths.log(name))
     if log is None:
         return None
-    return log.where(F.col("batch") <= upto)
+    log = log.where(F.col("batch") <= upto)
+    return log if after is None else log.where(F.col("batch") > after)
+
+
+def _base(spark: SparkSession, root: str, paths: DaemonPaths, before: int) -> tuple[DataFrame, int | None]:
+    """The newest compacted device table usable before batch `before`, and the batch it covers."""
+    bases = _read_or_none(spark, paths.log("bases"))
+    covered = None if bases is None else bases.where(F.col("upto") < before).agg(F.max("upto")).first()[0]
+    if covered is None:
+        return Tables(spark, root).device_updates, None
+    return spark.read.parquet(f"{paths.log('base')}/upto={covered}"), covered
 
 
 def _latest_changes(changes: DataFrame | None) -> DataFrame | None:
@@ -104,7 +115,7 @@ def _open_counts(device_updates: DataFrame) -> DataFrame:
 
 def _apply_batch(spark: SparkSession, root: str, paths: DaemonPaths, batch: DataFrame, batch_id: int) -> None:
     stored = Tables(spark, root)
-    base = stored.device_updates
+    base, covered = _base(spark, root, paths, batch_id)
     prev = _committed_before(spark, paths, batch_id)
     if prev is None:
         campaigns, counts = stored.campaigns, _open_counts(base)
@@ -121,7 +132,7 @@ def _apply_batch(spark: SparkSession, root: str, paths: DaemonPaths, batch: Data
     routed = cut_lineage(route(ingest_bus_messages(fresh)))
     devices = broadcast_if_small(cut_lineage(routed.where(F.col("device_id").isNotNull())
                                              .select("device_id").distinct()))
-    changes = _committed_log(spark, paths, "changes", prev)
+    changes = _committed_log(spark, paths, "changes", prev, covered)
     touched_changes = None if changes is None else changes.join(devices, "device_id", "left_semi")
     rows = cut_lineage(_overlay(base.join(devices, "device_id", "left_semi"), _latest_changes(touched_changes)))
     result = replay(stored.with_frames(device_updates=rows, campaigns=campaigns), routed)
@@ -190,7 +201,27 @@ def current_state(spark: SparkSession, root: str, paths: DaemonPaths, table: str
     last = _committed_before(spark, paths, 2 ** 62)
     if table == "campaigns":
         return stored.campaigns if last is None else spark.read.parquet(paths.batch("campaigns", last))
-    return _overlay(stored.device_updates, _latest_changes(_committed_log(spark, paths, "changes", last)))
+    base, covered = _base(spark, root, paths, 2 ** 62)
+    return _overlay(base, _latest_changes(_committed_log(spark, paths, "changes", last, covered)))
+
+
+def compact(spark: SparkSession, root: str, paths: DaemonPaths) -> int | None:
+    """Fold every committed change set into a new base device table; returns the last batch it covers.
+
+    Run it between daemon runs (or from a separate scheduled job): later
+    micro-batches then read the new base and only the changes after it. The
+    base is sorted by device id so that reading the rows of a few devices can
+    skip most row groups.
+    """
+    last = _committed_before(spark, paths, 2 ** 62)
+    if last is None:
+        return None
+    state = current_state(spark, root, paths)
+    state.repartitionByRange("device_id").sortWithinPartitions("device_id", "campaign_id").write.mode(
+        "overwrite").parquet(f"{paths.log('base')}/upto={last}")
+    spark.createDataFrame([(last,)], "upto bigint").write.mode("overwrite").parquet(
+        f"{paths.log('bases')}/upto_batch={last}")
+    return last
 
 
 def touched_campaigns(spark: SparkSession, paths: DaemonPaths) -> DataFrame:

@@ -26,6 +26,7 @@ def test_stream_equals_batch_across_restart(spark, data_dir, scratch):
     for i, part in enumerate(parts[:2]):
         pq.write_table(part, os.path.join(source, f"part-{i}.parquet"))
     daemon.run_daemon(spark, root, work, source_dir=source, source_glob="part-*.parquet", max_files_per_trigger=1)
+    assert daemon.compact(spark, root, daemon.DaemonPaths(work)) == 1
     pq.write_table(parts[2], os.path.join(source, "part-2.parquet"))
     paths = daemon.run_daemon(spark, root, work, source_dir=source, source_glob="part-*.parquet",
                               max_files_per_trigger=1)
