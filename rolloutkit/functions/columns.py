@@ -111,7 +111,7 @@ def utf8_bytes(column: str | Column) -> Column:
 
 
 def ordered_positions(df: DataFrame, keys: list[str], order_col: str, position: str = "position",
-                      prefix_len: int = 2, tiebreak: list[str] | None = None) -> DataFrame:
+                      prefix_len: int = 4, tiebreak: list[str] | None = None) -> DataFrame:
     """Number rows 0, 1, 2 ... within each key group in ascending `order_col` order.
 
     A plain row_number window sorts a whole group in one task, which a group
