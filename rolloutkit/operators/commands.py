@@ -417,9 +417,9 @@ def apply_batch(t: Tables, requests: DataFrame | None = None, routes: list[str]
     campaign_routes = has("launch", "cancel", "cancel_device")
     events = _campaign_events(p, known, rows_known, campaign_routes)
     folded = _fold_campaigns(events, known, t, rows_known, campaign_routes)
-    verdicts = folded.select(F.explode("state.out").alias("o")).select(
+    fold_results = folded.select(F.explode("state.out").alias("o")).select(
         F.col("o")["seq"].alias("seq"), F.col("o")["error"].alias("error"))
-    ev = events.join(verdicts.withColumnRenamed("error", "_folded"), "seq", "left").withColumn(
+    ev = events.join(fold_results.withColumnRenamed("error", "_folded"), "seq", "left").withColumn(
         "error", F.coalesce("static_error", "_folded"))
     launches = ev.where(F.col("route") == "launch").select("seq", "campaign_id", "error")
     cancels = ev.where(F.col("route") == "cancel").select("seq", "campaign_id", "error")

@@ -12,7 +12,7 @@ from rolloutkit.sources.tables import Tables
 
 
 def ingest_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Every request's route and verdict; with `out_root`, also one typed table per route and the rejects."""
+    """Every request's route and validation result; with `out_root`, also one typed table per route and the rejects."""
     log = Tables(spark, root).api_requests
     if out_root:
         outputs = {f"requests_{route}": requests.valid_requests(log, route) for route, _, _ in requests.ROUTES}

@@ -1,7 +1,7 @@
 """Plain-Python models of the event jobs, applied one message at a time.
 
 They follow the listeners' documented rules directly (parse, route, apply in
-arrival order) and serve as the brute-force reference for the Spark jobs.
+arrival order) and are the brute-force check of the Spark jobs.
 """
 
 from __future__ import annotations
