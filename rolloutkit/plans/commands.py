@@ -11,6 +11,14 @@ from rolloutkit.sources.sinks import write_outputs
 from rolloutkit.sources.tables import Tables
 
 
+def _single_route(spark: SparkSession, root: str, route: str, field: str, out_root: str | None) -> DataFrame:
+    """One route's requests applied alone; with `out_root`, also the next tables and the change feed."""
+    result = commands.apply_batch(Tables(spark, root), routes=[route])
+    if out_root:
+        write_outputs({**result.next_tables, "change_feed": result.change_feed}, out_root)
+    return getattr(result, field)
+
+
 def ingest_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Every request's route and validation result; with `out_root`, also one typed table per route and the rejects."""
     log = Tables(spark, root).api_requests
@@ -25,32 +33,32 @@ def campaign_audience(spark: SparkSession, root: str) -> DataFrame:
     return commands.campaign_audience(Tables(spark, root))
 
 
-def register_updates(spark: SparkSession, root: str) -> DataFrame:
-    return commands.register_updates(Tables(spark, root))
+def register_updates(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "create_update", "updates", out_root)
 
 
-def create_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return commands.create_campaigns(Tables(spark, root))
+def create_campaigns(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "create_campaign", "creates", out_root)
 
 
-def edit_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return commands.edit_campaigns(Tables(spark, root))
+def edit_campaigns(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "edit_campaign", "edits", out_root)
 
 
-def launch_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return commands.launch_campaigns(Tables(spark, root))
+def launch_campaigns(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "launch", "launches", out_root)
 
 
-def cancel_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return commands.cancel_campaigns(Tables(spark, root))
+def cancel_campaigns(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "cancel", "cancels", out_root)
 
 
-def retry_failed(spark: SparkSession, root: str) -> DataFrame:
-    return commands.retry_failed(Tables(spark, root))
+def retry_failed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "retry", "retries", out_root)
 
 
-def cancel_device(spark: SparkSession, root: str) -> DataFrame:
-    return commands.cancel_device(Tables(spark, root))
+def cancel_device(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "cancel_device", "device_cancels", out_root)
 
 
 def apply_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

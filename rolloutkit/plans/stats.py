@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rolloutkit.operators import stats
+from rolloutkit.operators.rollout import run_time
+from rolloutkit.sources.sinks import write_outputs
 from rolloutkit.sources.tables import Tables
 
 
@@ -44,12 +46,24 @@ def campaign_is_finished(spark: SparkSession, root: str) -> DataFrame:
     return stats.campaign_is_finished(Tables(spark, root))
 
 
-def refresh_campaign_status(spark: SparkSession, root: str) -> DataFrame:
-    return stats.refresh_campaign_status(Tables(spark, root))
-
-
-def backfill_campaign_status(spark: SparkSession, root: str) -> DataFrame:
-    return stats.backfill_campaign_status(Tables(spark, root))
+def refresh_campaign_status(spark: SparkSession, root: str, at: str | None = None,
+                            out_root: str | None = None) -> DataFrame:
+    """Campaigns that become finished; with `out_root`, also the rewritten campaigns (updated_at = run time)."""
+    t = Tables(spark, root)
+    changes = stats.refresh_campaign_status(t)
+    if out_root:
+        stamped = changes.withColumn("at", run_time(t, at))
+        write_outputs({"campaigns": stats.apply_status_changes(t.campaigns, stamped, "at")}, out_root)
+    return changes
+
+
+def backfill_campaign_status(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Statuses given to legacy campaigns; with `out_root`, also the campaigns with them filled in."""
+    t = Tables(spark, root)
+    filled = stats.backfill_campaign_status(t)
+    if out_root:
+        write_outputs({"campaigns": stats.apply_status_changes(t.campaigns, filled)}, out_root)
+    return filled
 
 
 def fresh_launched_campaigns(spark: SparkSession, root: str) -> DataFrame:
