@@ -127,11 +127,10 @@ def _creates(p: DataFrame, t: Tables, new_updates: DataFrame, occupancy: DataFra
         "seq", "request_id", "namespace", b["name"].alias("name"), b["update"].alias("update_ref"),
         b["groups"].alias("groups"), b["metadata"].alias("metadata"),
         F.coalesce(~b["approvalNeeded"], F.lit(True)).alias("auto_accept"), "received_at")
-    audience = (
+    audience = _settle(
         reqs.select("seq", "namespace", F.explode(F.array_distinct("groups")).alias("group_id"))
         .join(t.group_members.select("namespace", "group_id", "device_id"), ["namespace", "group_id"])
-        .select("seq", "device_id").distinct()
-    )
+        .select("seq", "device_id").distinct(), needed)
     sizes = audience.groupBy("seq").agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
     available = t.updates.select("namespace", "update_id", F.lit(BEFORE_BATCH).cast("bigint").alias("_since")) \
         .unionByName(new_updates.select("namespace", "update_id", "_since"))
@@ -175,8 +174,6 @@ def _creates(p: DataFrame, t: Tables, new_updates: DataFrame, occupancy: DataFra
     groups = ok.select("campaign_id", F.explode(F.array_distinct("groups")).alias("group_id"))
     metadata = ok.select("campaign_id", F.explode(F.coalesce("metadata", F.array())).alias("m")).select(
         "campaign_id", F.col("m")["type"].alias("type"), F.col("m")["value"].alias("value"))
-    if not needed:
-        audience = _settle(audience, False)
     rows = audience.join(ok.select("seq", "campaign_id", F.col("update_ref").alias("update_id"), "received_at"), "seq")
     new_rows = rows.select(
         "campaign_id", "device_id", "update_id", F.lit("requested").alias("status"),
