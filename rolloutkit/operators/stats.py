@@ -367,3 +367,18 @@ def tenant_failure_codes(t: Tables, failures: DataFrame | None = None) -> DataFr
         .agg(F.count(F.lit(1)).cast("bigint").alias("failures"),
              F.count_distinct("root_id").cast("bigint").alias("campaigns"))
     )
+
+
+def campaign_daily_progress(t: Tables) -> DataFrame:
+    """Per campaign and UTC day: device rows whose current terminal status was reached that day, by status.
+
+    A partial/final aggregate on (campaign, day); rows of campaigns missing
+    from the campaigns table are left out.
+    """
+    rows = (
+        t.device_updates.where(col_in("status", TERMINAL_STATUSES))
+        .join(t.campaigns.select("campaign_id"), "campaign_id", "left_semi")
+    )
+    day = F.to_date(F.to_utc_timestamp(F.col("updated_at"), F.current_timezone())).alias("day")
+    return rows.groupBy("campaign_id", day).agg(
+        *[F.count_if(F.col("status") == s).cast("bigint").alias(s) for s in TERMINAL_STATUSES])

@@ -100,3 +100,7 @@ def update_adoption(spark: SparkSession, root: str) -> DataFrame:
 
 def tenant_failure_codes(spark: SparkSession, root: str) -> DataFrame:
     return stats.tenant_failure_codes(Tables(spark, root))
+
+
+def campaign_daily_progress(spark: SparkSession, root: str) -> DataFrame:
+    return stats.campaign_daily_progress(Tables(spark, root))
