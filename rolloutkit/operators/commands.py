@@ -7,8 +7,9 @@ earlier ones, without a driver-side loop:
   name) are settled by taking the earliest request that passes every other
   check, per key;
 * the status of a campaign (launch, cancel, and the refresh after a device
-  cancellation) is folded over that campaign's own requests with a
-  higher-order `aggregate`, keyed by campaign;
+  cancellation) follows from a few per-campaign facts: the first cancel, the
+  first launch, and the first device cancellation that leaves no open row
+  (a running sum), so no campaign's requests are gathered into one row;
 * new ids are hashes of the request, so a rerun of the same batch produces
   the same tables.
 
@@ -237,9 +238,10 @@ def _retries(p: DataFrame, t: Tables, known: DataFrame, device_cancels: DataFram
         "seq", "namespace", "campaign_id", F.col("parsed")["failureCode"].alias("failure_code"), "received_at")
     roots = reqs.select(F.col("campaign_id").alias("root_id")).distinct()
     roots = broadcast_if_small(cut_lineage(roots)) if needed else _settle(roots, False)
-    failed = _retry_devices(t, reqs, roots, device_cancels) if needed else None
-    failed = cut_lineage(failed) if needed else _settle(
-        reqs.select("seq", "campaign_id", "failure_code", F.lit("").alias("device_id")), False)
+    if needed:
+        failed = cut_lineage(_retry_devices(t, reqs, roots, device_cancels))
+    else:
+        failed = _settle(reqs.select("seq", "campaign_id", "failure_code", F.lit("").alias("device_id")), False)
     counts = failed.groupBy("seq").agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
     exists = (
         reqs.select("seq", "namespace", "campaign_id")
@@ -322,55 +324,87 @@ def _campaign_events(p: DataFrame, known: DataFrame, rows_known: DataFrame, need
     return _settle(j, needed)
 
 
-_FOLD = """
-aggregate(
-  events,
-  named_struct('status', status0, 'task', task0, 'open', open0, 'changed_at', CAST(NULL AS TIMESTAMP),
-               'out', CAST(array() AS ARRAY<STRUCT<seq: BIGINT, error: STRING>>)),
-  (s, e) -> CASE
-    WHEN e.static_error IS NOT NULL THEN named_struct('status', s.status, 'task', s.task, 'open', s.open,
-        'changed_at', s.changed_at, 'out', concat(s.out, array(named_struct('seq', e.seq, 'error', e.static_error))))
-    WHEN e.route = 'launch' AND coalesce(s.status, '') <> 'prepared' THEN named_struct('status', s.status,
-        'task', s.task, 'open', s.open, 'changed_at', s.changed_at,
-        'out', concat(s.out, array(named_struct('seq', e.seq, 'error', 'campaign_already_launched'))))
-    WHEN e.route = 'launch' THEN named_struct('status', 'launched', 'task', s.task, 'open', s.open,
-        'changed_at', e.received_at,
-        'out', concat(s.out, array(named_struct('seq', e.seq, 'error', CAST(NULL AS STRING)))))
-    WHEN e.route = 'cancel' AND s.task THEN named_struct('status', s.status, 'task', s.task, 'open', s.open,
-        'changed_at', s.changed_at,
-        'out', concat(s.out, array(named_struct('seq', e.seq, 'error', 'campaign_already_cancelled'))))
-    WHEN e.route = 'cancel' THEN named_struct('status', 'cancelled', 'task', true, 'open', s.open,
-        'changed_at', e.received_at,
-        'out', concat(s.out, array(named_struct('seq', e.seq, 'error', CAST(NULL AS STRING)))))
-    WHEN coalesce(s.status, '') NOT IN ('cancelled', 'finished') AND s.open - e.dec = 0 THEN named_struct(
-        'status', 'finished', 'task', s.task, 'open', s.open - e.dec, 'changed_at', e.received_at,
-        'out', concat(s.out, array(named_struct('seq', e.seq, 'error', CAST(NULL AS STRING)))))
-    ELSE named_struct('status', s.status, 'task', s.task, 'open', s.open - e.dec, 'changed_at', s.changed_at,
-        'out', concat(s.out, array(named_struct('seq', e.seq, 'error', CAST(NULL AS STRING)))))
-  END)
-"""
+def _resolve_campaigns(events: DataFrame, known: DataFrame, t: Tables, rows_known: DataFrame,
+                       needed: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Per campaign, the effect of its launch, cancel and device-cancel requests in seq order.
 
+    Returns (campaign_id, final_status, changed_at) for campaigns with requests,
+    and (seq, error) for those requests. The order matters only through a few
+    facts, each an aggregate or a running sum per campaign, so no campaign's
+    requests are gathered into one row:
 
-def _fold_campaigns(events: DataFrame, known: DataFrame, t: Tables, rows_known: DataFrame,
-                    needed: bool = True) -> DataFrame:
-    """Per campaign: the error of each of its requests and its final status (one fold per campaign)."""
+    * the first cancel succeeds when no cancel task exists; later ones fail;
+    * open rows only decrease, so the first device cancellation after which
+      the campaign has no open row is where a refresh may finish it; it does
+      unless a cancel succeeded earlier or the campaign was already finished;
+    * the first launch succeeds when the campaign was prepared and neither a
+      cancel nor that finish came before it; later launches fail.
+    """
     tasks = t.campaign_cancels.select("campaign_id").distinct().withColumn("task0", F.lit(True))
-    with_events = events.where(F.col("_ns").isNotNull()).select("campaign_id").distinct()
+    ok = events.where(F.col("static_error").isNull() & F.col("_ns").isNotNull())
+    with_events = ok.select("campaign_id").distinct()
     with_events = broadcast_if_small(cut_lineage(with_events)) if needed else _settle(with_events, False)
     opened = (
         rows_known.join(with_events, "campaign_id", "left_semi")
         .where(col_in("status", OPEN_STATUSES)).groupBy("campaign_id")
-        .agg(F.count(F.lit(1)).cast("int").alias("open0"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("open0"))
+    )
+
+    def first(route: str, prefix: str) -> DataFrame:
+        return ok.where(F.col("route") == route).groupBy("campaign_id").agg(
+            F.min("seq").alias(f"{prefix}_seq"), F.min_by("received_at", "seq").alias(f"{prefix}_at"))
+    running = Window.partitionBy("campaign_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    empties = (
+        ok.where(F.col("route") == "cancel_device")
+        .withColumn("_cum", F.sum("dec").over(running))
+        .join(opened, "campaign_id", "left")
+        .where(F.coalesce("open0", F.lit(0)) - F.col("_cum") == 0)
+        .groupBy("campaign_id").agg(F.min("seq").alias("f_seq"), F.min_by("received_at", "seq").alias("f_at"))
+    )
+    j = (
+        with_events.join(known.select("campaign_id", F.col("status").alias("status0")), "campaign_id")
+        .join(tasks, "campaign_id", "left")
+        .join(first("cancel", "c"), "campaign_id", "left")
+        .join(first("launch", "l"), "campaign_id", "left")
+        .join(empties, "campaign_id", "left")
+    )
+    s0 = F.coalesce(F.col("status0"), F.lit(""))
+    cancel_ok = F.col("c_seq").isNotNull() & F.col("task0").isNull()
+
+    def cancel_before(at: Column) -> Column:
+        return cancel_ok & (F.col("c_seq") < at)
+    finish_ok = F.col("f_seq").isNotNull() & ~s0.isin("cancelled", "finished") & ~F.coalesce(
+        cancel_before(F.col("f_seq")), F.lit(False))
+    launch_ok = (
+        F.col("l_seq").isNotNull() & (s0 == "prepared")
+        & ~F.coalesce(cancel_before(F.col("l_seq")), F.lit(False))
+        & ~F.coalesce(finish_ok & (F.col("f_seq") < F.col("l_seq")), F.lit(False))
     )
-    ev = events.where(F.col("_ns").isNotNull()).groupBy("campaign_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "route", "static_error", "dec", "received_at"))).alias("events"))
-    init = (
-        ev.join(known.select("campaign_id", F.col("status").alias("status0")), "campaign_id")
-        .join(tasks, "campaign_id", "left").join(opened, "campaign_id", "left")
-        .withColumn("task0", F.coalesce("task0", F.lit(False)))
-        .withColumn("open0", F.coalesce("open0", F.lit(0)))
+    j = j.select(
+        "campaign_id", "status0", "c_seq", "c_at", "l_seq", "l_at", "f_seq", "f_at",
+        cancel_ok.alias("cancel_ok"), launch_ok.alias("launch_ok"), F.coalesce(finish_ok, F.lit(False)).alias("finish_ok"))
+    effects = F.array(
+        F.when(F.col("cancel_ok"), F.struct(F.col("c_seq").alias("seq"), F.lit("cancelled").alias("status"),
+                                            F.col("c_at").alias("at"))),
+        F.when(F.col("launch_ok"), F.struct(F.col("l_seq").alias("seq"), F.lit("launched").alias("status"),
+                                            F.col("l_at").alias("at"))),
+        F.when(F.col("finish_ok"), F.struct(F.col("f_seq").alias("seq"), F.lit("finished").alias("status"),
+                                            F.col("f_at").alias("at"))),
     )
-    return _settle(init.select("campaign_id", F.expr(_FOLD).alias("state")), needed)
+    last = F.array_max(F.filter(effects, lambda e: e.isNotNull()))
+    resolved = _settle(j.withColumn("_last", last), needed)
+    state = resolved.select(
+        "campaign_id", F.coalesce(F.col("_last.status"), F.col("status0")).alias("final_status"),
+        F.col("_last.at").alias("changed_at"))
+    verdict_of = ok.join(resolved.select("campaign_id", "c_seq", "l_seq", "cancel_ok", "launch_ok"), "campaign_id")
+    errors = verdict_of.select(
+        "seq",
+        F.when((F.col("route") == "cancel") & ~(F.col("cancel_ok") & (F.col("seq") == F.col("c_seq"))),
+               "campaign_already_cancelled")
+        .when((F.col("route") == "launch") & ~(F.col("launch_ok") & (F.col("seq") == F.col("l_seq"))),
+              "campaign_already_launched")
+        .alias("error"))
+    return state, errors
 
 
 def apply_batch(t: Tables, requests: DataFrame | None = None, routes: list[str] | None = None) -> BatchResult:
@@ -413,11 +447,9 @@ def apply_batch(t: Tables, requests: DataFrame | None = None, routes: list[str]
 
     campaign_routes = has("launch", "cancel", "cancel_device")
     events = _campaign_events(p, known, rows_known, campaign_routes)
-    folded = _fold_campaigns(events, known, t, rows_known, campaign_routes)
-    fold_results = folded.select(F.explode("state.out").alias("o")).select(
-        F.col("o")["seq"].alias("seq"), F.col("o")["error"].alias("error"))
-    ev = events.join(fold_results.withColumnRenamed("error", "_folded"), "seq", "left").withColumn(
-        "error", F.coalesce("static_error", "_folded"))
+    campaign_state, order_errors = _resolve_campaigns(events, known, t, rows_known, campaign_routes)
+    ev = events.join(order_errors.withColumnRenamed("error", "_ordered"), "seq", "left").withColumn(
+        "error", F.coalesce("static_error", "_ordered"))
     launches = ev.where(F.col("route") == "launch").select("seq", "campaign_id", "error")
     cancels = ev.where(F.col("route") == "cancel").select("seq", "campaign_id", "error")
     device_cancels = ev.where(F.col("route") == "cancel_device").select(
@@ -437,8 +469,8 @@ def apply_batch(t: Tables, requests: DataFrame | None = None, routes: list[str]
     edit_rows = edits.select("seq", "campaign_id", "error")
 
     outcomes = _outcomes(p, register_rows, create_rows, edit_rows, launches, cancels, retry_rows, device_cancels)
-    next_tables, feed = _next_state(t, known, new_updates, groups, created_meta, edits, folded, cancels, ev,
-                                    rows_known)
+    next_tables, feed = _next_state(t, known, new_updates, groups, created_meta, edits, campaign_state, cancels,
+                                    ev, rows_known)
     return BatchResult(
         outcomes=outcomes,
         updates=register_rows.select("seq", "namespace", "external_id", "status", "update_id"),
@@ -463,7 +495,7 @@ def _outcomes(p, register_rows, create_rows, edit_rows, launches, cancels, retry
         "seq", "route", F.coalesce("reason", "error", F.lit("ok")).alias("outcome"), "created_id")
 
 
-def _next_state(t, known, new_updates, groups, created_meta, edits, folded, cancels, ev, rows_known):
+def _next_state(t, known, new_updates, groups, created_meta, edits, campaign_state, cancels, ev, rows_known):
     edits_ok = edits.where(F.col("error").isNull())
     last_edit = Window.partitionBy("campaign_id").orderBy(F.col("seq").desc())
     names_seq = Window.partitionBy("campaign_id").orderBy("seq")
@@ -477,8 +509,8 @@ def _next_state(t, known, new_updates, groups, created_meta, edits, folded, canc
     )
     edit_final = renamed.groupBy("campaign_id").agg(
         F.max_by("_new_name", "seq").alias("_final_name"), F.max("_changed_at").alias("_name_at"))
-    status_final = folded.select("campaign_id", F.col("state.status").alias("_final_status"),
-                                 F.col("state.changed_at").alias("_status_at"))
+    status_final = campaign_state.select("campaign_id", F.col("final_status").alias("_final_status"),
+                                        F.col("changed_at").alias("_status_at"))
     campaigns = (
         known.join(edit_final, "campaign_id", "left").join(status_final, "campaign_id", "left")
         .withColumn("name", F.coalesce("_final_name", "name"))

@@ -105,3 +105,31 @@ def test_sequencing_across_routes(spark):
     assert tasks == {"p1": "pending", "p2": "pending"}
     feed = result.change_feed.collect()
     assert len(feed) == 2 + 2 + 1 + 4  # new campaign rows, two retries' rows, device cancellations
+
+
+def test_launch_and_finishing_device_cancel_order(spark):
+    camps = [("q1", "ns", "Q1", "u1", "prepared", None, None, False, T0, T0),
+             ("q2", "ns", "Q2", "u1", "prepared", None, None, False, T0, T0),
+             ("q3", None, "Q3", "u1", None, None, None, False, T0, T0)]
+    du = [("q1", "d1", "u1", "scheduled", None, None, T0), ("q2", "d1", "u1", "scheduled", None, None, T0),
+          ("q3", "d1", "u1", "successful", None, None, T0)]
+    reqs = [
+        _req(1, "DELETE", "/api/v2/campaigns/q1/devices/d1"),   # q1 has no open row left: finished
+        _req(2, "POST", "/api/v2/campaigns/q1/launch"),
+        _req(3, "POST", "/api/v2/campaigns/q2/launch"),
+        _req(4, "DELETE", "/api/v2/campaigns/q2/devices/d1"),   # launched, then finished
+        _req(5, "POST", "/api/v2/campaigns/q2/cancel"),         # cancel works whatever the status
+    ]
+    frames = {
+        "campaigns": spark.createDataFrame(camps, SCHEMAS["campaigns"]),
+        "updates": spark.createDataFrame([("u1", "ns", "x1", "multi_target", "U", None, T0, T0)], SCHEMAS["updates"]),
+        "device_updates": spark.createDataFrame(du, SCHEMAS["device_updates"]),
+        "api_requests": spark.createDataFrame(reqs, SCHEMAS["api_requests"]),
+    }
+    result = commands.apply_batch(Tables(spark, frames=frames))
+    got = {r.seq: r.outcome for r in result.outcomes.collect()}
+    assert got == {1: "ok", 2: "campaign_already_launched", 3: "ok", 4: "ok", 5: "ok"}
+    camps = {r.campaign_id: r for r in result.next_tables["campaigns"].collect()}
+    assert camps["q1"].status == "finished" and camps["q1"].updated_at == T0 + dt.timedelta(minutes=1)
+    assert camps["q2"].status == "cancelled" and camps["q2"].updated_at == T0 + dt.timedelta(minutes=5)
+    assert camps["q3"].status is None
