@@ -25,14 +25,14 @@ def _segment(length: Column, number: int, pieces: int) -> tuple[Column, Column]:
     return begin, short + F.when(longer >= pieces - number, 1).otherwise(0)
 
 
+def _key(length: Column, number: int, begin: Column, size: Column) -> Column:
+    """Key of a segment, taken from `wide`, which holds four bytes for each character."""
+    return F.xxhash64(length, F.lit(number), F.substring("wide", (begin - 1) * 4 + 1, size * 4))
+
+
 def _index_keys(edits: int) -> Column:
     """Keys of a line's own segments."""
-    length = F.char_length("line")
-    keys = []
-    for i in range(edits + 1):
-        begin, size = _segment(length, i, edits + 1)
-        keys.append(F.xxhash64(length, F.lit(i), F.substring("line", begin, size)))
-    return F.array(*keys)
+    return F.array(*(_key(F.col("length"), i, *_segment(F.col("length"), i, edits + 1)) for i in range(edits + 1)))
 
 
 def _probe_keys(edits: int) -> Column:
@@ -43,32 +43,33 @@ def _probe_keys(edits: int) -> Column:
     """
     keys = []
     for shorter in range(edits + 1):
-        length = F.char_length("line") - shorter
+        length = F.col("length") - shorter
         for i in range(edits + 1):
             begin, size = _segment(length, i, edits + 1)
-            left, right = i, edits - i
-            for move in range(max(-left, shorter - right), min(left, shorter + right) + 1):
-                keys.append(F.when(begin + move >= 1, F.xxhash64(
-                    length, F.lit(i), F.substring("line", F.greatest(begin + move, F.lit(1)), size))))
-    return F.array_compact(F.array(*keys))
+            for move in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
+                keys.append(_key(length, i, F.greatest(begin + move, F.lit(1)), size))
+    return F.array(*keys)
 
 
-def near_lines(lines: DataFrame, edits: int) -> DataFrame:
+def _near_lines(lines: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """Keys of the lines that are within `edits` edits of a line that comes first.
 
-    `lines` holds different lines, each with a unique key and a sortable `place`.
+    `lines` holds each different line once: key, place, and its segment keys as
+    `own` and `probes`. `texts` has the key and text of every line, repeated or not.
     """
-    indexed = lines.select(F.col("key").alias("a"), F.explode(_index_keys(edits)).alias("segment"))
-    probes = lines.select(F.col("key").alias("b"), F.explode(F.array_distinct(_probe_keys(edits))).alias("segment"))
-    pairs = stored(indexed.join(probes, "segment").filter("a != b").select("a", "b").distinct(), "line-pairs")
+    indexed = lines.select(F.col("key").alias("a"), F.explode("own").alias("segment"))
+    probing = lines.select(F.col("key").alias("b"), F.explode("probes").alias("segment"))
+    pairs = stored(indexed.join(probing, "segment").filter("a != b").select("a", "b").distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     if pairs.count() <= BROADCAST_LINES // 2:
         wanted = F.broadcast(wanted)
-    texts = stored(lines.join(wanted, "key", "left_semi"), "line-texts")
-    left, right = (texts.select(F.struct("line", "place").alias(side), F.col("key").alias(key))
+    found = texts.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
+    found = stored(found.join(lines.select("key", "place"), "key"), "line-texts")
+    left, right = (found.select(F.struct("line", "place").alias(side), F.col("key").alias(key))
                    for side, key in (("x", "a"), ("y", "b")))
     near = pairs.join(left, "a").join(right, "b").filter(F.levenshtein("x.line", "y.line", edits) >= 0)
-    return near.select(F.when(F.col("x.place") < F.col("y.place"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
+    later = F.when(F.col("x.place") < F.col("y.place"), F.col("b")).otherwise(F.col("a"))
+    return near.select(later.alias("key")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id_col: str = "doc_id",
@@ -91,11 +92,15 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id
     keys = [F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("check")]
     long_lines = lines.filter(F.char_length("line") >= min_chars).select("*", *keys)
     place = F.struct("id", "text_hash", "number")
-    distinct = stored(long_lines.groupBy("key", "check").agg(
-        F.min(place).alias("place"), F.count("*").alias("times"), F.first("line").alias("line")), "different-lines")
+    wide = long_lines.withColumn("wide", F.encode("line", "UTF-32")).withColumn(
+        "length", F.floor(F.length("wide") / 4).cast("int"))
+    distinct = stored(wide.select("key", "check", place.alias("place"), _index_keys(edits).alias("own"),
+                                  _probe_keys(edits).alias("probes")).groupBy("key", "check").agg(
+        F.min("place").alias("place"), F.count("*").alias("times"), F.first("own").alias("own"),
+        F.first("probes").alias("probes")), "different-lines")
 
     # Dropped: all but the first place of a repeated line, and every place of a line near an earlier one.
-    near = near_lines(distinct.select("key", "line", "place"), edits).withColumn("near", F.lit(True))
+    near = _near_lines(distinct, long_lines.select("key", "line"), edits).withColumn("near", F.lit(True))
     verdicts = distinct.select("key", "check", "place", "times").join(near, "key", "left").filter("times > 1 OR near")
     repeated = long_lines.select("key", "check", place.alias("here")).join(verdicts, ["key", "check"]).filter(
         F.col("near").isNotNull() | (F.col("here") != F.col("place")))

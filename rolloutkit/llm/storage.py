@@ -25,5 +25,5 @@ def open_fs(uri: str) -> tuple[fs.FileSystem, str]:
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to the shared folder once and read it back, so later steps never recompute it."""
     path = workspace(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
