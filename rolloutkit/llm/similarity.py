@@ -6,8 +6,8 @@ sets that can overlap enough, and those are compared exactly.
 
 To spread this over a cluster, documents are first dealt into blocks that no link
 leaves. Sets that are similar enough differ in few shingles, so if each is cut by
-hash into more segments than that, one segment is equal. Documents with an equal
-segment go into one block, and each block gets its own tree.
+hash into more segments than that, some segments are equal. Documents with that
+many equal segments go into one block, and each block gets its own tree.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from rolloutkit.llm.wordhash import NOT_SPACE, hash_words, mix, shingles
 
 #: Documents and shingles that one task compares at most; larger blocks are cut into parts that meet in pairs.
 PART_ROWS, PART_SHINGLES = 4096, 4_000_000
+#: Ids that are broadcast at most to pick the texts to compare; more of them are joined by shuffles.
+BROADCAST_IDS = 1_000_000
 #: Rows in a leaf of the tree.
 LEAF = 16
 
@@ -41,24 +43,25 @@ def shingle_sets(texts: list[str | None], k: int) -> tuple[np.ndarray, np.ndarra
     return values[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
-def _segment_keys(values: np.ndarray, bounds: np.ndarray, share: float) -> list[np.ndarray]:
-    """For each set, keys of which any two sets with a Jaccard similarity of `share` have one in common.
+def _segment_keys(values: np.ndarray, bounds: np.ndarray, share: float) -> list[tuple[list[np.ndarray], np.ndarray]]:
+    """Two rounds of segment keys for each set, and how many of them it shares at least with any similar set.
 
-    The sizes of such sets differ by a factor of `share` at most. So sizes are put
-    into classes of that width, and a set takes part in its own class and the next.
+    Sizes of sets with a Jaccard similarity of `share` differ by that factor at
+    most. So sizes are put into classes of that width, and a set takes part in the
+    round of its own class and in that of the next.
     """
     sizes = np.diff(bounds)
-    keys: list[list[np.ndarray]] = [[] for _ in sizes]
     full = np.flatnonzero(sizes)
+    rounds = []
     if not len(full):
-        return [np.zeros(0, dtype=np.int64) for _ in sizes]
+        return [([np.zeros(0, dtype=np.int64)] * len(sizes), np.ones(len(sizes), dtype=np.int64))] * 2
     width = -math.log(share) * (1 + 1e-9)
     own = np.floor(np.log(sizes[full]) / width + 1e-9).astype(np.int64)
     for level in (own, own + 1):
         # How many shingles can be in only one of two sets of this class, and segments enough to outnumber them.
         largest = np.floor(np.exp((level + 1) * width) + 1e-6)
         differ = np.floor(2 * largest * (1 - share) / (1 + share) + 1e-6).astype(np.int64)
-        segments = differ + 2 + differ // 16
+        segments = differ + 2 + differ // 8
         first = np.concatenate([[0], np.cumsum(segments)])
         count = sizes[full]
         place = ((values >> np.uint64(32)) * np.repeat(segments, count).astype(np.uint64)) >> np.uint64(32)
@@ -72,13 +75,15 @@ def _segment_keys(values: np.ndarray, bounds: np.ndarray, share: float) -> list[
         label = np.repeat(level, segments).astype(np.uint64) << np.uint64(40)
         hashed = mix(content ^ mix(label + index.astype(np.uint64))).view(np.int64)
         filled_count = np.add.reduceat(filled, first[:-1])
-        for i, doc in enumerate(full):
-            if differ[i] == 0:
-                continue  # only equal sets are that similar
+        # At least segments - differ are equal. They can all be empty only if that many are; then empty ones count too.
+        spare = filled_count - differ
+        keys, need = [np.zeros(0, dtype=np.int64)] * len(sizes), np.ones(len(sizes), dtype=np.int64)
+        need[full] = np.maximum(spare, 1)
+        for i in np.flatnonzero(differ):  # if none can differ, only equal sets are that similar
             part = slice(first[i], first[i + 1])
-            # Equal segments can all be empty only if both sets have few filled ones; then empty ones count too.
-            keys[doc].append(hashed[part] if filled_count[i] <= differ[i] else hashed[part][filled[part]])
-    return [np.concatenate(k) if k else np.zeros(0, dtype=np.int64) for k in keys]
+            keys[full[i]] = hashed[part] if spare[i] <= 0 else hashed[part][filled[part]]
+        rounds.append((keys, need))
+    return rounds
 
 
 class CountTree:
@@ -184,18 +189,28 @@ def link_documents(docs: DataFrame, k: int = 5, similar: tuple[int, int] = (80,
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(values ^ np.uint64(salt)), dtype=np.uint64)])
                         for salt in (1, 2)]
                 high, low = ((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums)
-                yield pd.DataFrame({"id": part["id"], "n": np.diff(bounds), "high": high, "low": low,
-                                    "keys": _segment_keys(values, bounds, share)})
+                (own, own_need), (after, after_need) = _segment_keys(values, bounds, share)
+                yield pd.DataFrame({"id": part["id"], "n": np.diff(bounds), "high": high, "low": low, "own": own,
+                                    "own_need": own_need, "after": after, "after_need": after_need})
 
-    described = stored(source.mapInPandas(describe, f"id {kind}, n long, high long, low long, keys array<long>"),
-                       "shingle-sets")
+    described = stored(source.mapInPandas(describe, f"id {kind}, n long, high long, low long, own array<long>, "
+                                          "own_need long, after array<long>, after_need long"), "shingle-sets")
 
     # Equal sets are one class, which its smallest id stands for.
     equal = ["n", "high", "low"]
-    classes = stored(described.filter("n > 0 AND id IS NOT NULL").groupBy(*equal).agg(
-        F.min("id").alias("head"), F.first("keys").alias("keys")), "set-classes")
+    same = described.filter("n > 0 AND id IS NOT NULL").groupBy(*equal)
+    classes = stored(same.agg(F.min("id").alias("head")), "set-classes")
+    # Only sets that share enough keys with others can be similar to one; the rest would tie blocks together.
+    rounds = F.explode(F.array(*(F.struct(F.lit(i).alias("round"), F.col(f"{name}_need").alias("need"),
+                                          F.col(name).alias("keys")) for i, name in enumerate(("own", "after")))))
+    keys = same.agg(F.min("id").alias("head"), *(F.first(c).alias(c) for c in (
+        "own", "own_need", "after", "after_need"))).select("head", rounds.alias("r")).select(
+        "head", F.col("r.round").alias("round"), F.col("r.need").alias("need"), F.explode("r.keys").alias("key"))
+    met = F.count("*").over(Window.partitionBy("key")) > 1
+    shared = stored(keys.withColumn("met", met).filter("met").drop("met"), "shared-keys")
+    enough = shared.groupBy("head", "round", "need").agg(F.count("*").alias("keys")).filter("keys >= need")
     smallest = Window.partitionBy("key").orderBy("head").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    meets = classes.select("head", F.explode("keys").alias("key")).select(
+    meets = shared.join(enough.select("head", "round"), ["head", "round"], "left_semi").select(
         F.first("head").over(smallest).alias("a"), F.col("head").alias("b"))
     blocks = connected_components(meets)
 
@@ -214,12 +229,16 @@ def link_documents(docs: DataFrame, k: int = 5, similar: tuple[int, int] = (80,
         ids = group["head"].to_numpy()
         return pd.DataFrame({"a": ids[root], "b": ids})
 
-    links = cells.join(source.filter("text IS NOT NULL"), F.col("head") == F.col("id")).select(
+    texts = source.filter("text IS NOT NULL")
+    wanted = members.select(F.col("head").alias("id")).distinct()
+    if wanted.count() <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(wanted), "id", "left_semi")
+    links = cells.join(texts, F.col("head") == F.col("id")).select(
         "head", "text", "block", "cell").groupBy("block", "cell").applyInPandas(compare, f"a {kind}, b {kind}")
     linked = connected_components(links)
 
-    named = classes.drop("keys").join(linked, F.col("head") == F.col("node"), "left").select(
+    named = classes.join(linked, F.col("head") == F.col("node"), "left").select(
         *equal, F.coalesce("root", "head").alias("component"))
-    return described.drop("keys").join(named, equal, "left").select(
+    return described.select("id", *equal).join(named, equal, "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
