@@ -40,42 +40,58 @@ class Encoder:
         self.split = regex.compile(pattern)
         self._longest = max(map(len, ranks))
         self._fits: dict[tuple[int, int], bool] = {}
-        self._whole: dict[int, bool] = {}
+        self._halves: dict[int, tuple[int, int] | None] = {}
         self._pieces: dict[str, bytes] = {}
-
-    def _merge(self, data: bytes) -> list[int]:
-        """Encode a few bytes by merging the lowest-ranked neighbours; used to test tokens and pairs."""
-        parts = [data[i: i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            best, at = min((self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == 1 << 62:
-                break
-            parts[at: at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
-
-    def _reachable(self, token: int) -> bool:
-        known = self._whole.get(token)
-        if known is None:
-            known = self._whole[token] = self._merge(self.tokens[token]) == [token]
-        return known
+        self._reachable = {data: token for data, token in ranks.items() if len(data) == 1 or self._halves_of(token)}
+
+    def _halves_of(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes this one; none for a single byte or a token that merging never makes."""
+        if token not in self._halves:
+            data = self.tokens[token]
+            parts = [data[i: i + 1] for i in range(len(data))]
+            while len(parts) > 2:
+                best, at = min((self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if best == 1 << 62:
+                    break
+                parts[at: at + 2] = [parts[at] + parts[at + 1]]
+            self._halves[token] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
+        return self._halves[token]
 
     def _compatible(self, left: int, right: int) -> bool:
-        known = self._fits.get((left, right))
-        if known is None:
-            if len(self._fits) >= CACHE_SIZE:
-                self._fits.clear()
-            known = self._merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self._fits[left, right] = known
+        """Whether merging leaves these neighbours as they are.
+
+        Undoes the merges next to the boundary from the last one back. The parts
+        that then meet must not have a merge that would have come before.
+        """
+        pair, before = (left, right), 1 << 62
+        while True:
+            joined = self.ranks.get(self.tokens[left] + self.tokens[right])
+            if joined is not None and joined < before:
+                known = False
+                break
+            a, b = self._halves_of(left), self._halves_of(right)
+            if a and (not b or left > right):
+                left, before = a[1], left
+            elif b:  # of equal merges the left one comes first
+                right, before = b[0], right + 1
+            else:
+                known = True
+                break
+        if len(self._fits) >= CACHE_SIZE:
+            self._fits.clear()
+        self._fits[pair] = known
         return known
 
     def extend(self, data: bytes, last: list[int]) -> None:
         """Add the last tokens of the prefixes of `data` that `last` lacks (`last[0]` stands for the empty prefix)."""
-        get = self.ranks.get
+        get, fits = self._reachable.get, self._fits
         for end in range(len(last), len(data) + 1):
             for start in range(max(0, end - self._longest), end):
                 token = get(data[start:end])
-                if token is not None and self._reachable(token) and (
-                        start == 0 or self._compatible(last[start], token)):
+                if token is None:
+                    continue
+                known = fits.get((last[start], token)) if start else True
+                if known or known is None and self._compatible(last[start], token):
                     last.append(token)
                     break
             else:
