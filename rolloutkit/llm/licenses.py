@@ -85,7 +85,8 @@ class Templates:
         out, last = [], {}
         for name, first, size in sorted(self.candidates(values)):
             # A window near the end of one text may reach into the next: both are looked at.
-            for text in range(*np.searchsorted(bounds, [first, first + size - 1], side="right") - [1, 0]):
+            last_shingle = min(first + size, len(values)) - 1
+            for text in range(*np.searchsorted(bounds, [first, last_shingle], side="right") - [1, 0]):
                 margin = max(0, size // 8)
                 begin, end = max(first - margin, bounds[text]), min(first + size + margin, bounds[text + 1])
                 held = float(np.isin(sets[name], values[begin:end]).mean()) if end > begin else 0.0
