@@ -137,3 +137,9 @@ def ordered_positions(df: DataFrame, keys: list[str], order_col: str, position:
         .withColumn(position, (F.row_number().over(within) - 1 + F.col("_offset")).cast("bigint"))
         .drop(bucket, "_offset")
     )
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object with nothing behind it (the lenient parser stops at its end)."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return text.isNotNull() & F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))

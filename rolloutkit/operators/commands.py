@@ -516,7 +516,7 @@ def _next_state(t, known, new_updates, groups, created_meta, edits, campaign_sta
         .withColumn("name", F.coalesce("_final_name", "name"))
         .withColumn("status", F.when(F.col("_final_status").isNotNull() | F.col("_status_at").isNotNull(),
                                      F.col("_final_status")).otherwise(F.col("status")))
-        .withColumn("updated_at", F.greatest("updated_at", "_name_at", "_status_at"))
+        .withColumn("updated_at", F.coalesce(F.greatest("_name_at", "_status_at"), "updated_at"))
         .select(*SCHEMAS["campaigns"].fieldNames())
     )
     edited_meta = (

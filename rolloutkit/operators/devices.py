@@ -52,6 +52,14 @@ def finish_devices(device_updates: DataFrame, finishes: DataFrame) -> tuple[Data
     return keep.unionByName(written.select(*device_updates.columns)), written, refused
 
 
+def device_withdrawals(devices: DataFrame) -> DataFrame:
+    """Outbox rows asking the assignment service to withdraw deleted devices (namespace, device_id), one for each."""
+    return devices.distinct().select(
+        F.lit(None).cast("string").alias("campaign_id"), F.lit(0).cast("bigint").alias("wave"), "namespace",
+        F.lit("cancel").alias("kind"), F.lit(None).cast("string").alias("external_id"),
+        F.array("device_id").alias("devices"), F.lit(1).cast("bigint").alias("device_count"))
+
+
 def withdrawal_requests(cancelled: DataFrame) -> DataFrame:
     """Outbox rows asking the assignment service to withdraw devices: (namespace, campaign_id?, devices).
 

@@ -265,7 +265,7 @@ def cancel_sweep(t: Tables, at: str | None = None) -> SweepResult:
     tasks = t.campaign_cancels.join(queue.withColumn("_swept", F.lit(True)), "campaign_id", "left").select(
         "campaign_id", F.when(F.col("_swept"), "completed").otherwise(F.col("status")).alias("status"))
     withdrawals = ordered_positions(
-        swept.where(col_in("status", ["scheduled", "accepted"])).select("campaign_id", "namespace", "device_id"),
+        rows.where(col_in("status", ["scheduled", "accepted"])).select("campaign_id", "namespace", "device_id"),
         ["campaign_id"], "device_id", "_pos")
     outbox = (
         withdrawals.groupBy("campaign_id", "namespace",

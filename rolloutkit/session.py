@@ -46,7 +46,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     folder = tempfile.mkdtemp(prefix="rolloutkit-ckpt-")
     sc.setCheckpointDir(folder)

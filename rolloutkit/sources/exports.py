@@ -8,6 +8,7 @@ reports become one semicolon-separated file per campaign and code.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,11 @@ def failure_csv_lines(report: DataFrame, quoted: bool = False) -> DataFrame:
     return header.unionByName(lines)
 
 
+def code_folder(code: str) -> str:
+    """A folder name for a failure code. Devices report codes, so separators, dots and blanks are escaped."""
+    return quote(code, safe="").replace(".", "%2E") or "_empty"
+
+
 def csv_file_name(campaign_id: str) -> str:
     return f"campaign-{campaign_id}-device-failures.csv"
 
@@ -109,7 +115,7 @@ def write_failure_csv(spark: SparkSession, lines: DataFrame, folder: str) -> lis
     (lines.repartition("failure_code", "campaign_id")
      .sortWithinPartitions("failure_code", "campaign_id", "line_no")
      .select("failure_code", "campaign_id", "line")
-     .write.partitionBy("failure_code", "campaign_id").text(staging))
+     .write.option("maxRecordsPerFile", 0).partitionBy("failure_code", "campaign_id").text(staging))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path
@@ -121,13 +127,16 @@ def write_failure_csv(spark: SparkSession, lines: DataFrame, folder: str) -> lis
         if not name.startswith("failure_code="):
             continue
         code = unescape(name[len("failure_code="):])
+        code = "" if code == "__HIVE_DEFAULT_PARTITION__" else code
         for camp_dir in fs.listStatus(code_dir.getPath()):
             cname = camp_dir.getPath().getName()
             if not cname.startswith("campaign_id="):
                 continue
             campaign = unescape(cname[len("campaign_id="):])
             parts = [s.getPath() for s in fs.listStatus(camp_dir.getPath()) if s.getPath().getName().startswith("part-")]
-            target_dir = path(f"{folder.rstrip('/')}/{code}")
+            if len(parts) != 1:
+                raise RuntimeError(f"{len(parts)} parts for one report in {camp_dir.getPath()}")
+            target_dir = path(f"{folder.rstrip('/')}/{code_folder(code)}")
             fs.mkdirs(target_dir)
             target = path(target_dir, csv_file_name(campaign))
             if fs.exists(target):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rolloutkit.functions.columns import MAX_METADATA_BYTES, METADATA_TYPES, SOURCE_TYPES, col_in
+from rolloutkit.functions.columns import MAX_METADATA_BYTES, METADATA_TYPES, SOURCE_TYPES, col_in, is_json_object
 
 S = T.StringType()
 
@@ -77,7 +77,7 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
     reqs = api_requests.dropDuplicates(["request_id", "seq"])
     route = F.col("route")
     body = F.col("parsed")
-    is_object = F.col("body").isNotNull() & F.json_object_keys(F.col("body")).isNotNull()
+    is_object = is_json_object(F.col("body"))
     metadata_routes = route.isin("create_campaign", "edit_campaign")
     reason = (
         F.when(route == "unknown_route", "unknown_route")

@@ -18,10 +18,10 @@ def write_table(df: DataFrame, folder: str, partition_by: list[str] | None = Non
 
 
 def write_outputs(outputs: dict[str, DataFrame], out_root: str) -> dict[str, str]:
-    """Write each named output to `<out_root>/<name>`; returns the folders written."""
+    """Write each named output to `<out_root>/<name>.parquet`, where table reads look; returns the folders written."""
     written = {}
     for name, df in outputs.items():
-        folder = f"{out_root.rstrip('/')}/{name}"
+        folder = f"{out_root.rstrip('/')}/{name}.parquet"
         write_table(df, folder)
         written[name] = folder
     return written

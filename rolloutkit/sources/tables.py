@@ -63,21 +63,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def file_columns(spark: SparkSession, path: str) -> set[str]:
-    """Columns present in the stored files (read from Parquet footers only)."""
-    return set(spark.read.parquet(path).columns)
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Cast a frame to the declared schema: defaults for absent columns, millisecond UTC times.
 
-
-def conform(df: DataFrame, name: str, present: set[str] | None = None) -> DataFrame:
-    """Cast a frame to the declared schema: defaults for absent columns, millisecond UTC times."""
+    A table can mix older files without a column and newer ones with it. Spark
+    reads the column as null from the older ones, so the default replaces nulls.
+    """
     schema = SCHEMAS[name]
-    present = set(df.columns) if present is None else present
     cols = []
     for field in schema.fields:
-        if field.name in present and field.name in df.columns:
-            c = F.col(field.name).cast(field.dataType)
-        else:
-            c = F.lit(COLUMN_DEFAULTS.get(name, {}).get(field.name)).cast(field.dataType)
+        default = COLUMN_DEFAULTS.get(name, {}).get(field.name)
+        c = F.lit(default) if field.name not in df.columns else F.col(field.name)
+        if default is not None and field.name in df.columns:
+            c = F.coalesce(c, F.lit(default))
+        c = c.cast(field.dataType)
         if isinstance(field.dataType, T.TimestampType):
             c = F.date_trunc("millisecond", c)
         cols.append(c.alias(field.name))
@@ -85,9 +84,7 @@ def conform(df: DataFrame, name: str, present: set[str] | None = None) -> DataFr
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    path = table_path(root, name)
-    present = file_columns(spark, path)
-    return conform(spark.read.schema(SCHEMAS[name]).parquet(path), name, present)
+    return conform(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)), name)
 
 
 class Tables:
@@ -137,10 +134,15 @@ def scan_tables(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for name in STATE_TABLES:
         path = table_path(root, name)
-        present = file_columns(spark, path)
-        missing = [c for c in COLUMN_DEFAULTS.get(name, {}) if c not in present]
-        df = conform(spark.read.schema(SCHEMAS[name]).parquet(path), name, present)
-        defaulted = F.count(F.lit(1)) if missing else F.lit(0)
+        df = spark.read.schema(SCHEMAS[name]).parquet(path)
+        # The merged footers tell which columns no file has; those that some lack are null in their rows.
+        present = spark.read.option("mergeSchema", "true").parquet(path).columns
+        defaults = COLUMN_DEFAULTS.get(name, {})
+        if any(c not in present for c in defaults):
+            defaulted = F.count(F.lit(1))
+        else:
+            lacking = [F.col(c).isNull() for c, value in defaults.items() if value is not None]
+            defaulted = F.count_if(reduce(lambda a, b: a | b, lacking)) if lacking else F.lit(0)
         rows.append(df.agg(F.count(F.lit(1)).alias("row_count"), defaulted.cast("bigint").alias("defaulted"))
                     .select(F.lit(name).alias("table_name"), "row_count", "defaulted"))
     return reduce(DataFrame.unionByName, rows)

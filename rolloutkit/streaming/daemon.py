@@ -37,7 +37,7 @@ from rolloutkit.sources.bus import ingest_bus_messages
 from rolloutkit.sources.tables import SCHEMAS, Tables, conform
 
 KEYS = ["campaign_id", "device_id"]
-OFFSETS_SCHEMA = "topic string, partition int, high_water bigint"
+OFFSETS_SCHEMA = "topic string, partition int, first bigint, last bigint"
 
 
 @dataclass
@@ -113,22 +113,30 @@ def _open_counts(device_updates: DataFrame) -> DataFrame:
         F.count_if(col_in("status", OPEN_STATUSES)).cast("bigint").alias("open_rows"))
 
 
+def _offset_ranges(messages: DataFrame) -> DataFrame:
+    """The offsets of a batch as ranges without gaps, per topic and partition."""
+    order = Window.partitionBy("topic", "partition").orderBy("offset")
+    runs = messages.select("topic", "partition", "offset").distinct().withColumn(
+        "run", F.col("offset") - F.row_number().over(order))
+    return runs.groupBy("topic", "partition", "run").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last")).drop("run")
+
+
 def _apply_batch(spark: SparkSession, root: str, paths: DaemonPaths, batch: DataFrame, batch_id: int) -> None:
     stored = Tables(spark, root)
     base, covered = _base(spark, root, paths, batch_id)
     prev = _committed_before(spark, paths, batch_id)
     if prev is None:
         campaigns, counts = stored.campaigns, _open_counts(base)
-        marks = spark.createDataFrame([], OFFSETS_SCHEMA)
+        applied = spark.createDataFrame([], OFFSETS_SCHEMA)
     else:
         campaigns = spark.read.parquet(paths.batch("campaigns", prev))
         counts = spark.read.parquet(paths.batch("open_counts", prev))
-        marks = _committed_log(spark, paths, "offsets", prev).groupBy("topic", "partition").agg(
-            F.max("high_water").alias("high_water"))
-    fresh = (
-        conform(batch, "bus_messages").join(marks, ["topic", "partition"], "left")
-        .where(F.col("high_water").isNull() | (F.col("offset") > F.col("high_water"))).drop("high_water")
-    )
+        applied = _committed_log(spark, paths, "offsets", prev)
+    # Files need not arrive in offset order, so only offsets that were really applied are skipped.
+    known = (F.col("b.topic") == F.col("o.topic")) & (F.col("b.partition") == F.col("o.partition")) & F.col(
+        "b.offset").between(F.col("o.first"), F.col("o.last"))
+    fresh = conform(batch, "bus_messages").alias("b").join(applied.alias("o"), known, "left_anti")
     routed = cut_lineage(route(ingest_bus_messages(fresh)))
     devices = broadcast_if_small(cut_lineage(routed.where(F.col("device_id").isNotNull())
                                              .select("device_id").distinct()))
@@ -160,8 +168,7 @@ def _apply_batch(spark: SparkSession, root: str, paths: DaemonPaths, batch: Data
     written.write.mode("overwrite").parquet(paths.batch("changes", batch_id))
     next_campaigns.write.mode("overwrite").parquet(paths.batch("campaigns", batch_id))
     next_counts.write.mode("overwrite").parquet(paths.batch("open_counts", batch_id))
-    fresh.groupBy("topic", "partition").agg(F.max("offset").alias("high_water")).write.mode("overwrite").parquet(
-        paths.batch("offsets", batch_id))
+    _offset_ranges(fresh).write.mode("overwrite").parquet(paths.batch("offsets", batch_id))
     touched.write.mode("overwrite").parquet(paths.batch("touched", batch_id))
     result.change_feed.write.mode("overwrite").parquet(paths.batch("change_feed", batch_id))
     result.dead_letters.write.mode("overwrite").parquet(paths.batch("dead_letters", batch_id))

@@ -22,15 +22,16 @@ def _campaigns(spark, names, ns="ns"):
 
 
 def test_name_search(spark):
-    t = _campaigns(spark, ["aabb", "baaxbc", "a123ba", "cba3b"])
+    t = _campaigns(spark, ["Winter 100%", "winter_map", "Maps, spring", "Navigation"])
 
     def names(text):
         return sorted(r.name for r in catalog.campaign_search(t, name_text=text).collect())
-    assert names(None) == names("") == ["a123ba", "aabb", "baaxbc", "cba3b"]
-    assert names("a1") == ["a123ba"]
-    assert names("aa") == ["aabb", "baaxbc"]
-    assert names("3b") == names("3") == ["a123ba", "cba3b"]
-    assert names("%") == []  # literal text, not a pattern
+    every = ["Maps, spring", "Navigation", "Winter 100%", "winter_map"]
+    assert names(None) == names("") == every
+    assert names("WINTER") == ["Winter 100%", "winter_map"]  # whatever the case
+    assert names("map") == ["Maps, spring", "winter_map"]
+    assert names("%") == ["Winter 100%"] and names("_") == ["winter_map"]  # literal text, not a pattern
+    assert names("summer") == []
 
 
 def test_case_and_accent_blind_order_and_paging(spark):
