@@ -3,7 +3,8 @@
 Two lines within n edits of each other agree in at least one of n + 1 segments of
 the shorter one. So every line is indexed by its segments, together with its
 length, and probed with the substrings that such a segment could have become.
-Lines that meet are compared with a banded edit distance.
+Lines that meet are compared by a signature of their character pairs, and those
+that may still be near by a banded edit distance.
 """
 
 from __future__ import annotations
@@ -51,20 +52,46 @@ def _probe_keys(edits: int) -> Column:
     return F.array(*keys)
 
 
+def _signature(line: Column) -> Column:
+    """64 parities in a long: how often the line holds pairs of neighbouring characters that fall into each group.
+
+    An edit takes away or adds four pairs at most, so it flips four bits at most;
+    another word in the same place flips many.
+    """
+    def parities(wide: Column) -> Column:
+        last = F.greatest(F.floor(F.length(wide) / 4).cast("int") - 2, F.lit(0))
+        return F.aggregate(F.sequence(F.lit(0), last), F.lit(0).cast("long"), lambda bits, i: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(
+                F.xxhash64(F.substring(wide, i * 4 + 1, F.lit(8))), F.lit(64)).cast("int"))))
+    # The array holds the encoded line once, so that it is not encoded again for each pair.
+    return F.get(F.transform(F.array(F.encode(line, "UTF-32")), parities), 0)
+
+
 def _near_lines(lines: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """Keys of the lines that are within `edits` edits of a line that comes first.
 
     `lines` holds each different line once: key, place, and its segment keys as
     `own` and `probes`. `texts` has the key and text of every line, repeated or not.
+    Only lines that share a segment with another line get a signature, and only
+    pairs whose signatures agree well enough leave the join on segments.
     """
     indexed = lines.select(F.col("key").alias("a"), F.explode("own").alias("segment"))
     probing = lines.select(F.col("key").alias("b"), F.explode("probes").alias("segment"))
-    pairs = stored(indexed.join(probing, "segment").filter("a != b").select("a", "b").distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    if pairs.count() <= BROADCAST_LINES // 2:
+    owners = indexed.groupBy("segment").agg(F.min("a").alias("low"), F.max("a").alias("high"))
+    probing = stored(probing.join(owners, "segment").filter("low != b OR high != b").select("segment", "b"), "line-probes")
+    indexed = stored(indexed.join(probing, "segment", "left_semi"), "line-segments")
+
+    wanted = indexed.select("a").union(probing.select("b")).toDF("key").distinct()
+    if indexed.count() + probing.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
     found = texts.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-    found = stored(found.join(lines.select("key", "place"), "key"), "line-texts")
+    found = stored(found.join(lines.select("key", "place"), "key").withColumn("signature", _signature(F.col("line"))),
+                   "line-texts")
+    left, right = (rows.join(found.select(F.col("key").alias(key), F.col("signature").alias(f"{key}_signature")), key)
+                   for rows, key in ((indexed, "a"), (probing, "b")))
+    flips = F.bit_count(F.col("a_signature").bitwiseXOR(F.col("b_signature")))
+    pairs = left.join(right, "segment").filter((F.col("a") != F.col("b")) & (flips <= 4 * edits)).select("a", "b").distinct()
+
     left, right = (found.select(F.struct("line", "place").alias(side), F.col("key").alias(key))
                    for side, key in (("x", "a"), ("y", "b")))
     near = pairs.join(left, "a").join(right, "b").filter(F.levenshtein("x.line", "y.line", edits) >= 0)
