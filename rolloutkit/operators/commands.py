@@ -249,18 +249,19 @@ def _retries(p: DataFrame, t: Tables, known: DataFrame, device_cancels: DataFram
               ["campaign_id", "namespace"])
         .where(F.col("_since") < F.col("seq")).select("seq", "_update").withColumn("_exists", F.lit(True))
     )
-    names = t.campaigns.select("namespace", F.col("name").alias("_name")).distinct().withColumn("_name_taken",
-                                                                                                 F.lit(True))
+    names = t.campaigns.select("namespace", name_key("name").alias("_name_key")).distinct().withColumn(
+        "_name_taken", F.lit(True))
     j = (
         reqs.join(exists, "seq", "left").join(counts, "seq", "left")
         .withColumn("_exists", F.coalesce("_exists", F.lit(False)))
         .withColumn("devices", F.coalesce("devices", F.lit(0)).cast("bigint"))
         .withColumn("_name", retry_campaign_name("campaign_id", "failure_code"))
-        .join(names, ["namespace", "_name"], "left")
+        .withColumn("_name_key", name_key("_name"))
+        .join(names, ["namespace", "_name_key"], "left")
         .withColumn("_name_taken", F.coalesce("_name_taken", F.lit(False)))
     )
     j = j.withColumn("_eligible", F.col("_exists") & (F.col("devices") > 0) & ~F.col("_name_taken"))
-    j = j.join(_first_of(j, ["campaign_id", "failure_code"], "_eligible"), ["campaign_id", "failure_code"], "left")
+    j = j.join(_first_of(j, ["namespace", "_name_key"], "_eligible"), ["namespace", "_name_key"], "left")
     error = (
         F.when(~F.col("_exists"), "missing_campaign")
         .when(F.col("devices") == 0, "missing_failed_devices")

@@ -21,12 +21,13 @@ WITH r AS (
 ), j AS (
   SELECT r.*, c.campaign_id IS NOT NULL AS found, coalesce(lf.devices, 0)::BIGINT AS devices,
     EXISTS (SELECT 1 FROM campaigns x WHERE x.namespace = r.namespace
-            AND x.name = 'retryCampaignWith-mainCampaign-' || r.cid || '-failureCode-' || r.code) AS name_taken
+            AND lower(strip_accents(rtrim(x.name)))
+              = lower(strip_accents(rtrim('retryCampaignWith-mainCampaign-' || r.cid || '-failureCode-' || r.code)))) AS name_taken
   FROM r LEFT JOIN campaigns c ON c.campaign_id = r.cid AND c.namespace = r.namespace
   LEFT JOIN lf ON lf.root_id = r.cid AND lf.code = r.code
 ), k AS (
   SELECT *, min(CASE WHEN found AND devices > 0 AND NOT name_taken THEN seq END)
-            OVER (PARTITION BY cid, code) AS first_ok FROM j
+            OVER (PARTITION BY namespace, cid, lower(strip_accents(rtrim(code)))) AS first_ok FROM j
 )
 SELECT seq, cid AS campaign_id,
   CASE WHEN NOT found THEN 'missing_campaign' WHEN devices = 0 THEN 'missing_failed_devices'

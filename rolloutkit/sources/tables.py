@@ -36,6 +36,7 @@ SCHEMAS: dict[str, T.StructType] = {
     # Facts held by other services, kept as input tables.
     "tenants": _schema(("namespace", S), ("resolver_uri", S)),
     "devices": _schema(("device_id", S), ("namespace", S), ("oem_id", S)),
+    "device_moves": _schema(("device_id", S), ("previous_id", S), ("moved_at", TS)),
     "group_members": _schema(("namespace", S), ("group_id", S), ("device_id", S)),
     "director_replies": _schema(("kind", S), ("namespace", S), ("external_id", S), ("device_id", S),
                                 ("campaign_id", S), ("wave", L), ("message", S), ("replied_at", TS)),
