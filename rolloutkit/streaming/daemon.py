@@ -9,8 +9,10 @@ replay as the batch jobs, but only over the devices it touches:
   read-only base) overlaid with the latest committed change of each key;
 * events are folded per (campaign, device) over those rows, and only the rows
   written in the micro-batch are stored, as that batch's change set;
-* open-row counts per campaign are kept up to date from the changed rows, so
-  touched campaigns are refreshed without scanning the device table.
+* a campaign's open rows are counted when it is first touched and kept up to
+  date from the changed rows after that;
+* campaigns are read from the stored table each time, so those created, launched
+  or cancelled meanwhile count as such; the daemon stores only which ones it finished.
 
 Every output of micro-batch N is written under a folder named by N and
 recorded in a commit table last; a replayed micro-batch reads only batches
@@ -86,12 +88,27 @@ def _committed_log(spark: SparkSession, paths: DaemonPaths, name: str, upto: int
 
 
 def _base(spark: SparkSession, root: str, paths: DaemonPaths, before: int) -> tuple[DataFrame, int | None]:
-    """The newest compacted device table usable before batch `before`, and the batch it covers."""
+    """The newest compacted device table usable before batch `before`, and the batch it covers.
+
+    Rows of campaigns created after the compaction come from the stored table.
+    """
     bases = _read_or_none(spark, paths.log("bases"))
     covered = None if bases is None else bases.where(F.col("upto") < before).agg(F.max("upto")).first()[0]
     if covered is None:
         return Tables(spark, root).device_updates, None
-    return spark.read.parquet(f"{paths.log('base')}/upto={covered}"), covered
+    compacted = spark.read.parquet(f"{paths.log('base')}/upto={covered}")
+    held = spark.read.parquet(f"{paths.log('base_campaigns')}/upto={covered}")
+    later = Tables(spark, root).device_updates.join(held, "campaign_id", "left_anti")
+    return compacted.unionByName(later.select(*compacted.columns)), covered
+
+
+def _campaigns(stored: Tables, finished: DataFrame | None) -> DataFrame:
+    """The stored campaigns, with those that the daemon finished; a cancelled one stays cancelled."""
+    if finished is None:
+        return stored.campaigns
+    cancelled = stored.campaigns.where(F.col("status") == "cancelled")
+    return apply_status_changes(stored.campaigns, finished.select("campaign_id", F.lit("finished").alias("status"))
+                                .distinct().join(cancelled, "campaign_id", "left_anti"))
 
 
 def _latest_changes(changes: DataFrame | None) -> DataFrame | None:
@@ -126,11 +143,11 @@ def _apply_batch(spark: SparkSession, root: str, paths: DaemonPaths, batch: Data
     stored = Tables(spark, root)
     base, covered = _base(spark, root, paths, batch_id)
     prev = _committed_before(spark, paths, batch_id)
+    campaigns = _campaigns(stored, _committed_log(spark, paths, "finished", prev))
     if prev is None:
-        campaigns, counts = stored.campaigns, _open_counts(base)
+        counts = spark.createDataFrame([], "campaign_id string, open_rows bigint")
         applied = spark.createDataFrame([], OFFSETS_SCHEMA)
     else:
-        campaigns = spark.read.parquet(paths.batch("campaigns", prev))
         counts = spark.read.parquet(paths.batch("open_counts", prev))
         applied = _committed_log(spark, paths, "offsets", prev)
     # Files need not arrive in offset order, so only offsets that were really applied are skipped.
@@ -146,6 +163,10 @@ def _apply_batch(spark: SparkSession, root: str, paths: DaemonPaths, batch: Data
     result = replay(stored.with_frames(device_updates=rows, campaigns=campaigns), routed)
     written = cut_lineage(result.written.select(*SCHEMAS["device_updates"].fieldNames()))
 
+    touched = written.select("campaign_id").distinct()
+    unseen = broadcast_if_small(cut_lineage(touched.join(counts, "campaign_id", "left_anti")))
+    counts = counts.unionByName(_open_counts(base.join(unseen, "campaign_id", "left_semi")))
+
     # Open-row counts move by the written rows only: new status minus old status.
     def opened(df: DataFrame, sign: int) -> DataFrame:
         return df.select("campaign_id", (F.when(col_in("status", OPEN_STATUSES), sign).otherwise(0))
@@ -156,17 +177,15 @@ def _apply_batch(spark: SparkSession, root: str, paths: DaemonPaths, batch: Data
         counts.join(delta, "campaign_id", "full")
         .select("campaign_id", (F.coalesce("open_rows", F.lit(0)) + F.coalesce("delta", F.lit(0)))
                 .cast("bigint").alias("open_rows")))
-    touched = written.select("campaign_id").distinct()
     finished = (
         campaigns.join(touched, "campaign_id", "left_semi")
         .join(next_counts.where("open_rows = 0").select("campaign_id"), "campaign_id", "left_semi")
         .where(~col_in(F.coalesce(F.col("status"), F.lit("")), ["cancelled", "finished"]))
-        .select("campaign_id", F.lit("finished").alias("status"))
+        .select("campaign_id")
     )
-    next_campaigns = apply_status_changes(campaigns, finished)
 
     written.write.mode("overwrite").parquet(paths.batch("changes", batch_id))
-    next_campaigns.write.mode("overwrite").parquet(paths.batch("campaigns", batch_id))
+    finished.write.mode("overwrite").parquet(paths.batch("finished", batch_id))
     next_counts.write.mode("overwrite").parquet(paths.batch("open_counts", batch_id))
     _offset_ranges(fresh).write.mode("overwrite").parquet(paths.batch("offsets", batch_id))
     touched.write.mode("overwrite").parquet(paths.batch("touched", batch_id))
@@ -181,7 +200,7 @@ def run_daemon(spark: SparkSession, root: str, work_dir: str, source_dir: str |
                source_glob: str = "bus_messages.parquet", max_files_per_trigger: int | None = None) -> DaemonPaths:
     """Consume every record now available under the source folder, then stop.
 
-    `root` holds the starting state tables (read, never written); `work_dir`
+    `root` holds the state tables (read anew for every micro-batch, never written); `work_dir`
     (shared storage) holds the streaming checkpoint, the change sets and
     every other output. Calling it again with the same `work_dir` resumes
     where the previous run stopped.
@@ -207,7 +226,7 @@ def current_state(spark: SparkSession, root: str, paths: DaemonPaths, table: str
     stored = Tables(spark, root)
     last = _committed_before(spark, paths, 2 ** 62)
     if table == "campaigns":
-        return stored.campaigns if last is None else spark.read.parquet(paths.batch("campaigns", last))
+        return _campaigns(stored, _committed_log(spark, paths, "finished", last))
     base, covered = _base(spark, root, paths, 2 ** 62)
     return _overlay(base, _latest_changes(_committed_log(spark, paths, "changes", last, covered)))
 
@@ -226,6 +245,8 @@ def compact(spark: SparkSession, root: str, paths: DaemonPaths) -> int | None:
     state = current_state(spark, root, paths)
     state.repartitionByRange("device_id").sortWithinPartitions("device_id", "campaign_id").write.mode(
         "overwrite").parquet(f"{paths.log('base')}/upto={last}")
+    spark.read.parquet(f"{paths.log('base')}/upto={last}").select("campaign_id").distinct().write.mode(
+        "overwrite").parquet(f"{paths.log('base_campaigns')}/upto={last}")
     spark.createDataFrame([(last,)], "upto bigint").write.mode("overwrite").parquet(
         f"{paths.log('bases')}/upto_batch={last}")
     return last

@@ -1,12 +1,15 @@
 """The streaming daemon gives the batch replay's state, across restarts and redeliveries."""
 
+import json
 import os
+import shutil
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from rolloutkit.operators import events
-from rolloutkit.sources.tables import Tables
+from rolloutkit.sources.tables import Tables, conform
 from rolloutkit.streaming import daemon
 
 
@@ -46,3 +49,43 @@ def test_campaign_status_in_one_micro_batch_equals_refresh(spark, data_dir, scra
     expected = replayed.campaigns.join(replayed.touched, "campaign_id", "left_semi").select("campaign_id", "status")
     assert live.count() == expected.count() > 0
     assert live.exceptAll(expected).count() == 0
+
+
+def test_campaigns_changed_between_runs_count(spark, small, scratch):
+    """Campaigns, devices and reports are made up for the test."""
+    root, work, source = f"{scratch}/tables", f"{scratch}/daemon", f"{scratch}/topics"
+    shutil.copytree(small, root, ignore=shutil.ignore_patterns("campaigns.parquet", "device_updates.parquet"))
+
+    def store(statuses, devices):
+        t = Tables(spark, frames={
+            "campaigns": spark.createDataFrame([(c, "t", c, "u", s) for c, s in statuses.items()],
+                                               "campaign_id string, namespace string, name string, update_id string, status string"),
+            "device_updates": spark.createDataFrame([(c, d, "u", "scheduled") for c, d in devices],
+                                                    "campaign_id string, device_id string, update_id string, status string")})
+        for name in ("campaigns", "device_updates"):
+            t.get(name).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+    def report(offset, campaign, device):
+        value = {"type": "DeviceUpdateCompleted", "namespace": "t", "deviceUuid": device,
+                 "correlationId": f"campaign:{campaign}", "eventTime": "2026-01-14T13:25:25.197Z",
+                 "result": {"success": True, "code": "0", "description": ""}}
+        frame = spark.createDataFrame([("device-update-events", 0, offset, device, json.dumps(value))],
+                                      "topic string, partition int, offset long, msg_key string, value string")
+        conform(frame.withColumn("produced_at", F.current_timestamp()), "bus_messages").write.mode("append").parquet(source)
+
+    def statuses():
+        paths = daemon.run_daemon(spark, root, work, source_dir=source, source_glob="part-*.parquet")
+        return {r.campaign_id: r.status for r in daemon.current_state(spark, root, paths, "campaigns").collect()}
+
+    rows = [("a", "d1"), ("a", "d2"), ("b", "d3")]
+    store({"a": "launched", "b": "launched"}, rows)
+    report(0, "a", "d1")
+    report(1, "b", "d3")
+    assert statuses() == {"a": "launched", "b": "finished"}
+    daemon.compact(spark, root, daemon.DaemonPaths(work))
+    store({"a": "cancelled", "b": "launched", "c": "launched", "e": "launched"},
+          [*rows, ("c", "d4"), ("e", "d5"), ("e", "d6")])
+    report(2, "a", "d2")
+    report(3, "c", "d4")
+    report(4, "e", "d5")
+    assert statuses() == {"a": "cancelled", "b": "finished", "c": "finished", "e": "launched"}
