@@ -1,127 +1,195 @@
-"""Finding license texts in documents with MinHash bands over overlapping windows.
+"""Finding license texts and license notices in documents.
 
-Windows as long as a template slide over the whole text. A window that shares a
-band of minimum hashes with the template is a candidate; whether it really holds
-the template is decided by its exact shingles.
+Whole license texts are found by their word shingles: every shingle of a document
+is looked up among those of all templates, and a template is found where enough of
+its shingles lie close together. Notices such as "released under the MIT License"
+are found by the license's name near words that grant it, whatever else they say.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolloutkit.llm.wordhash import ALPHANUMERIC, hash_words, mix, shingles
+from rolloutkit.llm.wordhash import ALPHANUMERIC, hash_words, shingles
 
-#: License statements as they appear in web pages and file headers.
+#: License texts by name. The folder `license_texts` holds the others, one file each.
 TEMPLATES = {
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                 "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
                 "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
                 "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
                 "furnished to do so, subject to the following conditions:",
-}
-#: Bands and minimum hashes in each. A window that lies at most a sixteenth off a template and holds 0.8 of its
-#: shingles has a Jaccard similarity of about 0.6 to it, and so shares a band with probability 1 - (1 - 0.6 ** 2) ** 16,
-#: over 0.999. A window that holds exactly the template always does.
-BANDS, ROWS = 16, 2
-SHINGLE_WORDS = 5
-
-_FACTORS = mix(np.arange(BANDS * ROWS) + 0x2545F491) | np.uint64(1)
-
-
-def _minima(values: np.ndarray, size: int, step: int) -> np.ndarray:
-    """The least value of each window of `size`, one window every `step` values; the last ones may be shorter."""
-    if step > 1:
-        pad = -len(values) % step
-        values = np.concatenate([values, np.full(pad, np.iinfo(values.dtype).max, values.dtype)])
-        values = values.reshape(-1, step).min(axis=1)
-    out = values.copy()
-    for shift in range(1, -(-size // step)):
-        np.minimum(out[:-shift], values[shift:], out=out[:-shift])
-    return out
+} | {f"{f.name.removesuffix('.txt')}-text": f.read_text("utf-8")
+     for f in files("rolloutkit.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")}
+
+#: Words in a shingle, and in one of a template of fewer than SHORT_WORDS words, where each changed word counts for more.
+SHINGLE_WORDS, SHORT_SHINGLE_WORDS, SHORT_WORDS = 5, 2, 30
+
+_GNU = r"(?:the )?(?:gnu )?"
+_VERSION = r"(?: [a-z]\w*){0,12}? (?:version |v )?"
+#: Names of licenses in lower-case words with single spaces; `{}` stands for the version in the license's name.
+_FAMILIES = [
+    ("AGPL-{}", ["3.0"], _GNU + r"(?:affero general public licen[cs]e|agpl)(?: v ?|" + _VERSION + ")"),
+    ("LGPL-{}", ["2.0", "2.1", "3.0"], _GNU + r"(?:(?:lesser|library) general public licen[cs]e|lgpl)(?: v ?|" + _VERSION + ")"),
+    ("GPL-{}", ["1.0", "2.0", "3.0"], _GNU + r"(?<!lesser )(?<!library )(?<!affero )(?:general public licen[cs]e|gpl)(?: ?v ?|" + _VERSION + ")"),
+    ("GFDL-{}", ["1.1", "1.2", "1.3"], _GNU + r"(?:free documentation licen[cs]e|gfdl)(?: v ?|" + _VERSION + ")"),
+    ("MPL-{}", ["1.1", "2.0"], r"(?:mozilla public licen[cs]e|mpl)(?: v ?| version | v | )"),
+    ("Apache-{}", ["1.1", "2.0"], r"apache (?:software )?(?:licen[cs]e )?(?:version |v ?)?"),
+    ("EPL-{}", ["1.0", "2.0"], r"(?:eclipse public licen[cs]e|epl) (?:version |v ?)?"),
+]
+_CC = {"BY": "attribution", "BY-SA": "attribution share ?alike", "BY-NC": "attribution non ?commercial",
+       "BY-ND": "attribution no ?deriv(?:ative)?s?(?: works)?",
+       "BY-NC-SA": "attribution non ?commercial share ?alike",
+       "BY-NC-ND": "attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?"}
+
+
+def _names() -> dict[str, str]:
+    """A pattern for the name of each license."""
+    alone = r"(?:(?<=identifier )|(?<=license )|(?<=under )|(?<=under the ))"
+    names = {"MIT": rf"(?:mit|expat)(?: style)? licen[cs]e|{alone}mit(?= |$)",
+             "ISC": rf"isc licen[cs]e|{alone}isc(?= |$)",
+             "BSD-2-Clause": r"(?:simplified bsd|bsd 2 clause|(?:2|two) clause bsd)",
+             "BSD-3-Clause": r"(?:(?:new|modified|revised) bsd|bsd 3 clause|(?:3|three) clause bsd)",
+             "BSD": r"(?<!clause )bsd(?: style)? licen[cs]e(?! (?:2|3) clause)", "Zlib": r"zlib(?: libpng)? licen[cs]e",
+             "Artistic": r"artistic licen[cs]e", "Unlicense": r"the unlicense",
+             "CC0-1.0": r"(?:cc0|cc zero|creative commons zero)"}
+    for name, versions, words in _FAMILIES:
+        for version in versions:
+            major, minor = version.split(".")
+            number = f"{major}(?: 0)?(?! ?[1-9] )" if minor == "0" else f"{major} {minor}"
+            names[name.format(version)] = f"{words}{number}(?= |$)"
+    for short, long in _CC.items():
+        name = f"(?:cc {short.lower().replace('-', ' ')}|creative commons {long})"
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            names[f"CC-{short}-{version}"] = f"{name}(?: international| unported| generic| licen[cs]e| version| v)* ?{version.replace('.', ' ')}(?= |$)"
+    return names
+
+
+#: Only texts with one of these can hold a notice.
+_HINTS = ("licen", "spdx", "gpl", "creative commons", "under cc", "under mit", "under the mit", "under apache", "under bsd")
+_GRANT = re.compile(r"\b(?:under|licen[cs]ed?|identifier|subject to|terms of|covered by|governed by)(?= )")
+#: Characters from a grant on in which the license's name must begin, and those looked at.
+_REACH, _LOOK = 80, 320
+_NOTICES = {name: re.compile(rf"(?<= )(?:{pattern})") for name, pattern in _names().items()}
+_LICENSED = re.compile(r"\b(mit|isc|bsd) licen[cs]ed\b")
+_SEPARATORS = re.compile(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def find_notices(text: str | None) -> list[tuple[str, int]]:
+    """License and number of the first word of each notice in a text."""
+    lower = (text or "").lower()
+    if not any(hint in lower for hint in _HINTS):
+        return []
+    words = _SEPARATORS.sub(" ", lower).strip()
+    found = {(m.start(), m[1].upper()) for m in _LICENSED.finditer(words)}
+    for grant in _GRANT.finditer(words):
+        part = words[grant.start(): grant.end() + _LOOK]
+        for name, pattern in _NOTICES.items():
+            match = pattern.search(part)
+            if match and match.start() <= _REACH:
+                found.add((grant.start() + match.start(), name))
+    return [(name, words.count(" ", 0, at)) for at, name in sorted(found)]
 
 
 class Templates:
-    """Templates by their number of shingles, with the band keys of each."""
+    """Templates by the size of their shingles, and the shingles of all of them in order."""
 
     def __init__(self, texts: dict[str, str]):
-        self.sizes: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = {}
+        self.sets: dict[int, dict[str, np.ndarray]] = {}
         for name, text in texts.items():
-            own = np.unique(shingles(*hash_words([text], ALPHANUMERIC), SHINGLE_WORDS)[0])
+            words, bounds = hash_words([text], ALPHANUMERIC)
+            k = SHINGLE_WORDS if len(words) >= SHORT_WORDS else SHORT_SHINGLE_WORDS
+            own = np.unique(shingles(words, bounds, k)[0])
             if len(own):
-                least = np.array([((own * f) >> np.uint64(32)).min() for f in _FACTORS])
-                self.sizes.setdefault(len(own), []).append((name, own, least))
-
-    def candidates(self, values: np.ndarray) -> set[tuple[str, int, int]]:
-        """Template, first shingle and size of each window that shares a band with a template."""
-        found = set()
-        for band in range(BANDS):
-            rows = [(values * f) >> np.uint64(32) for f in _FACTORS[band * ROWS: (band + 1) * ROWS]]
-            for size, templates in self.sizes.items():
-                step = max(1, size // 8)
-                least = [_minima(row, size, step) for row in rows]
-                for name, _, own in templates:
-                    same = least[0] == own[band * ROWS]
-                    for r in range(1, ROWS):
-                        same &= least[r] == own[band * ROWS + r]
-                    found.update((name, int(i) * step, size) for i in np.flatnonzero(same))
-        return found
-
-    def matches(self, texts: list[str | None], share: float) -> list[tuple[int, str, int, float]]:
-        """Text number, template, first word and containment of each template found; nearby windows count once."""
-        values, bounds = shingles(*hash_words(texts, ALPHANUMERIC), SHINGLE_WORDS)
-        if not len(values):
-            return []
-        sets = {name: own for group in self.sizes.values() for name, own, _ in group}
-        out, last = [], {}
-        for name, first, size in sorted(self.candidates(values)):
-            # A window near the end of one text may reach into the next: both are looked at.
-            last_shingle = min(first + size, len(values)) - 1
-            for text in range(*np.searchsorted(bounds, [first, last_shingle], side="right") - [1, 0]):
-                margin = max(0, size // 8)
-                begin, end = max(first - margin, bounds[text]), min(first + size + margin, bounds[text + 1])
-                held = float(np.isin(sets[name], values[begin:end]).mean()) if end > begin else 0.0
-                if held < share:
-                    continue
-                known = last.get((name, text))
-                if known is not None and first - out[known][4] < size:
-                    if held > out[known][3]:
-                        out[known] = (text, name, int(begin - bounds[text]), held, first)
-                else:
-                    last[name, text] = len(out)
-                    out.append((text, name, int(begin - bounds[text]), held, first))
-        return [row[:4] for row in out]
+                self.sets.setdefault(k, {})[name] = own
+        self.all = {k: np.unique(np.concatenate(list(sets.values()))) for k, sets in self.sets.items()}
+
+    def matches(self, texts: list[str | None], share: float) -> list[tuple[int, str, int, int, float]]:
+        """Text number, template, first and last shingle and containment of each template found.
+
+        Where templates overlap, as versions of one license do, the one with the most shingles there is meant.
+        """
+        found = []
+        words, word_bounds = hash_words(texts, ALPHANUMERIC)
+        for k, sets in self.sets.items():
+            values, bounds = shingles(words, word_bounds, k)
+            known = self.all[k]
+            at = np.flatnonzero(known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values)
+            cuts = np.searchsorted(at, bounds)
+            least = min(len(own) for own in sets.values()) * share
+            for text in np.flatnonzero(np.diff(cuts) >= least):
+                places = at[cuts[text]: cuts[text + 1]]
+                for name, own in sets.items():
+                    if len(places) >= len(own) * share:
+                        mine = places[np.isin(values[places], own)]
+                        found += [(held, held / len(own), int(text), name, int(first - bounds[text]), int(last - bounds[text]))
+                                  for held, first, last in _dense(mine, values[mine], len(own), share)]
+        kept: dict[int, list[tuple]] = {}
+        for row in sorted(found, key=lambda r: (-r[0], -r[1], r[2:])):
+            others = kept.setdefault(row[2], [])
+            if all(row[4] > other[5] or row[5] < other[4] for other in others):
+                others.append(row)
+        return sorted((text, name, first, last, held) for rows in kept.values() for _, held, text, name, first, last in rows)
+
+
+def _dense(places: np.ndarray, values: np.ndarray, size: int, share: float) -> Iterator[tuple[int, int, int]]:
+    """Where at least `share` of `size` different values lie within a quarter more places: how many, first and last place."""
+    if len(places) < size * share:
+        return
+    reach, inside, begin, best = size + max(size // 4, 2), Counter(), 0, None
+    for end, (place, value) in enumerate(zip(places.tolist(), values.tolist())):
+        if best and place - best[1] >= reach:
+            yield best
+            inside, begin, best = Counter(), end, None
+        inside[value] += 1
+        while place - places[begin] >= reach:
+            inside[int(values[begin])] -= 1
+            if not inside[int(values[begin])]:
+                del inside[int(values[begin])]
+            begin += 1
+        if len(inside) >= size * share and (best is None or len(inside) > best[0]):
+            best = len(inside), int(places[begin]), place
+    if best:
+        yield best
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, share: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Find the license texts in every document: one row per document row.
+    """Find the licenses in every document: one row per document row.
 
     Returns the id, licenses (sorted names), n_matches and matches, an array with
-    each match's license, first_word and containment, the share of the template's
-    five-word shingles found in the window (at least `share`). Case and
-    punctuation do not matter. Null and empty texts hold no licenses; repeated
-    rows and rows without an id are scanned alike.
+    each match's license, first_word and containment. A whole license text is named
+    like `MIT-text`; its containment is the share of the template's word shingles
+    found there (at least `share`). A notice outside such a text is named like
+    `MIT`, with containment 1.
+    With `templates`, only these texts are looked for. Case and punctuation do not
+    matter. Null and empty texts hold no licenses; repeated rows and rows without an
+    id are scanned alike.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = Templates(TEMPLATES if templates is None else templates)
+    known, notices = Templates(TEMPLATES if templates is None else templates), templates is None
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at: at + 256]
-                rows: list[list[dict]] = [[] for _ in range(len(part))]
-                for text, name, word, held in known.matches(part["text"].tolist(), share):
-                    rows[text].append({"license": name, "first_word": word, "containment": held})
+                texts = part["text"].tolist()
+                found = [[] for _ in texts]
+                for text, *match in known.matches(texts, share):
+                    found[text].append(match)
+                rows = [[{"license": name, "first_word": first, "containment": held} for name, first, _, held in own]
+                        + [{"license": name, "first_word": word, "containment": 1.0}
+                           for name, word in (find_notices(text) if notices else [])
+                           if not any(first <= word <= last for _, first, last, _ in own)]
+                        for text, own in zip(texts, found)]
                 yield pd.DataFrame({"id": part["id"], "licenses": [sorted({m["license"] for m in r}) for r in rows],
                                     "n_matches": [len(r) for r in rows], "matches": rows})
 

@@ -55,6 +55,23 @@ def test_licenses_are_found_anywhere_in_a_text(spark):
     assert got == {0: ["MIT"], 1: ["MIT-text"], 2: [], 3: [], 4: [], 5: ["MIT-text"], 6: ["MIT"]}
 
 
+def test_license_texts_and_reworded_notices(spark):
+    bsd, gpl = licenses.TEMPLATES["BSD-3-Clause-text"], licenses.TEMPLATES["GPL-3.0-text"]
+    cases = {
+        "Licensed under the MIT License": ["MIT"], "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "You may use it under the terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation; either version 2.1 of the License, or any later version.": ["LGPL-2.1"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"], "Text is available under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "They lost their driving license at MIT.": [], "words before " * 30 + gpl: ["GPL-3.0-text"],
+        bsd.replace("copyright holder nor", "Example Company nor"): ["BSD-3-Clause-text"],
+        licenses.TEMPLATES["BSD-2-Clause-text"]: ["BSD-2-Clause-text"],
+        licenses.TEMPLATES["GFDL-1.2-text"] + "\nReleased under the ISC license": ["GFDL-1.2-text", "ISC"]}
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in licenses.scan_licenses(docs).collect()}
+    assert [sorted(set(got[i])) for i in range(len(cases))] == [sorted(x) for x in cases.values()]
+
+
 @pytest.mark.parametrize("module,label", [(toxicity, "toxic"), (quality, "quality")])
 def test_held_out_accuracy(spark, medium, module, label):
     docs = pd.read_parquet(f"{medium}/documents.parquet").merge(pd.read_parquet(f"{medium}/labels.parquet"), on="doc_id")
