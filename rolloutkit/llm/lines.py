@@ -100,11 +100,12 @@ def _near_lines(lines: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id_col: str = "doc_id",
-                        text_col: str = "text", with_row: bool = False) -> DataFrame:
+                        text_col: str = "text", with_row: bool = False, exact_chars: int = 10) -> DataFrame:
     """Remove every line that repeats an earlier one, exactly or within `edits` edits.
 
     Earlier means a smaller document id, then a smaller line number. Lines under
-    `min_chars` characters always stay. Returns one row per document row: the id,
+    `min_chars` characters go only if they repeat one exactly, and those that are
+    also under `exact_chars`, often a single word, always stay. Returns one row per document row: the id,
     text (what is left, lines in order), n_lines and n_dropped, and with `with_row`
     the original row as the struct `row`. A null text stays
     null and has no lines; an empty one has one empty line. Rows that repeat both
@@ -117,19 +118,20 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id
     lines = source.filter("text IS NOT NULL").select(
         "id", "text_hash", F.posexplode(F.split("text", "\n", -1)).alias("number", "line"))
     keys = [F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("check")]
-    long_lines = lines.filter(F.char_length("line") >= min_chars).select("*", *keys)
+    known_lines = lines.filter(F.char_length("line") >= min(exact_chars, min_chars)).select("*", *keys)
     place = F.struct("id", "text_hash", "number")
-    wide = long_lines.withColumn("wide", F.encode("line", "UTF-32")).withColumn(
+    wide = known_lines.withColumn("wide", F.encode("line", "UTF-32")).withColumn(
         "length", F.floor(F.length("wide") / 4).cast("int"))
-    distinct = stored(wide.select("key", "check", place.alias("place"), _index_keys(edits).alias("own"),
-                                  _probe_keys(edits).alias("probes")).groupBy("key", "check").agg(
+    compared = F.col("length") >= min_chars
+    distinct = stored(wide.select("key", "check", place.alias("place"), F.when(compared, _index_keys(edits)).alias("own"),
+                                  F.when(compared, _probe_keys(edits)).alias("probes")).groupBy("key", "check").agg(
         F.min("place").alias("place"), F.count("*").alias("times"), F.first("own").alias("own"),
         F.first("probes").alias("probes")), "different-lines")
 
     # Dropped: all but the first place of a repeated line, and every place of a line near an earlier one.
-    near = _near_lines(distinct, long_lines.select("key", "line"), edits).withColumn("near", F.lit(True))
+    near = _near_lines(distinct, known_lines.select("key", "line"), edits).withColumn("near", F.lit(True))
     verdicts = distinct.select("key", "check", "place", "times").join(near, "key", "left").filter("times > 1 OR near")
-    repeated = long_lines.select("key", "check", place.alias("here")).join(verdicts, ["key", "check"]).filter(
+    repeated = known_lines.select("key", "check", place.alias("here")).join(verdicts, ["key", "check"]).filter(
         F.col("near").isNotNull() | (F.col("here") != F.col("place")))
     dropped = repeated.select("here.*").distinct().groupBy("id", "text_hash").agg(
         F.sort_array(F.collect_list("number")).alias("numbers")).toDF("dropped_id", "dropped_hash", "numbers")

@@ -48,6 +48,14 @@ def test_near_lines_go(spark, most):
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(frame, most, 10).collect()} == expected
 
 
+def test_short_lines_go_only_if_repeated_exactly(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\nYes.\n保留所有权利，未经许可不得转载。"),
+                                  (2, "All rights reserved.\nYes.\nAll rights reserved!\n保留所有权利，未经许可不得转载。")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {1: "All rights reserved.\nYes.\n保留所有权利，未经许可不得转载。", 2: "Yes.\nAll rights reserved!"}
+
+
 @pytest.mark.parametrize("k,similar", [(4, (85, 100)), (5, (80, 100))])
 def test_components_of_similar_documents(spark, k, similar):
     rng, pool = random.Random(k), [f"w{i}" for i in range(300)] + ["the"] * 60
