@@ -5,6 +5,10 @@ the shorter one. So every line is indexed by its segments, together with its
 length, and probed with the substrings that such a segment could have become.
 Lines that meet are compared by a signature of their character pairs, and those
 that may still be near by a banded edit distance.
+
+Long lines may differ by more: a tenth of their characters. Segments would need
+far too many probes for that, so such lines meet by a sample of their word pairs,
+and each is compared with the first line that holds the same part of the sample.
 """
 
 from __future__ import annotations
@@ -16,6 +20,10 @@ from rolloutkit.llm.storage import stored
 
 #: Line keys that are broadcast at most (8 bytes each) to fetch the texts of lines to compare.
 BROADCAST_LINES = 1_000_000
+#: Lines of at least so many characters are near within one edit in so many characters.
+LONG_CHARS, CHARS_PER_EDIT = 40, 10
+#: Word pairs in a line's sample. Lines that have 0.7 of their word pairs in common nearly always share two neighbours in it.
+SAMPLE_PAIRS = 8
 
 
 def _segment(length: Column, number: int, pieces: int) -> tuple[Column, Column]:
@@ -67,11 +75,40 @@ def _signature(line: Column) -> Column:
     return F.get(F.transform(F.array(F.encode(line, "UTF-32")), parities), 0)
 
 
+def _sample_keys(line: Column) -> Column:
+    """Keys of the neighbours in a line's sample: its word pairs with the smallest hashes, in order.
+
+    In text without spaces between words, every character counts as a word.
+    """
+    def bound(value: Column, use) -> Column:
+        # An array of one element holds the value once, so that it is not computed again for each use.
+        return F.get(F.transform(F.array(value), use), 0)
+
+    def neighbours(items: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(items) - 2, F.lit(0))),
+                           lambda i: F.xxhash64(F.get(items, i), F.get(items, i + 1)))
+    spaced = F.split(line, " ")
+    words = bound(spaced, lambda w: F.when(F.size(w) * 20 >= F.char_length(line), w).otherwise(F.split(line, "")))
+    pairs = bound(words, neighbours)
+    return bound(F.slice(F.sort_array(F.array_distinct(pairs)), 1, SAMPLE_PAIRS), neighbours)
+
+
+def _alike_lines(lines: DataFrame) -> DataFrame:
+    """Pairs `a`, `b` of line keys where `a` is the first line that holds some part of the sample of `b`.
+
+    There are at most as many pairs as keys, however many lines are alike.
+    """
+    sampled = lines.select("key", "place", F.explode("sample").alias("part"))
+    first = sampled.groupBy("part").agg(F.min(F.struct("place", "key")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    return sampled.join(first, "part").filter("first.key != key").select(
+        F.col("first.key").alias("a"), F.col("key").alias("b")).distinct()
+
+
 def _near_lines(lines: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """Keys of the lines that are within `edits` edits of a line that comes first.
+    """Keys of the lines that are near a line that comes first.
 
-    `lines` holds each different line once: key, place, and its segment keys as
-    `own` and `probes`. `texts` has the key and text of every line, repeated or not.
+    `lines` holds each different line once: key, place, its segment keys as `own`
+    and `probes`, and the keys of its sample as `sample`. `texts` has the key and text of every line, repeated or not.
     Only lines that share a segment with another line get a signature, and only
     pairs whose signatures agree well enough leave the join on segments.
     """
@@ -81,8 +118,11 @@ def _near_lines(lines: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     probing = stored(probing.join(owners, "segment").filter("low != b OR high != b").select("segment", "b"), "line-probes")
     indexed = stored(indexed.join(probing, "segment", "left_semi"), "line-segments")
 
-    wanted = indexed.select("a").union(probing.select("b")).toDF("key").distinct()
-    if indexed.count() + probing.count() <= BROADCAST_LINES:
+    alike = stored(_alike_lines(lines), "alike-lines")
+
+    wanted = indexed.select("a").union(probing.select("b")).union(alike.select("a")).union(alike.select("b")).toDF(
+        "key").distinct()
+    if indexed.count() + probing.count() + 2 * alike.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
     found = texts.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
     found = stored(found.join(lines.select("key", "place"), "key").withColumn("signature", _signature(F.col("line"))),
@@ -94,16 +134,21 @@ def _near_lines(lines: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
 
     left, right = (found.select(F.struct("line", "place").alias(side), F.col("key").alias(key))
                    for side, key in (("x", "a"), ("y", "b")))
-    near = pairs.join(left, "a").join(right, "b").filter(F.levenshtein("x.line", "y.line", edits) >= 0)
+    longer = F.greatest(F.char_length("x.line"), F.char_length("y.line"))
+    most = F.when(longer >= LONG_CHARS, F.greatest(F.floor(longer / CHARS_PER_EDIT), F.lit(edits))).otherwise(edits)
+    near = pairs.union(alike).distinct().join(left, "a").join(right, "b").filter(
+        F.call_function("levenshtein", F.col("x.line"), F.col("y.line"), most.cast("int")) >= 0)
     later = F.when(F.col("x.place") < F.col("y.place"), F.col("b")).otherwise(F.col("a"))
     return near.select(later.alias("key")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id_col: str = "doc_id",
                         text_col: str = "text", with_row: bool = False, exact_chars: int = 10) -> DataFrame:
-    """Remove every line that repeats an earlier one, exactly or within `edits` edits.
+    """Remove every line that repeats an earlier one, exactly or nearly.
 
-    Earlier means a smaller document id, then a smaller line number. Lines under
+    Near are lines within `edits` edits, and those of 40 characters or more within
+    a tenth of their length. The former are all found; of the latter, a few that
+    differ in many places can be missed. Earlier means a smaller document id, then a smaller line number. Lines under
     `min_chars` characters go only if they repeat one exactly, and those that are
     also under `exact_chars`, often a single word, always stay. Returns one row per document row: the id,
     text (what is left, lines in order), n_lines and n_dropped, and with `with_row`
@@ -124,9 +169,10 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id
         "length", F.floor(F.length("wide") / 4).cast("int"))
     compared = F.col("length") >= min_chars
     distinct = stored(wide.select("key", "check", place.alias("place"), F.when(compared, _index_keys(edits)).alias("own"),
-                                  F.when(compared, _probe_keys(edits)).alias("probes")).groupBy("key", "check").agg(
+                                  F.when(compared, _probe_keys(edits)).alias("probes"),
+                                  F.when(compared & (F.col("length") >= LONG_CHARS), _sample_keys(F.col("line"))).alias("sample")).groupBy("key", "check").agg(
         F.min("place").alias("place"), F.count("*").alias("times"), F.first("own").alias("own"),
-        F.first("probes").alias("probes")), "different-lines")
+        F.first("probes").alias("probes"), F.first("sample").alias("sample")), "different-lines")
 
     # Dropped: all but the first place of a repeated line, and every place of a line near an earlier one.
     near = _near_lines(distinct, known_lines.select("key", "line"), edits).withColumn("near", F.lit(True))

@@ -56,6 +56,17 @@ def test_short_lines_go_only_if_repeated_exactly(spark):
     assert got == {1: "All rights reserved.\nYes.\n保留所有权利，未经许可不得转载。", 2: "Yes.\nAll rights reserved!"}
 
 
+def test_long_lines_may_differ_by_a_tenth(spark):
+    rng = random.Random(5)
+    long = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(100)]
+    word, third = [*long[:50], "replacement", *long[51:]], [x if i % 3 else x[::-1] + "xyz" for i, x in enumerate(long)]
+    chinese = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(80))
+    texts = [" ".join(long), " ".join(word), " ".join(third), chinese, chinese[:30] + "一二三四五" + chinese[35:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_dropped for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {0: 0, 1: 1, 2: 0, 3: 0, 4: 1}
+
+
 @pytest.mark.parametrize("k,similar", [(4, (85, 100)), (5, (80, 100))])
 def test_components_of_similar_documents(spark, k, similar):
     rng, pool = random.Random(k), [f"w{i}" for i in range(300)] + ["the"] * 60
