@@ -49,12 +49,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_i
     of a window. Returns one row per document row: id, n_words, n_hit, n_items
     (items with occurring windows), items_sha256 (over those ids, sorted as
     strings and comma-joined) and contaminated: some word is hit, and at
-    least one word in `one_in` is. Null and empty texts have no words and are
+    least one word in `one_in` is. Items without an id are looked for too, but not
+    counted or listed among the items. Null and empty texts have no words and are
     never contaminated. Repeated rows are judged alike, rows with one id but
     different texts on their own.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), words_of(F.col(item_text_col)).alias("w"))
-    items = items.filter((F.size("w") > 0) & F.col("item").isNotNull())
+    items = items.filter(F.size("w") > 0)
     begins = F.sequence(F.lit(1), F.greatest(F.size("w") - window + 1, F.lit(1)))
     windows = items.select("item", F.explode(F.transform(begins, lambda s: F.slice("w", s, window))).alias("window"))
     windows = stored(windows.distinct().withColumn("key", F.xxhash64("window")), "benchmark-windows")

@@ -122,6 +122,13 @@ def test_benchmark_passages(spark):
         assert got[i].contaminated == (len(hit) > 0 and 20 * len(hit) >= len(found))
 
 
+def test_passages_of_items_without_an_id_count(spark):
+    text = " ".join(f"w{i}" for i in range(15))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame([(None, text)], "item_id long, text string")).first()
+    assert (found.n_hit, found.n_items, found.contaminated) == (15, 0, True)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(400, 12)).astype(np.float32).round(1)
