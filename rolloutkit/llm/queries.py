@@ -13,7 +13,7 @@ from rolloutkit.llm.storage import workspace
 #: Which URLs are wanted or not, whatever the host list says.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
              "com/de/": "block"}
-#: Hosts known for advertising, gambling, adult content or spam.
+#: Hosts that are blocked if no list is given: a few examples, no substitute for a maintained list.
 BLOCKED_HOSTS = ("ads-track.example.com", "adult-x.example.net", "casino-win.example.com", "cheap-pills.example.com",
                  "free-bets.example.com", "spam-farm.example.com")
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -57,9 +57,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.classify_quality(table(spark, root, "documents"), table(spark, root, "labels"))
 
 
-def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Which pages' URLs are allowed or blocked, and by which rule."""
-    return urls.filter_urls(table(spark, root, "pages"), URL_RULES, BLOCKED_HOSTS)
+def page_verdicts(spark: SparkSession, root: str, host_list: str | None = None) -> DataFrame:
+    """Which pages' URLs are allowed or blocked, and by which rule.
+
+    The blocked hosts are those in the file `host_list`, or in the one that the
+    environment variable HOST_LIST names.
+    """
+    path = host_list or os.environ.get("HOST_LIST")
+    return urls.filter_urls(table(spark, root, "pages"), URL_RULES, urls.read_hosts(spark, path) if path else BLOCKED_HOSTS)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

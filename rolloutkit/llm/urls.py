@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolloutkit.llm.storage import open_fs, workspace
@@ -64,6 +64,12 @@ class DigestArray:
         return found
 
 
+def read_hosts(spark: SparkSession, path: str) -> list[str]:
+    """The hosts in a list file: one a line, alone or after an address as in a hosts file; `#` begins a comment."""
+    host = F.element_at(F.split(F.trim(F.regexp_replace("value", "#.*", "")), r"\s+"), -1)
+    return [r.host for r in spark.read.text(path).select(F.lower(host).alias("host")).filter("host != ''").distinct().collect()]
+
+
 def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_hosts: Iterable[str], id_col: str = "page_id",
                 url_col: str = "url") -> DataFrame:
     """Judge every URL: id, host, path, rule and verdict (`allow` or `block`).

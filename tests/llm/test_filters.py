@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rolloutkit.llm import licenses, quality, storage, toxicity, training, urls, warc
+from rolloutkit.llm import licenses, quality, queries, storage, toxicity, training, urls, warc
 
 
 def test_archives_give_back_every_page(spark):
@@ -45,6 +45,16 @@ def test_longest_url_rule_wins_over_hosts(spark):
                                                            "allow", "block"]
 
 
+def test_blocked_hosts_come_from_a_list_file(spark, scratch):
+    # The hosts are made up for the test.
+    with open(f"{scratch}/hosts.txt", "w") as out:
+        out.write("# gambling\n0.0.0.0 Casino-Win.example.net\n\nbets.test # all of it\n")
+    pages = [(1, "http://casino-win.example.net/a"), (2, "http://www.bets.test/"), (3, "http://good.test/")]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r.page_id: r.verdict for r in queries.page_verdicts(spark, scratch, f"{scratch}/hosts.txt").collect()}
+    assert got == {1: "block", 2: "block", 3: "allow"}
+
+
 def test_licenses_are_found_anywhere_in_a_text(spark):
     filler = "some words that say nothing about it at all " * 40
     long_text = licenses.TEMPLATES["MIT-text"]
