@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolloutkit.llm import bpe, decontamination, licenses, lines, neighbours, quality, similarity, toxicity, urls, warc
+from rolloutkit.llm import (bpe, decontamination, licenses, lines, neighbours, quality, resampling, similarity, toxicity, urls,
+                            warc, whitening)
 from rolloutkit.llm.storage import workspace
 
 #: Which URLs are wanted or not, whatever the host list says.
@@ -81,3 +82,16 @@ def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """Token counts and digests of every document, and of what its tokens decode to."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return bpe.encode_documents(table(spark, root, "documents"), os.path.join(folder, RANK_FILE), with_ids=False)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A twentieth of the documents, drawn by how much they resemble the benchmark's texts."""
+    return resampling.resample_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the eight directions of most variance, a row for each, with how well the whitening went."""
+    found = whitening.whiten(table(spark, root, "embeddings"))
+    return found.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        F.col("value").alias("whitened"), F.get("explained", F.col("place")).alias("explained"), "identity_error")
