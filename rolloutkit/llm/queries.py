@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolloutkit.llm import (bpe, decontamination, licenses, lines, neighbours, quality, resampling, similarity, toxicity, urls,
-                            warc, whitening)
+from rolloutkit.llm import (bpe, decontamination, licenses, lines, neighbours, quality, resampling, similarity, suffixes,
+                            toxicity, urls, warc, whitening)
 from rolloutkit.llm.storage import workspace
 
 #: Which URLs are wanted or not, whatever the host list says.
@@ -95,3 +95,10 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     return found.select("*", F.posexplode("whitened").alias("place", "value")).select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"),
         F.col("value").alias("whitened"), F.get("explained", F.col("place")).alias("explained"), "identity_error")
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur more than once."""
+    found = suffixes.drop_repeated_strings(table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -35,9 +35,15 @@ def resampled(docs, target, percent, min_words):
     return sorted(((*r[:4], ranks.get(id(r))) for r in rows), key=str)
 
 
-@pytest.mark.parametrize("step", [1 << 22, 50])
-def test_resampling(spark, monkeypatch, step):
-    monkeypatch.setattr(resampling, "STEP", step)
+def test_runs_of_words_go_on_over_parts_of_a_text(monkeypatch):
+    text = " ".join(f"W{i} -- É{i}" for i in range(100)) + " "
+    monkeypatch.setattr(resampling, "STEP", 50)
+    parts = list(resampling.run_buckets(text.encode(), 10_000, 3))
+    assert len(parts) > 5 and sum(n for n, _ in parts) == 200
+    assert Counter(np.concatenate([found for _, found in parts]).tolist()) == Counter(runs(text)[1])
+
+
+def test_resampling(spark):
     rng, pool = random.Random(2), [f"w{i}" for i in range(60)] + ["É", "Über-Maß", "X1", "保留"]
     docs = [(i, " ".join(rng.choices(pool, k=rng.choice([0, 1, 2, 3, 25, 60])))) for i in range(120)]
     docs += [(None, docs[4][1]), (7, docs[7][1]), (7, docs[7][1]), (500, None), (2**62 + 1, " ".join(pool * 40))]
