@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from rolloutkit.llm.wordhash import NOT_SPACE, hash_words, mix, shingles
 
 #: Documents and shingles that one task compares at most; larger blocks are cut into parts that meet in pairs.
 PART_ROWS, PART_SHINGLES = 4096, 4_000_000
-#: Ids that are broadcast at most to pick the texts to compare; more of them are joined by shuffles.
+#: Classes of equal sets that are broadcast at most (three numbers and an id each) to pick their rows and texts; more are joined by shuffles.
 BROADCAST_IDS = 1_000_000
 #: Rows in a leaf of the tree.
 LEAF = 16
@@ -174,37 +175,46 @@ def link_documents(docs: DataFrame, k: int = 5, similar: tuple[int, int] = (80,
     are linked if `similar[1]` times the sets' intersection is at least
     `similar[0]` times their union. Returns the id, n_shingles, and component_id,
     the smallest id reachable by links. Null and empty texts have no shingles and
-    stay alone. Rows that share an id count as one document. Rows without an id
+    stay alone. Rows that share an id are documents of their own. Rows without an id
     are returned with their own count and no component.
     """
     share = similar[0] / similar[1]
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    text_hash = [F.xxhash64("text").alias("text_hash"), F.xxhash64(F.lit(1), "text").alias("text_check")]
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select("*", *text_hash)
     kind = source.schema["id"].dataType.simpleString()
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 512):
-                part = batch.iloc[at: at + 512]
-                values, bounds = shingle_sets(part["text"].tolist(), k)
+                part = batch.slice(at, 512)
+                values, bounds = shingle_sets(part.column(1).to_pylist(), k)
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(values ^ np.uint64(salt)), dtype=np.uint64)])
                         for salt in (1, 2)]
                 high, low = ((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums)
                 (own, own_need), (after, after_need) = _segment_keys(values, bounds, share)
-                yield pd.DataFrame({"id": part["id"], "n": np.diff(bounds), "high": high, "low": low, "own": own,
-                                    "own_need": own_need, "after": after, "after_need": after_need})
+                # Ids are passed on as they are.
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), part.column(3), *map(pa.array, (
+                    np.diff(bounds), high, low)), pa.array(own, pa.list_(pa.int64())), pa.array(own_need),
+                    pa.array(after, pa.list_(pa.int64())), pa.array(after_need)], [
+                    "id", "text_hash", "text_check", "n", "high", "low", "own", "own_need", "after", "after_need"])
 
-    described = stored(source.mapInPandas(describe, f"id {kind}, n long, high long, low long, own array<long>, "
-                                          "own_need long, after array<long>, after_need long"), "shingle-sets")
+    described = stored(source.mapInArrow(describe, f"id {kind}, text_hash long, text_check long, n long, high long, low long, "
+                                         "own array<long>, own_need long, after array<long>, after_need long").withColumn(
+        "row", F.monotonically_increasing_id()), "shingle-sets")
 
-    # Equal sets are one class, which its smallest id stands for.
+    # Equal sets are one class. The row with the smallest id stands for it, and is known by its number from here on.
     equal = ["n", "high", "low"]
-    same = described.filter("n > 0 AND id IS NOT NULL").groupBy(*equal)
-    classes = stored(same.agg(F.min("id").alias("head")), "set-classes")
+    classes = stored(described.filter("n > 0 AND id IS NOT NULL").groupBy(*equal).agg(
+        F.min(F.struct("id", "row", "text_hash", "text_check")).alias("first")).select(
+        *equal, "first.*").withColumnRenamed("row", "head"), "set-classes")
+    heads = classes.select("head")
+    if classes.count() <= BROADCAST_IDS:
+        heads = F.broadcast(heads)
     # Only sets that share enough keys with others can be similar to one; the rest would tie blocks together.
     rounds = F.explode(F.array(*(F.struct(F.lit(i).alias("round"), F.col(f"{name}_need").alias("need"),
                                           F.col(name).alias("keys")) for i, name in enumerate(("own", "after")))))
-    keys = same.agg(F.min("id").alias("head"), *(F.first(c).alias(c) for c in (
-        "own", "own_need", "after", "after_need"))).select("head", rounds.alias("r")).select(
+    keys = described.join(heads, described["row"] == heads["head"], "left_semi").select(
+        F.col("row").alias("head"), rounds.alias("r")).select(
         "head", F.col("r.round").alias("round"), F.col("r.need").alias("need"), F.explode("r.keys").alias("key"))
     met = F.count("*").over(Window.partitionBy("key")) > 1
     shared = stored(keys.withColumn("met", met).filter("met").drop("met"), "shared-keys")
@@ -214,8 +224,7 @@ def link_documents(docs: DataFrame, k: int = 5, similar: tuple[int, int] = (80,
         F.first("head").over(smallest).alias("a"), F.col("head").alias("b"))
     blocks = connected_components(meets)
 
-    members = blocks.union(blocks.select("root", "root").distinct()).toDF("head", "block").join(
-        classes.groupBy("head").agg(F.max("n").alias("n")), "head")
+    members = blocks.union(blocks.select("root", "root").distinct()).toDF("head", "block").join(classes, "head")
     parts = members.groupBy("block").agg(F.greatest(
         F.ceil(F.count("*") / PART_ROWS), F.ceil(F.sum("n") / PART_SHINGLES)).alias("parts"))
     own = F.pmod(F.xxhash64("head"), F.col("parts"))
@@ -224,21 +233,22 @@ def link_documents(docs: DataFrame, k: int = 5, similar: tuple[int, int] = (80,
         every, lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))).alias("cell"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates(["head", "text"]).sort_values("head")
+        group = group.drop_duplicates("head").sort_values("head")
         root = link_sets(*shingle_sets(group["text"].tolist(), k), similar)
         ids = group["head"].to_numpy()
         return pd.DataFrame({"a": ids[root], "b": ids})
 
-    texts = source.filter("text IS NOT NULL")
-    wanted = members.select(F.col("head").alias("id")).distinct()
+    wanted = members.select("head", "id", "text_hash", "text_check").distinct()
     if wanted.count() <= BROADCAST_IDS:
-        texts = texts.join(F.broadcast(wanted), "id", "left_semi")
-    links = cells.join(texts, F.col("head") == F.col("id")).select(
-        "head", "text", "block", "cell").groupBy("block", "cell").applyInPandas(compare, f"a {kind}, b {kind}")
+        wanted = F.broadcast(wanted)
+    texts = source.join(wanted, ["id", "text_hash", "text_check"]).select("head", "text")
+    links = cells.join(texts, "head").groupBy("block", "cell").applyInPandas(compare, "a long, b long")
     linked = connected_components(links)
 
-    named = classes.join(linked, F.col("head") == F.col("node"), "left").select(
-        *equal, F.coalesce("root", "head").alias("component"))
+    named = stored(classes.join(linked, F.col("head") == F.col("node"), "left").select(
+        *equal, "id", F.coalesce("root", "head").alias("root")), "linked-classes")
+    smallest_ids = named.groupBy("root").agg(F.min("id").alias("component"))
+    named = stored(named.join(smallest_ids, "root").select(*equal, "component"), "named-classes")
     return described.select("id", *equal).join(named, equal, "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))

@@ -211,7 +211,8 @@ def _find_repeats(texts: DataFrame, chosen: DataFrame, length: int, buckets: int
         return pa.table({"core": np.array(core)[found], "whole": np.array(whole)[found],
                          "nearest": nearest[found].astype(np.int32), "farthest": farthest[found].astype(np.int32)})
 
-    wanted = chosen.groupBy(*_KEY).agg(F.collect_list(F.struct("at", "near", "far", "core", "whole", "times")).alias("suffixes"))
+    wanted = stored(chosen.groupBy(*_KEY).agg(F.collect_list(
+        F.struct("at", "near", "far", "core", "whole", "times")).alias("suffixes")), "chosen-suffixes")
     # Copies of a text are sorted once; `times` says that there are more.
     one = texts.join(wanted.select(*_KEY), _KEY, "left_semi").groupBy(*_KEY).agg(F.first("text").alias("text"))
     runs = one.join(wanted, _KEY).select("text", "suffixes").mapInArrow(cut, from_arrow_schema(_RUN))
@@ -267,6 +268,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc
     records, spans = stored(long.mapInArrow(anchor, f"key long, check long, {_RECORD}"), "suffix-anchors"), []
     while True:
         often = records.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core")
+        # What is joined with hot keys is stored first: Spark splits a hot key only between two plain shuffles.
+        often = stored(often, "repeated-cores")
         met = stored(records.join(often, "core", "left_semi"), "suffix-candidates")
         place = F.struct(*_KEY, "at")
         classes = stored(met.groupBy("core", "whole", "near", "far").agg(
@@ -280,8 +283,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc
         chosen = now.select("core", "whole", "near", "far", times.alias("times"), F.explode(both).alias("place")).select(
             "place.*", "near", "far", "core", "whole", "times")
         buckets = max(1, classes.count() // BUCKET_SUFFIXES)
-        found = stored(_find_repeats(long, chosen, length, buckets), "repeated-strings").groupBy("core", "whole").agg(
-            F.min("nearest").alias("nearest"), F.max("farthest").alias("farthest"))
+        found = stored(_find_repeats(long, chosen, length, buckets).groupBy("core", "whole").agg(
+            F.min("nearest").alias("nearest"), F.max("farthest").alias("farthest")), "repeated-strings")
         # Two strings with the same anchor overlap, so what lies between the first and the last is covered.
         spans.append(met.join(found, ["core", "whole"]).select(*_KEY, F.struct(
             (F.col("at") - F.col("farthest")).alias("begin"), (F.col("at") - F.col("nearest") + length).alias("end")).alias("span")))
@@ -293,7 +296,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc
     every = spans[0]
     for more in spans[1:]:
         every = every.union(more)
-    every = every.distinct().groupBy(*_KEY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    every = stored(every.distinct().groupBy(*_KEY).agg(F.sort_array(F.collect_list("span")).alias("spans")), "repeated-spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
