@@ -8,20 +8,25 @@ that may still be near by a banded edit distance.
 
 Long lines may differ by more: a tenth of their characters. Segments would need
 far too many probes for that, so such lines meet by a sample of their word pairs,
-and each is compared with the first line that holds the same part of the sample.
+and each is compared with one of the lines that hold the same part of the sample. Parts
+are two neighbours in it or a half of it; the latter tells near copies from other lines of the same template.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolloutkit.llm.storage import stored
 
-#: Line keys that are broadcast at most (8 bytes each) to fetch the texts of lines to compare.
+#: Lines that are broadcast at most (their keys, and for repeated ones their first places) to pick lines from the texts.
 BROADCAST_LINES = 1_000_000
 #: Lines of at least so many characters are near within one edit in so many characters.
 LONG_CHARS, CHARS_PER_EDIT = 40, 10
+#: Most edits between near lines of any length, so that comparing two takes time in proportion to their length.
+MOST_EDITS = 1000
+#: Kinds of keys by which lines meet: a line's own segments, those it might share after edits, parts of its sample.
+OWN, PROBED, SAMPLED = 0, 1, 2
 #: Word pairs in a line's sample. Lines that have 0.7 of their word pairs in common nearly always share two neighbours in it.
 SAMPLE_PAIRS = 8
 
@@ -39,14 +44,16 @@ def _key(length: Column, number: int, begin: Column, size: Column) -> Column:
     return F.xxhash64(length, F.lit(number), F.substring("wide", (begin - 1) * 4 + 1, size * 4))
 
 
-def _index_keys(edits: int) -> Column:
+def _index_keys(edits: int) -> list[Column]:
     """Keys of a line's own segments."""
-    return F.array(*(_key(F.col("length"), i, *_segment(F.col("length"), i, edits + 1)) for i in range(edits + 1)))
+    return [_key(F.col("length"), i, *_segment(F.col("length"), i, edits + 1)) for i in range(edits + 1)]
 
 
-def _probe_keys(edits: int) -> Column:
+def _probe_keys(edits: int) -> list[Column]:
     """Keys of the segments that a line of the same length, or up to `edits` shorter, would share with this one.
 
+    Its own segments, which it would share without any move, are left out.
+
     A segment moves by no more than the edits left of it allow, nor by more than
     those right of it allow; no other places need to be tried.
     """
@@ -56,8 +63,9 @@ def _probe_keys(edits: int) -> Column:
         for i in range(edits + 1):
             begin, size = _segment(length, i, edits + 1)
             for move in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(_key(length, i, F.greatest(begin + move, F.lit(1)), size))
-    return F.array(*keys)
+                if shorter or move:
+                    keys.append(_key(length, i, F.greatest(begin + move, F.lit(1)), size))
+    return keys
 
 
 def _signature(line: Column) -> Column:
@@ -76,7 +84,7 @@ def _signature(line: Column) -> Column:
 
 
 def _sample_keys(line: Column) -> Column:
-    """Keys of the neighbours in a line's sample: its word pairs with the smallest hashes, in order.
+    """Keys of the neighbours in a line's sample, its word pairs with the smallest hashes in order, and of its halves.
 
     In text without spaces between words, every character counts as a word.
     """
@@ -90,43 +98,45 @@ def _sample_keys(line: Column) -> Column:
     spaced = F.split(line, " ")
     words = bound(spaced, lambda w: F.when(F.size(w) * 20 >= F.char_length(line), w).otherwise(F.split(line, "")))
     pairs = bound(words, neighbours)
-    return bound(F.slice(F.sort_array(F.array_distinct(pairs)), 1, SAMPLE_PAIRS), neighbours)
+    def parts(sample: Column) -> Column:
+        halves = F.array(*(F.xxhash64(F.lit(i), F.slice(sample, i * SAMPLE_PAIRS // 2 + 1, SAMPLE_PAIRS // 2)) for i in (0, 1)))
+        return F.concat(neighbours(sample), halves)
+    return bound(F.slice(F.sort_array(F.array_distinct(pairs)), 1, SAMPLE_PAIRS), parts)
 
 
-def _alike_lines(lines: DataFrame) -> DataFrame:
-    """Pairs `a`, `b` of line keys where `a` is the first line that holds some part of the sample of `b`.
+def _shared_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """The keys that different lines have in common: segment, line key, kind, and the smallest line key that has it.
 
-    There are at most as many pairs as keys, however many lines are alike.
+    `lines` holds each different line once. All of a line's keys are computed in one pass and meet in one shuffle.
     """
-    sampled = lines.select("key", "place", F.explode("sample").alias("part"))
-    first = sampled.groupBy("part").agg(F.min(F.struct("place", "key")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    return sampled.join(first, "part").filter("first.key != key").select(
-        F.col("first.key").alias("a"), F.col("key").alias("b")).distinct()
-
-
-def _near_lines(lines: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    def of_kind(kind: int, keys: list[Column]) -> Column:
+        return F.array(*(F.struct(F.lit(kind).cast("tinyint").alias("kind"), key.alias("segment")) for key in keys))
+    sample = F.transform(F.when(F.col("length") >= LONG_CHARS, _sample_keys(F.col("line"))).otherwise(F.array()),
+                         lambda key: F.struct(F.lit(SAMPLED).cast("tinyint").alias("kind"), key.alias("segment")))
+    keys = lines.select("key", F.explode(F.concat(
+        of_kind(OWN, _index_keys(edits)), of_kind(PROBED, _probe_keys(edits)), sample)).alias("k")).select("k.*", "key")
+    group = Window.partitionBy("segment")
+    found = keys.withColumns({"low": F.min("key").over(group), "high": F.max("key").over(group), "least": F.min("kind").over(group)})
+    return stored(found.filter((F.col("low") != F.col("high")) & (F.col("least") != PROBED)).drop("high", "least"), "line-keys")
+
+
+def _near_lines(shared: DataFrame, places: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """Keys of the lines that are near a line that comes first.
 
-    `lines` holds each different line once: key, place, its segment keys as `own`
-    and `probes`, and the keys of its sample as `sample`. `texts` has the key and text of every line, repeated or not.
-    Only lines that share a segment with another line get a signature, and only
-    pairs whose signatures agree well enough leave the join on segments.
+    `shared` is what `_shared_keys` returns, `places` has every line's key and first place, `texts` the key and text of every
+    line, repeated or not. Only pairs whose signatures agree well enough leave the join on segments. Lines that
+    share a part of their samples are compared with one of them, so there are no more pairs than keys.
     """
-    indexed = lines.select(F.col("key").alias("a"), F.explode("own").alias("segment"))
-    probing = lines.select(F.col("key").alias("b"), F.explode("probes").alias("segment"))
-    owners = indexed.groupBy("segment").agg(F.min("a").alias("low"), F.max("a").alias("high"))
-    probing = stored(probing.join(owners, "segment").filter("low != b OR high != b").select("segment", "b"), "line-probes")
-    indexed = stored(indexed.join(probing, "segment", "left_semi"), "line-segments")
+    indexed = shared.filter(F.col("kind") == OWN).select(F.col("key").alias("a"), "segment")
+    probing = shared.filter(F.col("kind") != SAMPLED).select(F.col("key").alias("b"), "segment")
+    alike = shared.filter((F.col("kind") == SAMPLED) & (F.col("low") != F.col("key"))).select(
+        F.col("low").alias("a"), F.col("key").alias("b")).distinct()
 
-    alike = stored(_alike_lines(lines), "alike-lines")
-
-    wanted = indexed.select("a").union(probing.select("b")).union(alike.select("a")).union(alike.select("b")).toDF(
-        "key").distinct()
-    if indexed.count() + probing.count() + 2 * alike.count() <= BROADCAST_LINES:
+    wanted = stored(shared.select("key").distinct(), "near-line-keys")
+    if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
     found = texts.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-    found = stored(found.join(lines.select("key", "place"), "key").withColumn("signature", _signature(F.col("line"))),
-                   "line-texts")
+    found = stored(found.join(places, "key").withColumn("signature", _signature(F.col("line"))), "line-texts")
     left, right = (rows.join(found.select(F.col("key").alias(key), F.col("signature").alias(f"{key}_signature")), key)
                    for rows, key in ((indexed, "a"), (probing, "b")))
     flips = F.bit_count(F.col("a_signature").bitwiseXOR(F.col("b_signature")))
@@ -135,7 +145,8 @@ def _near_lines(lines: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     left, right = (found.select(F.struct("line", "place").alias(side), F.col("key").alias(key))
                    for side, key in (("x", "a"), ("y", "b")))
     longer = F.greatest(F.char_length("x.line"), F.char_length("y.line"))
-    most = F.when(longer >= LONG_CHARS, F.greatest(F.floor(longer / CHARS_PER_EDIT), F.lit(edits))).otherwise(edits)
+    most = F.when(longer >= LONG_CHARS, F.greatest(F.least(F.floor(longer / CHARS_PER_EDIT), F.lit(MOST_EDITS)), F.lit(edits))
+                  ).otherwise(edits)
     near = pairs.union(alike).distinct().join(left, "a").join(right, "b").filter(
         F.call_function("levenshtein", F.col("x.line"), F.col("y.line"), most.cast("int")) >= 0)
     later = F.when(F.col("x.place") < F.col("y.place"), F.col("b")).otherwise(F.col("a"))
@@ -147,7 +158,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id
     """Remove every line that repeats an earlier one, exactly or nearly.
 
     Near are lines within `edits` edits, and those of 40 characters or more within
-    a tenth of their length. The former are all found; of the latter, a few that
+    a tenth of their length (and MOST_EDITS). The former are all found; of the latter, a few that
     differ in many places can be missed. Earlier means a smaller document id, then a smaller line number. Lines under
     `min_chars` characters go only if they repeat one exactly, and those that are
     also under `exact_chars`, often a single word, always stay. Returns one row per document row: the id,
@@ -165,18 +176,20 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, id
     keys = [F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("check")]
     known_lines = lines.filter(F.char_length("line") >= min(exact_chars, min_chars)).select("*", *keys)
     place = F.struct("id", "text_hash", "number")
-    wide = known_lines.withColumn("wide", F.encode("line", "UTF-32")).withColumn(
-        "length", F.floor(F.length("wide") / 4).cast("int"))
-    compared = F.col("length") >= min_chars
-    distinct = stored(wide.select("key", "check", place.alias("place"), F.when(compared, _index_keys(edits)).alias("own"),
-                                  F.when(compared, _probe_keys(edits)).alias("probes"),
-                                  F.when(compared & (F.col("length") >= LONG_CHARS), _sample_keys(F.col("line"))).alias("sample")).groupBy("key", "check").agg(
-        F.min("place").alias("place"), F.count("*").alias("times"), F.first("own").alias("own"),
-        F.first("probes").alias("probes"), F.first("sample").alias("sample")), "different-lines")
+    different = stored(known_lines.select("key", "check", place.alias("place")).groupBy("key", "check").agg(
+        F.min("place").alias("place"), F.count("*").alias("times")), "different-lines")
+
+    # Only the first of equal lines is compared with others.
+    repeats = different.filter("times > 1").select("key", "check", F.col("place").alias("first"))
+    if repeats.count() <= BROADCAST_LINES:
+        repeats = F.broadcast(repeats)
+    first = known_lines.filter(F.char_length("line") >= min_chars).join(repeats, ["key", "check"], "left").filter(
+        F.col("first").isNull() | (F.col("first") == place))
+    wide = first.withColumn("wide", F.encode("line", "UTF-32")).withColumn("length", F.floor(F.length("wide") / 4).cast("int"))
 
     # Dropped: all but the first place of a repeated line, and every place of a line near an earlier one.
-    near = _near_lines(distinct, known_lines.select("key", "line"), edits).withColumn("near", F.lit(True))
-    verdicts = distinct.select("key", "check", "place", "times").join(near, "key", "left").filter("times > 1 OR near")
+    near = _near_lines(_shared_keys(wide, edits), different.select("key", "place"), known_lines.select("key", "line"), edits)
+    verdicts = different.join(near.withColumn("near", F.lit(True)), "key", "left").filter("times > 1 OR near")
     repeated = known_lines.select("key", "check", place.alias("here")).join(verdicts, ["key", "check"]).filter(
         F.col("near").isNotNull() | (F.col("here") != F.col("place")))
     dropped = repeated.select("here.*").distinct().groupBy("id", "text_hash").agg(

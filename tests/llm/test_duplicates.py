@@ -67,6 +67,23 @@ def test_long_lines_may_differ_by_a_tenth(spark):
     assert got == {0: 0, 1: 1, 2: 0, 3: 0, 4: 1}
 
 
+def test_near_copies_of_lines_from_one_template(spark):
+    """The lines share 80 of 100 words; each has a copy with one word changed."""
+    rng = random.Random(6)
+    some = lambda n: ["".join(rng.choices("abcdefghijklm", k=6)) for _ in range(n)]
+    template, rows = some(100), []
+    for i in range(300):
+        words = list(template)
+        for at, word in zip(rng.sample(range(100), 20), some(20)):
+            words[at] = word
+        copy = list(words)
+        copy[rng.randrange(100)] = "changed"
+        rows += [(i, " ".join(words)), (1000 + i, " ".join(copy))]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    dropped = [r.doc_id for r in found.filter("n_dropped = 1").collect()]
+    assert min(dropped) >= 1000 and len(dropped) >= 285
+
+
 @pytest.mark.parametrize("k,similar", [(4, (85, 100)), (5, (80, 100))])
 def test_components_of_similar_documents(spark, k, similar):
     rng, pool = random.Random(k), [f"w{i}" for i in range(300)] + ["the"] * 60
