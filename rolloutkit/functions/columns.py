@@ -1,7 +1,7 @@
 """Enumerations and column expressions of the rollout domain.
 
-Everything here builds a JVM-side Column, so the expressions stay inside
-whole-stage code generation wherever they are used.
+All expressions are JVM-side Columns, so they stay inside whole-stage code
+generation wherever they are used.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rolloutkit.session import cut_lineage
+
 # Device statuses. The first three are open, the last four terminal.
 DEVICE_STATUSES = ["requested", "scheduled", "accepted", "rejected", "cancelled", "successful", "failed"]
 OPEN_STATUSES = ["requested", "scheduled", "accepted"]
@@ -110,33 +112,38 @@ def utf8_bytes(column: str | Column) -> Column:
     return F.octet_length(c)
 
 
+def ordered_places(df: DataFrame, order: list[str], place: str = "_place") -> DataFrame:
+    """Sort rows over all tasks and give each a number that rises in that order, with gaps.
+
+    Spark samples the order's columns to split rows into ranges of about equal size,
+    so neither a hot key nor a common prefix puts many rows into one task. A
+    number holds its range from bit 33 on and the row's place in it below. The
+    result is materialised, since another run could split elsewhere.
+    """
+    return cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        place, F.monotonically_increasing_id()))
+
+
 def ordered_positions(df: DataFrame, keys: list[str], order_col: str, position: str = "position",
-                      prefix_len: int = 4, tiebreak: list[str] | None = None) -> DataFrame:
+                      tiebreak: list[str] | None = None) -> DataFrame:
     """Number rows 0, 1, 2 ... within each key group in ascending `order_col` order.
 
     A plain row_number window sorts a whole group in one task, which a group
-    holding a third of all rows cannot afford. Here each group is split into
-    ranges by the first `prefix_len` characters of `order_col` (a prefix order
-    agrees with the full order), the ranges are counted in a small aggregate,
-    their running offsets are taken over that small table, and rows are
-    numbered inside each range only. The big rows are shuffled once, by
-    (keys, range).
+    holding a third of all rows cannot afford. Here rows are sorted in ranges over all tasks,
+    and each group's part of a range is moved on by the group's rows in earlier ranges.
     """
-    tiebreak = tiebreak or []
-    bucket = "_range"
-    with_bucket = df.withColumn(bucket, F.coalesce(F.substring(F.col(order_col), 1, prefix_len), F.lit("")))
-    counts = with_bucket.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(*keys).orderBy(bucket)
-                                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_n")
-    within = Window.partitionBy(*keys, bucket).orderBy(F.col(order_col), *[F.col(t) for t in tiebreak])
-    return (
-        with_bucket.join(offsets, [*keys, bucket])
-        .withColumn(position, (F.row_number().over(within) - 1 + F.col("_offset")).cast("bigint"))
-        .drop(bucket, "_offset")
-    )
+    placed = ordered_places(df, [*keys, order_col, *(tiebreak or [])])
+    part = F.shiftright("_place", 33)
+    runs = placed.groupBy(*(F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)), part.alias("_part")).agg(
+        F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*(f"_key{i}" for i in range(len(keys)))).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    own = part == F.col("_part")
+    for i, key in enumerate(keys):
+        own &= F.col(key).eqNullSafe(F.col(f"_key{i}"))
+    return placed.join(runs, own).select(
+        *df.columns, (F.col("_place") - F.col("_first") + F.col("_before")).cast("bigint").alias(position))
 
 
 def is_json_object(text: Column) -> Column:

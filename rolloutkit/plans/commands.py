@@ -11,11 +11,12 @@ from rolloutkit.sources.sinks import write_outputs
 from rolloutkit.sources.tables import Tables
 
 
-def _single_route(spark: SparkSession, root: str, route: str, field: str, out_root: str | None) -> DataFrame:
+def _single_route(spark: SparkSession, root: str, route: str, field: str, out_root: str | None,
+                  batch: str | None) -> DataFrame:
     """One route's requests applied alone; with `out_root`, also the next tables and the change feed."""
     result = commands.apply_batch(Tables(spark, root), routes=[route])
     if out_root:
-        write_outputs({**result.next_tables, "change_feed": result.change_feed}, out_root)
+        write_outputs({**result.next_tables, "change_feed": result.change_feed}, out_root, batch)
     return getattr(result, field)
 
 
@@ -33,49 +34,49 @@ def campaign_audience(spark: SparkSession, root: str) -> DataFrame:
     return commands.campaign_audience(Tables(spark, root))
 
 
-def register_updates(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return _single_route(spark, root, "create_update", "updates", out_root)
+def register_updates(spark: SparkSession, root: str, out_root: str | None = None, batch: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "create_update", "updates", out_root, batch)
 
 
-def create_campaigns(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return _single_route(spark, root, "create_campaign", "creates", out_root)
+def create_campaigns(spark: SparkSession, root: str, out_root: str | None = None, batch: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "create_campaign", "creates", out_root, batch)
 
 
-def edit_campaigns(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return _single_route(spark, root, "edit_campaign", "edits", out_root)
+def edit_campaigns(spark: SparkSession, root: str, out_root: str | None = None, batch: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "edit_campaign", "edits", out_root, batch)
 
 
-def launch_campaigns(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return _single_route(spark, root, "launch", "launches", out_root)
+def launch_campaigns(spark: SparkSession, root: str, out_root: str | None = None, batch: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "launch", "launches", out_root, batch)
 
 
-def cancel_campaigns(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return _single_route(spark, root, "cancel", "cancels", out_root)
+def cancel_campaigns(spark: SparkSession, root: str, out_root: str | None = None, batch: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "cancel", "cancels", out_root, batch)
 
 
-def retry_failed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return _single_route(spark, root, "retry", "retries", out_root)
+def retry_failed(spark: SparkSession, root: str, out_root: str | None = None, batch: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "retry", "retries", out_root, batch)
 
 
-def cancel_device(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return _single_route(spark, root, "cancel_device", "device_cancels", out_root)
+def cancel_device(spark: SparkSession, root: str, out_root: str | None = None, batch: str | None = None) -> DataFrame:
+    return _single_route(spark, root, "cancel_device", "device_cancels", out_root, batch)
 
 
-def apply_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def apply_requests(spark: SparkSession, root: str, out_root: str | None = None, batch: str | None = None) -> DataFrame:
     """Outcome of every logged request; with `out_root`, also writes the next tables and the change feed."""
     result = commands.apply_batch(Tables(spark, root))
     if out_root:
-        write_outputs({**result.next_tables, "change_feed": result.change_feed}, out_root)
+        write_outputs({**result.next_tables, "change_feed": result.change_feed}, out_root, batch)
     return result.outcomes
 
 
 def retry_all_open_codes(spark: SparkSession, root: str, at: str | None = None,
-                         out_root: str | None = None) -> DataFrame:
+                         out_root: str | None = None, batch: str | None = None) -> DataFrame:
     """Retries created for every open failure code; with `out_root`, also writes them and their feed."""
     t = Tables(spark, root)
     rows, new_campaigns, new_rows = commands.retry_all_open_codes(t, run_time(t, at))
     if out_root:
         write_outputs({"campaigns": t.campaigns.unionByName(new_campaigns),
                        "device_updates": t.device_updates.unionByName(new_rows),
-                       "change_feed": feed_rows(new_rows, new_campaigns)}, out_root)
+                       "change_feed": feed_rows(new_rows, new_campaigns)}, out_root, batch)
     return rows

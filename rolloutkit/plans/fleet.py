@@ -25,10 +25,11 @@ def device_history(spark: SparkSession, root: str) -> DataFrame:
     return fleet.device_history(Tables(spark, root))
 
 
-def reconcile_registry(spark: SparkSession, root: str, out_root: str | None = None, at: str | None = None) -> DataFrame:
+def reconcile_registry(spark: SparkSession, root: str, out_root: str | None = None, at: str | None = None,
+                       batch: str | None = None) -> DataFrame:
     """Device rows cancelled because their device left the registry; with `out_root`, also the next tables and messages."""
     result = fleet.reconcile_registry(Tables(spark, root), at)
     if out_root:
-        write_outputs({"device_updates": result.device_updates, "campaigns": result.campaigns, "outbox": result.outbox,
-                       "change_feed": result.change_feed}, out_root)
+        write_outputs({"device_updates": result.device_updates, "campaigns": result.campaigns,
+                       "assignment_outbox": result.outbox, "change_feed": result.change_feed}, out_root, batch)
     return result.rows

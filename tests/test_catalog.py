@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rolloutkit.functions.columns import ordered_positions
+from rolloutkit.functions.columns import ordered_places, ordered_positions
 from rolloutkit.operators import catalog
 from rolloutkit.sources.tables import SCHEMAS, Tables
 
@@ -56,12 +56,25 @@ def test_ordered_positions_match_row_number(spark):
         ids = {"".join(rnd.choice("0123456789abcdefXYZ") for _ in range(rnd.randint(1, 6))) for _ in range(n)}
         rows += [(camp, d) for d in ids]
     df = spark.createDataFrame(rows, "campaign_id string, device_id string")
-    got = ordered_positions(df, ["campaign_id"], "device_id", "pos", prefix_len=2)
+    got = ordered_positions(df, ["campaign_id"], "device_id", "pos")
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("campaign_id").orderBy("device_id")) - 1)
     assert got.select("campaign_id", "device_id", "pos").exceptAll(want).count() == 0
     assert got.count() == want.count()
 
 
+def test_rows_with_a_common_prefix_spread_over_tasks(spark):
+    df = spark.range(4000).select(F.lit("c").alias("campaign_id"), F.format_string("device-%06d", "id").alias("device_id"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = ordered_places(df, ["campaign_id", "device_id"])
+        sizes = [r["count"] for r in placed.groupBy(F.shiftright("_place", 33)).count().collect()]
+        numbered = ordered_positions(df, ["campaign_id"], "device_id", "pos")
+        assert numbered.where(F.col("pos") != F.substring("device_id", 8, 6).cast("int")).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) == 4 and max(sizes) < 2000
+
+
 def test_pending_approvals_take_latest_offer(spark):
     camps = [("c1", "ns", "Needs approval", "u1", "launched", None, None, False, T0, T0),
              ("c2", "nr", "No resolver", "u2", "launched", None, None, False, T0, T0)]
