@@ -611,7 +611,11 @@ def campaign_audience(t: Tables) -> DataFrame:
 
 
 def retry_all_open_codes(t: Tables, at: Column | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Retry every code of every main campaign that has no retry yet; returns (rows, campaigns, device rows)."""
+    """Retry every code of every main campaign that has no retry yet; returns (rows, campaigns, device rows).
+
+    A name that counts as taken is refused, as for a single retry. Of codes that differ only in case or
+    accents, and so in no campaign name, the first in code-point order gets its retry.
+    """
     from rolloutkit.operators.stats import failure_breakdown, latest_failure_rows
     from rolloutkit.functions.columns import MISSING_ERROR_CODE
 
@@ -624,7 +628,10 @@ def retry_all_open_codes(t: Tables, at: Column | None = None) -> tuple[DataFrame
         .select("campaign_id", "failure_code")
         .join(mains, "campaign_id")
         .withColumn("name", retry_campaign_name("campaign_id", "failure_code"))
-        .join(t.campaigns.select("namespace", "name"), ["namespace", "name"], "left_anti")
+        .withColumn("_key", name_key("name"))
+        .join(t.campaigns.select("namespace", name_key("name").alias("_key")), ["namespace", "_key"], "left_anti")
+        .withColumn("_first", F.min("failure_code").over(Window.partitionBy("namespace", "_key")))
+        .where(F.col("failure_code") == F.col("_first"))
         .withColumn("retry_campaign_id", stable_uuid(F.lit("retry"), "campaign_id", "failure_code"))
     )
     devices = (

@@ -51,7 +51,7 @@ def failure_trend(t: Tables) -> DataFrame:
     return (
         rows.withColumn("_newest", newest == 1).where(F.col("status") == "failed")
         .groupBy("root_id", F.coalesce("result_code", F.lit(MISSING_ERROR_CODE)).alias("failure_code"),
-                 F.to_date("updated_at").alias("day"))
+                 F.to_date(F.to_utc_timestamp("updated_at", F.current_timezone())).alias("day"))
         .agg(F.count(F.lit(1)).alias("failed"), F.count_if("_newest").alias("remaining"))
     )
 

@@ -7,14 +7,25 @@ reports become one semicolon-separated file per campaign and code.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from rolloutkit.functions.columns import FAILURE_CSV_HEADER, ordered_positions
 
+# Characters in the name of a file or folder, which leaves room for what is put around it.
+LONGEST_NAME = 200
+
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC"}
 
 
@@ -94,54 +105,88 @@ def failure_csv_lines(report: DataFrame, quoted: bool = False) -> DataFrame:
     return header.unionByName(lines)
 
 
-def code_folder(code: str) -> str:
-    """A folder name for a failure code. Devices report codes, so separators, dots and blanks are escaped."""
-    return quote(code, safe="").replace(".", "%2E") or "_empty"
+def path_name(text: str) -> str:
+    """A file name for any text, different for different texts.
+
+    Devices report codes, so separators, dots, blanks and other special characters are escaped. What
+    grows too long for a file system ends in a digest instead.
+    """
+    name = quote(text, safe="").replace(".", "%2E").replace("~", "%7E")
+    if name.startswith("_") or not name:  # such files count as hidden
+        name = "%5F" + name[1:] if name else "_empty"
+    if len(name) > LONGEST_NAME:
+        name = f"{name[:LONGEST_NAME - 65]}~{hashlib.sha256(text.encode()).hexdigest()}"
+    return name
+
+
+def csv_path(campaign_id: str, code: str) -> str:
+    """Where a failure report lies in the export's folder."""
+    return f"{path_name(code)}/campaign-{path_name(campaign_id)}-device-failures.csv"
 
 
-def csv_file_name(campaign_id: str) -> str:
-    return f"campaign-{campaign_id}-device-failures.csv"
+@dataclass
+class WrittenReports(WriterCommitMessage):
+    reports: int
 
 
-def write_failure_csv(spark: SparkSession, lines: DataFrame, folder: str) -> list[str]:
-    """Write one file per (campaign, code): `<folder>/<code>/campaign-<id>-device-failures.csv`.
+class FailureCsvWriter(DataSourceWriter):
+    """Writes (failure_code, campaign_id, line) rows, sorted by report, as one file for each report.
 
-    Lines are written by the executors into a staging folder partitioned by
-    code and campaign (one task per file, lines in order), then each part file
-    is renamed to its final name; the staging folder, made by this call, is
-    removed afterwards.
+    A task writes a report under a name of its own and gives it its final name when it is complete,
+    replacing an earlier one. So readers never see half a report, and a task that runs again does no harm.
+    `_SUCCESS` appears once all reports of a run are there.
     """
-    staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def _open(self) -> tuple[fs.FileSystem, str]:
+        return open_folder(self.folder)
+
+    def write(self, iterator: Iterator[Row]) -> WrittenReports:
+        files, root = self._open()
+        reports = 0
+        for (code, campaign), rows in groupby(iterator, key=lambda r: (r.failure_code, r.campaign_id)):
+            path = f"{root}/{csv_path(campaign, code)}"
+            own = f"{path}.{uuid.uuid4().hex}.part"
+            files.create_dir(path.rpartition("/")[0], recursive=True)
+            with files.open_output_stream(own) as out:
+                for row in rows:
+                    out.write(row.line.encode() + b"\n")
+            files.move(own, path)
+            reports += 1
+        return WrittenReports(reports)
+
+    def commit(self, messages: list[WrittenReports | None]) -> None:
+        files, root = self._open()
+        files.create_dir(root, recursive=True)
+        with files.open_output_stream(f"{root}/_SUCCESS") as out:
+            out.write(f"{sum(m.reports for m in messages if m)} reports\n".encode())
+
+
+class FailureCsvSource(DataSource):
+    """The format `failure_csv`, for writing only."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "failure_csv"
+
+    def writer(self, schema: T.StructType, overwrite: bool) -> FailureCsvWriter:
+        return FailureCsvWriter(self.options["path"])
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder given as a path or a URI (`file:/x` too)."""
+    if uri.startswith("file:/") and not uri.startswith("file://"):
+        uri = f"file://{uri[len('file:'):]}"
+    files, path = fs.FileSystem.from_uri(uri if "://" in uri else os.path.abspath(uri))
+    return files, path.rstrip("/")
+
+
+def write_failure_csv(spark: SparkSession, lines: DataFrame, folder: str) -> None:
+    """Write one file per (campaign, code), `<folder>/<code>/campaign-<id>-device-failures.csv`, lines in order."""
+    spark.dataSource.register(FailureCsvSource)
     (lines.repartition("failure_code", "campaign_id")
      .sortWithinPartitions("failure_code", "campaign_id", "line_no")
      .select("failure_code", "campaign_id", "line")
-     .write.option("maxRecordsPerFile", 0).partitionBy("failure_code", "campaign_id").text(staging))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path
-    fs = path(staging).getFileSystem(conf)
-    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-    written = []
-    for code_dir in fs.listStatus(path(staging)):
-        name = code_dir.getPath().getName()
-        if not name.startswith("failure_code="):
-            continue
-        code = unescape(name[len("failure_code="):])
-        code = "" if code == "__HIVE_DEFAULT_PARTITION__" else code
-        for camp_dir in fs.listStatus(code_dir.getPath()):
-            cname = camp_dir.getPath().getName()
-            if not cname.startswith("campaign_id="):
-                continue
-            campaign = unescape(cname[len("campaign_id="):])
-            parts = [s.getPath() for s in fs.listStatus(camp_dir.getPath()) if s.getPath().getName().startswith("part-")]
-            if len(parts) != 1:
-                raise RuntimeError(f"{len(parts)} parts for one report in {camp_dir.getPath()}")
-            target_dir = path(f"{folder.rstrip('/')}/{code_folder(code)}")
-            fs.mkdirs(target_dir)
-            target = path(target_dir, csv_file_name(campaign))
-            if fs.exists(target):
-                fs.delete(target, False)
-            fs.rename(parts[0], target)
-            written.append(target.toString())
-    fs.delete(path(staging), True)
-    return written
+     .write.format("failure_csv").mode("append").save(folder))

@@ -54,7 +54,9 @@ def test_campaign_status_in_one_micro_batch_equals_refresh(spark, data_dir, scra
 def test_campaigns_changed_between_runs_count(spark, small, scratch):
     """Campaigns, devices and reports are made up for the test."""
     root, work, source = f"{scratch}/tables", f"{scratch}/daemon", f"{scratch}/topics"
-    shutil.copytree(small, root, ignore=shutil.ignore_patterns("campaigns.parquet", "device_updates.parquet"))
+    os.makedirs(root)  # a copied folder would be as read-only as its original
+    for name in ("updates", "campaign_cancels", "director_replies"):
+        shutil.copyfile(f"{small}/{name}.parquet", f"{root}/{name}.parquet")
 
     def store(statuses, devices):
         t = Tables(spark, frames={

@@ -124,3 +124,20 @@ def test_failure_csv_files(spark, medium, scratch):
     assert text[1:] == sorted(text[1:])
     expected = lines.where((F.col("campaign_id") == sample.campaign_id) & (F.col("failure_code") == sample.failure_code))
     assert expected.count() == len(text)
+
+
+def test_failure_csv_of_any_code(spark, scratch):
+    """The codes and serials are made up for the test."""
+    codes = ["x" * 255, "x" * 254 + "y", "ü" * 255, "_empty", "", "%5Fempty", "a/b", "..", "~", "E1"]
+    report = spark.createDataFrame([(c, code, f"oem{i}", "text") for code in codes for c in ("c1", "c/2") for i in (2, 1)],
+                                   "campaign_id string, failure_code string, oem_id string, description string")
+    for _ in range(2):  # a second export replaces the first
+        exports.write_failure_csv(spark, exports.failure_csv_lines(report), scratch)
+        files = glob.glob(os.path.join(scratch, "*", "*"))
+        assert len(files) == len({exports.csv_path(c, code) for code in codes for c in ("c1", "c/2")}) == 2 * len(codes)
+        for code in codes:
+            with open(os.path.join(scratch, exports.csv_path("c1", code)), encoding="utf-8") as file:
+                assert file.read().split("\n") == ["Device ID;Failure Code;Failure Description", f"oem1;{code};text",
+                                                   f"oem2;{code};text", ""]
+    with open(os.path.join(scratch, "_SUCCESS"), encoding="utf-8") as file:
+        assert file.read() == "20 reports\n"
