@@ -112,7 +112,7 @@ def utf8_bytes(column: str | Column) -> Column:
     return F.octet_length(c)
 
 
-def ordered_places(df: DataFrame, order: list[str], place: str = "_place") -> DataFrame:
+def ordered_places(df: DataFrame, order: list[str | Column], place: str = "_place") -> DataFrame:
     """Sort rows over all tasks and give each a number that rises in that order, with gaps.
 
     Spark samples the order's columns to split rows into ranges of about equal size,
@@ -124,15 +124,15 @@ def ordered_places(df: DataFrame, order: list[str], place: str = "_place") -> Da
         place, F.monotonically_increasing_id()))
 
 
-def ordered_positions(df: DataFrame, keys: list[str], order_col: str, position: str = "position",
+def ordered_positions(df: DataFrame, keys: list[str], order: str | list[Column], position: str = "position",
                       tiebreak: list[str] | None = None) -> DataFrame:
-    """Number rows 0, 1, 2 ... within each key group in ascending `order_col` order.
+    """Number rows 0, 1, 2 ... within each key group in the given order.
 
     A plain row_number window sorts a whole group in one task, which a group
     holding a third of all rows cannot afford. Here rows are sorted in ranges over all tasks,
     and each group's part of a range is moved on by the group's rows in earlier ranges.
     """
-    placed = ordered_places(df, [*keys, order_col, *(tiebreak or [])])
+    placed = ordered_places(df, [*keys, *([order] if isinstance(order, str) else order), *(tiebreak or [])])
     part = F.shiftright("_place", 33)
     runs = placed.groupBy(*(F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)), part.alias("_part")).agg(
         F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))

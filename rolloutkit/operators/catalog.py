@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rolloutkit.functions.columns import DEVICE_STATUSES, name_contains, name_order
+from rolloutkit.functions.columns import DEVICE_STATUSES, name_contains, name_order, ordered_positions
 from rolloutkit.sources.requests import CAMPAIGN_PATH, DEVICE_PATH, parse_requests
 from rolloutkit.sources.tables import Tables
 
 SORT_OPTIONS = ("name", "created_at")
 
 
+# Pages that end behind this position are found by sorting over all tasks instead of one for each partition.
+DEEP_PAGE = 100_000
+
+
 def _check_page(offset: int, limit: int) -> None:
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must not be negative")
@@ -33,13 +37,13 @@ def _sort_option(sort_by: str | None, default: str) -> str:
 def paginate(candidates: DataFrame, partition: str, order: list, offset: int, limit: int) -> DataFrame:
     """Rows at 1-based positions offset+1 .. offset+limit per partition, with the partition's total."""
     _check_page(offset, limit)
-    w = Window.partitionBy(partition).orderBy(*order)
+    if offset + limit > DEEP_PAGE:
+        numbered = ordered_positions(candidates, [partition], order).withColumn("position", F.col("position") + 1)
+    else:  # Spark keeps only the first rows of each task then
+        rank = F.row_number().over(Window.partitionBy(partition).orderBy(*order))
+        numbered = candidates.withColumn("position", rank.cast("bigint")).where(F.col("position") <= offset + limit)
     totals = candidates.groupBy(partition).agg(F.count(F.lit(1)).cast("bigint").alias("total"))
-    page = (
-        candidates.withColumn("position", F.row_number().over(w).cast("bigint"))
-        .where((F.col("position") <= offset + limit) & (F.col("position") > offset))
-    )
-    return page.join(totals, partition)
+    return numbered.where((F.col("position") > offset) & (F.col("position") <= offset + limit)).join(totals, partition)
 
 
 def campaign_search(t: Tables, status: str | None = None, name_text: str | None = None,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolloutkit.functions.columns import (
@@ -34,64 +34,79 @@ PRIMARY_KEYS = {
 }
 
 
-def _violations(df: DataFrame, table: str, rule: str, keys: list[str]) -> DataFrame:
-    """Rows of `df` grouped by key: one violation row per key with the number of rows involved."""
-    key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
-    return df.groupBy(key.alias("key_value")).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "key_value", "rows")
+def _violations(df: DataFrame, table: str, rules: dict[str, tuple[Column, list[str]]],
+                unique: dict[str, list[str]]) -> DataFrame:
+    """The keys of `df` that break a rule, with the number of rows involved, from one pass over its rows.
+
+    `rules` have the condition of a broken row and the columns of its key. `unique` has keys that
+    may occur once: each row reports them, and only those reported again stay.
+    """
+    def entry(rule: str, keys: list[str]) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.array(*(F.coalesce(F.col(k), F.lit("")) for k in keys)).alias("key"))
+    entries = [entry(rule, keys) for rule, keys in unique.items()]
+    entries += [F.when(broken, entry(rule, keys)) for rule, (broken, keys) in rules.items()]
+    return (
+        df.select(F.explode(F.array_compact(F.array(*entries))).alias("v"))
+        .groupBy("v.rule", "v.key").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        .where(~F.col("rule").isin(*unique) | (F.col("rows") > 1))
+        .select(F.lit(table).alias("table_name"), "rule", F.array_join("key", "|").alias("key_value"), "rows")
+    )
+
+
+def _marked(df: DataFrame, column: str, ids: DataFrame, mark: str) -> DataFrame:
+    """`df` with a column `mark` that is true where `column` names one of the (single-column) ids."""
+    known = ids.distinct().toDF("_id").withColumn(mark, F.lit(True))
+    return df.join(known, F.col(column) == F.col("_id"), "left").drop("_id")
 
 
 def integrity_violations(t: Tables) -> DataFrame:
     """One row per broken key, uniqueness, reference, enum or length rule, with the rows involved."""
-    out = []
-    tables = {n: t.get(n) for n in PRIMARY_KEYS}
-    for name, keys in PRIMARY_KEYS.items():
-        dup = tables[name].groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        out.append(tables[name].join(dup.select(*keys), keys, "left_semi").transform(
-            lambda d, n=name, k=keys: _violations(d, n, "pk_duplicate", k)))
-    c, u = tables["campaigns"], tables["updates"]
-    names = c.select("namespace", "campaign_id", name_key("name").alias("_key"))
-    clashes = names.groupBy("namespace", "_key").agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-                                                     F.min("campaign_id").alias("_low")).where(F.col("rows") > 1)
-    out.append(clashes.select(F.lit("campaigns").alias("table_name"), F.lit("unique_name").alias("rule"),
-                              F.concat_ws("|", "namespace", "_low").alias("key_value"), "rows"))
-    ext = u.groupBy("namespace", "external_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    out.append(u.join(ext.select("namespace", "external_id"), ["namespace", "external_id"], "left_semi")
-               .transform(lambda d: _violations(d, "updates", "unique_external_id", ["namespace", "external_id"])))
-    ids = c.select("campaign_id").distinct()
-    for name in ["device_updates", "campaign_metadata", "campaign_cancels"]:
-        out.append(_violations(tables[name].join(ids, "campaign_id", "left_anti"), name, "fk_campaign",
-                               ["campaign_id"]))
-    out.append(_violations(
-        c.where(F.col("main_campaign_id").isNotNull())
-        .join(ids.withColumnRenamed("campaign_id", "main_campaign_id"), "main_campaign_id", "left_anti"),
-        "campaigns", "fk_main", ["main_campaign_id"]))
-    out.append(_violations(c.join(u.select("update_id").distinct(), "update_id", "left_anti"),
-                           "campaigns", "fk_update", ["update_id"]))
-    enums = [
-        ("campaigns", F.col("status").isNotNull() & ~F.col("status").isin(*CAMPAIGN_STATUSES)),
-        ("device_updates", ~F.coalesce(F.col("status").isin(*DEVICE_STATUSES), F.lit(False))),
-        ("updates", ~F.coalesce(F.col("source_type").isin(*SOURCE_TYPES), F.lit(False))),
-        ("campaign_metadata", ~F.coalesce(F.col("type").isin(*METADATA_TYPES), F.lit(False))),
-        ("campaign_cancels", ~F.coalesce(F.col("status").isin(*CANCEL_TASK_STATUSES), F.lit(False))),
-    ]
-    for name, bad in enums:
-        out.append(_violations(tables[name].where(bad), name, "bad_enum", PRIMARY_KEYS[name]))
-    lengths = [
-        ("campaigns", F.length("name") > MAX_NAME),
-        ("updates", (F.length("name") > MAX_NAME) | (F.length("external_id") > MAX_EXTERNAL_ID)
-         | (F.length("description") > MAX_DESCRIPTION)),
-        ("device_updates", (F.length("result_code") > MAX_RESULT_CODE)
-         | (F.length("result_description") > MAX_RESULT_DESCRIPTION)),
-        ("campaigns", F.length("failure_code") > MAX_RESULT_CODE),
-        ("campaign_metadata", F.octet_length("value") > MAX_METADATA_BYTES),
-    ]
-    long_rows: dict[str, list] = {}
-    for name, bad in lengths:
-        long_rows.setdefault(name, []).append(bad)
-    for name, conds in long_rows.items():
-        bad = reduce(lambda a, b: a | b, [F.coalesce(x, F.lit(False)) for x in conds])
-        out.append(_violations(tables[name].where(bad), name, "too_long", PRIMARY_KEYS[name]))
+    def outside(column: str, values: list[str]) -> Column:
+        return ~F.coalesce(F.col(column).isin(*values), F.lit(False))
+
+    def longer(**limits: int) -> Column:
+        return reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in limits.items()])
+
+    ids = t.campaigns.select("campaign_id")
+    campaigns = _marked(_marked(t.campaigns, "main_campaign_id", ids, "_main"), "update_id", t.updates.select("update_id"),
+                        "_update")
+    broken = {
+        "campaigns": {
+            "fk_main": (F.col("main_campaign_id").isNotNull() & F.col("_main").isNull(), ["main_campaign_id"]),
+            "fk_update": (F.col("_update").isNull(), ["update_id"]),
+            "bad_enum": (F.col("status").isNotNull() & outside("status", CAMPAIGN_STATUSES), None),
+            "too_long": (longer(name=MAX_NAME, failure_code=MAX_RESULT_CODE), None),
+        },
+        "updates": {
+            "bad_enum": (outside("source_type", SOURCE_TYPES), None),
+            "too_long": (longer(name=MAX_NAME, external_id=MAX_EXTERNAL_ID, description=MAX_DESCRIPTION), None),
+        },
+        "device_updates": {
+            "bad_enum": (outside("status", DEVICE_STATUSES), None),
+            "too_long": (longer(result_code=MAX_RESULT_CODE, result_description=MAX_RESULT_DESCRIPTION), None),
+        },
+        "campaign_metadata": {
+            "bad_enum": (outside("type", METADATA_TYPES), None),
+            "too_long": (F.octet_length("value") > MAX_METADATA_BYTES, None),
+        },
+        "campaign_cancels": {"bad_enum": (outside("status", CANCEL_TASK_STATUSES), None)},
+    }
+    names = t.campaigns.select("namespace", "campaign_id", name_key("name").alias("_key"))
+    out = [names.groupBy("namespace", "_key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.min("campaign_id").alias("_low")).where("rows > 1").select(
+        F.lit("campaigns").alias("table_name"), F.lit("unique_name").alias("rule"),
+        F.concat_ws("|", "namespace", "_low").alias("key_value"), "rows")]
+    for table, rules in broken.items():
+        rows, unique = t.get(table), {"pk_duplicate": PRIMARY_KEYS[table]}
+        if table == "campaigns":
+            rows = campaigns
+        elif table == "updates":
+            unique["unique_external_id"] = ["namespace", "external_id"]
+        else:
+            rows = _marked(rows, "campaign_id", ids, "_campaign")
+            rules["fk_campaign"] = (F.col("_campaign").isNull(), ["campaign_id"])
+        out.append(_violations(rows, table, {rule: (bad, keys or PRIMARY_KEYS[table]) for rule, (bad, keys) in rules.items()},
+                               unique))
     return reduce(DataFrame.unionByName, out)
 
 

@@ -13,3 +13,7 @@ def live_device_state(spark: SparkSession, root: str) -> DataFrame:
 
 def live_campaign_status(spark: SparkSession, root: str) -> DataFrame:
     return daemon.live_campaign_status(spark, root)
+
+
+def live_install_results(spark: SparkSession, root: str) -> DataFrame:
+    return daemon.live_install_results(spark, root)

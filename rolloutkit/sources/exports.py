@@ -8,20 +8,19 @@ reports become one semicolon-separated file per campaign and code.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from urllib.parse import quote
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from rolloutkit.functions.columns import FAILURE_CSV_HEADER, ordered_positions
+from rolloutkit.sources.files import open_folder
 
 # Characters in the name of a file or folder, which leaves room for what is put around it.
 LONGEST_NAME = 200
@@ -140,11 +139,8 @@ class FailureCsvWriter(DataSourceWriter):
     def __init__(self, folder: str):
         self.folder = folder
 
-    def _open(self) -> tuple[fs.FileSystem, str]:
-        return open_folder(self.folder)
-
     def write(self, iterator: Iterator[Row]) -> WrittenReports:
-        files, root = self._open()
+        files, root = open_folder(self.folder)
         reports = 0
         for (code, campaign), rows in groupby(iterator, key=lambda r: (r.failure_code, r.campaign_id)):
             path = f"{root}/{csv_path(campaign, code)}"
@@ -158,7 +154,7 @@ class FailureCsvWriter(DataSourceWriter):
         return WrittenReports(reports)
 
     def commit(self, messages: list[WrittenReports | None]) -> None:
-        files, root = self._open()
+        files, root = open_folder(self.folder)
         files.create_dir(root, recursive=True)
         with files.open_output_stream(f"{root}/_SUCCESS") as out:
             out.write(f"{sum(m.reports for m in messages if m)} reports\n".encode())
@@ -175,14 +171,6 @@ class FailureCsvSource(DataSource):
         return FailureCsvWriter(self.options["path"])
 
 
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder given as a path or a URI (`file:/x` too)."""
-    if uri.startswith("file:/") and not uri.startswith("file://"):
-        uri = f"file://{uri[len('file:'):]}"
-    files, path = fs.FileSystem.from_uri(uri if "://" in uri else os.path.abspath(uri))
-    return files, path.rstrip("/")
-
-
 def write_failure_csv(spark: SparkSession, lines: DataFrame, folder: str) -> None:
     """Write one file per (campaign, code), `<folder>/<code>/campaign-<id>-device-failures.csv`, lines in order."""
     spark.dataSource.register(FailureCsvSource)

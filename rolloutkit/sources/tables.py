@@ -7,13 +7,18 @@ as UTC instants truncated to milliseconds, the precision the service stores.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rolloutkit.sources.files import open_folder
+
 S, TS, B, L, I = T.StringType(), T.TimestampType(), T.BooleanType(), T.LongType(), T.IntegerType()
 
 
@@ -130,20 +135,35 @@ class Tables:
         return out
 
 
+def columns_of_files(files: DataFrame) -> DataFrame:
+    """`files` (a column `path` and others) with the columns that each Parquet file's footer names."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            columns = []
+            for uri in batch["path"]:
+                store, path = open_folder(uri)
+                with store.open_input_file(path) as file:
+                    columns.append(pq.read_schema(file).names)
+            yield batch.assign(columns=columns)
+    return files.mapInPandas(read, T.StructType([*files.schema.fields, T.StructField("columns", T.ArrayType(S))]))
+
+
 def scan_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Row count of each state table and the number of rows that received a column default."""
+    """Row count of each state table and the number of rows that received a column default.
+
+    Which columns a row's file has is read from the file's footer, so older and newer files can be mixed.
+    """
     rows = []
     for name in STATE_TABLES:
-        path = table_path(root, name)
-        df = spark.read.schema(SCHEMAS[name]).parquet(path)
-        # The merged footers tell which columns no file has; those that some lack are null in their rows.
-        present = spark.read.option("mergeSchema", "true").parquet(path).columns
-        defaults = COLUMN_DEFAULTS.get(name, {})
-        if any(c not in present for c in defaults):
-            defaulted = F.count(F.lit(1))
-        else:
-            lacking = [F.col(c).isNull() for c, value in defaults.items() if value is not None]
-            defaulted = F.count_if(reduce(lambda a, b: a | b, lacking)) if lacking else F.lit(0)
-        rows.append(df.agg(F.count(F.lit(1)).alias("row_count"), defaulted.cast("bigint").alias("defaulted"))
+        stored = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+        files = stored.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("n"))
+        defaults = list(COLUMN_DEFAULTS.get(name, {}))
+        lacking = F.lit(0)
+        if defaults:
+            files = columns_of_files(files)
+            known = F.size(F.array_intersect("columns", F.array(*map(F.lit, defaults))))
+            lacking = F.when(known < len(defaults), F.col("n")).otherwise(0)
+        rows.append(files.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+                              F.coalesce(F.sum(lacking), F.lit(0)).cast("bigint").alias("defaulted"))
                     .select(F.lit(name).alias("table_name"), "row_count", "defaulted"))
     return reduce(DataFrame.unionByName, rows)

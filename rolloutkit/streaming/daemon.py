@@ -1,25 +1,18 @@
-"""The daemon as a Structured Streaming job.
-
-The topic log is read as a stream. Each micro-batch is applied with the same
-replay as the batch jobs, but only over the devices it touches:
-
-* redeliveries are dropped against per-(topic, partition) offset high-water
-  marks;
-* the current rows of the touched devices are the stored device table (the
-  read-only base) overlaid with the latest committed change of each key;
-* events are folded per (campaign, device) over those rows, and only the rows
-  written in the micro-batch are stored, as that batch's change set;
-* a campaign's open rows are counted when it is first touched and kept up to
-  date from the changed rows after that;
-* campaigns are read from the stored table each time, so those created, launched
-  or cancelled meanwhile count as such; the daemon stores only which ones it finished.
-
-Every output of micro-batch N is written under a folder named by N and
-recorded in a commit table last; a replayed micro-batch reads only batches
-committed before it and overwrites its own folders, so it is applied once.
-The current device table is the base overlaid with the latest change of each
-key (`current_state`). Nothing is dropped for lateness: event time only
-orders events within a micro-batch, and micro-batches apply in arrival order.
+"""The daemon: message topics streamed into the state tables.
+
+Structured Streaming reads the topic log, remembers in its own state which records it
+has seen, and hands over one micro-batch after another. Each is replayed over the
+state tables with the same code as in the batch jobs, and the tables are replaced by
+what comes out. Batch jobs read and write the same tables, so each sees what the
+other did.
+
+A micro-batch first writes all its results under its own number. Only when they are
+complete do they go into the state tables. If the job stops before that, the
+micro-batch starts anew from unchanged tables; if it stops later, its results are put
+in place again without another replay. So nothing is lost or applied twice.
+
+Every micro-batch rewrites the device table, like any job that changes it. It is meant
+to run at intervals and to take all records that have arrived since.
 """
 
 from __future__ import annotations
@@ -28,236 +21,94 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolloutkit.functions.columns import OPEN_STATUSES, col_in
 from rolloutkit.operators.events import replay, route
-from rolloutkit.operators.stats import apply_status_changes
-from rolloutkit.session import broadcast_if_small, checkpoint_dir, cut_lineage
-from rolloutkit.sources.bus import ingest_bus_messages
-from rolloutkit.sources.tables import SCHEMAS, Tables, conform
+from rolloutkit.session import checkpoint_dir
+from rolloutkit.sources.bus import parse_messages, quarantined
+from rolloutkit.sources.sinks import append_batch, write_outputs, write_table
+from rolloutkit.sources.tables import SCHEMAS, Tables, conform, read_table, table_path
 
-KEYS = ["campaign_id", "device_id"]
-OFFSETS_SCHEMA = "topic string, partition int, first bigint, last bigint"
+STATE = ("device_updates", "campaigns")
+RECORD = ["topic", "partition", "offset"]
 
 
 @dataclass
-class DaemonPaths:
-    work_dir: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.work_dir}/checkpoint"
-
-    @property
-    def commits(self) -> str:
-        return f"{self.work_dir}/commits"
-
-    def log(self, name: str) -> str:
-        return f"{self.work_dir}/{name}"
-
-    def batch(self, name: str, batch_id: int) -> str:
-        return f"{self.work_dir}/{name}/batch={batch_id}"
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+class Daemon:
+    """Where a daemon reads and writes. All folders are on shared storage."""
+
+    root: str        # tables of other services, and the state tables as long as `state_root` has none
+    state_root: str  # the state tables that the daemon keeps current, and the logs it appends to
+    work_dir: str    # the stream's checkpoint and the results of each micro-batch
+
+    def tables(self, spark: SparkSession) -> Tables:
+        """The tables as they are now."""
+        tables = Tables(spark, self.root)
+        return tables.with_frames(**{name: read_table(spark, self.state_root, name) for name in STATE
+                                     if _exists(spark, table_path(self.state_root, name))})
+
+    def touched(self, spark: SparkSession) -> DataFrame:
+        """campaign_id of every campaign that an event has changed so far."""
+        log = f"{self.state_root}/touched_campaigns.parquet"
+        if not _exists(spark, log):
+            return spark.createDataFrame([], "campaign_id string")
+        return spark.read.parquet(log).select("campaign_id").distinct()
+
+    def apply(self, messages: DataFrame, number: int) -> None:
+        """Replay one micro-batch and put its results in place."""
+        spark, results = messages.sparkSession, f"{self.work_dir}/results/{number}"
+        if not _exists(spark, f"{results}/complete"):
+            typed = parse_messages(conform(messages, "bus_messages"))
+            result = replay(self.tables(spark), route(typed))
+            write_outputs({"change_feed": result.change_feed, "dead_letters": result.dead_letters,
+                           "assignment_outbox": result.outbox}, self.state_root, batch=str(number))
+            append_batch(result.touched, f"{self.state_root}/touched_campaigns.parquet", str(number))
+            write_outputs({"device_updates": result.state, "campaigns": result.campaigns}, results)
+            write_table(spark.range(1), f"{results}/complete")
+        for name in STATE:
+            write_table(read_table(spark, results, name), table_path(self.state_root, name))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        return spark.read.parquet(path)
+        spark.read.parquet(path)
     except AnalysisException:
-        return None
-
-
-def _committed_before(spark: SparkSession, paths: DaemonPaths, batch_id: int) -> int | None:
-    commits = _read_or_none(spark, paths.commits)
-    if commits is None:
-        return None
-    return commits.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-
+        return False
+    return True
 
-def _committed_log(spark: SparkSession, paths: DaemonPaths, name: str, upto: int | None,
-                   after: int | None = None) -> DataFrame | None:
-    """Rows of a per-batch log written by committed batches in (after, upto]."""
-    if upto is None:
-        return None
-    log = _read_or_none(spark, paths.log(name))
-    if log is None:
-        return None
-    log = log.where(F.col("batch") <= upto)
-    return log if after is None else log.where(F.col("batch") > after)
 
+def read_topics(spark: SparkSession, source_dir: str, pattern: str = "bus_messages.parquet",
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic log as a stream in which each record comes once, however often it is delivered.
 
-def _base(spark: SparkSession, root: str, paths: DaemonPaths, before: int) -> tuple[DataFrame, int | None]:
-    """The newest compacted device table usable before batch `before`, and the batch it covers.
-
-    Rows of campaigns created after the compaction come from the stored table.
-    """
-    bases = _read_or_none(spark, paths.log("bases"))
-    covered = None if bases is None else bases.where(F.col("upto") < before).agg(F.max("upto")).first()[0]
-    if covered is None:
-        return Tables(spark, root).device_updates, None
-    compacted = spark.read.parquet(f"{paths.log('base')}/upto={covered}")
-    held = spark.read.parquet(f"{paths.log('base_campaigns')}/upto={covered}")
-    later = Tables(spark, root).device_updates.join(held, "campaign_id", "left_anti")
-    return compacted.unionByName(later.select(*compacted.columns)), covered
-
-
-def _campaigns(stored: Tables, finished: DataFrame | None) -> DataFrame:
-    """The stored campaigns, with those that the daemon finished; a cancelled one stays cancelled."""
-    if finished is None:
-        return stored.campaigns
-    cancelled = stored.campaigns.where(F.col("status") == "cancelled")
-    return apply_status_changes(stored.campaigns, finished.select("campaign_id", F.lit("finished").alias("status"))
-                                .distinct().join(cancelled, "campaign_id", "left_anti"))
-
-
-def _latest_changes(changes: DataFrame | None) -> DataFrame | None:
-    if changes is None:
-        return None
-    newest = Window.partitionBy(*KEYS).orderBy(F.col("batch").desc())
-    return changes.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch")
-
-
-def _overlay(base: DataFrame, latest: DataFrame | None) -> DataFrame:
-    columns = SCHEMAS["device_updates"].fieldNames()
-    if latest is None:
-        return base.select(*columns)
-    return base.join(latest.select(*KEYS), KEYS, "left_anti").select(*columns).unionByName(latest.select(*columns))
-
-
-def _open_counts(device_updates: DataFrame) -> DataFrame:
-    return device_updates.groupBy("campaign_id").agg(
-        F.count_if(col_in("status", OPEN_STATUSES)).cast("bigint").alias("open_rows"))
-
-
-def _offset_ranges(messages: DataFrame) -> DataFrame:
-    """The offsets of a batch as ranges without gaps, per topic and partition."""
-    order = Window.partitionBy("topic", "partition").orderBy("offset")
-    runs = messages.select("topic", "partition", "offset").distinct().withColumn(
-        "run", F.col("offset") - F.row_number().over(order))
-    return runs.groupBy("topic", "partition", "run").agg(
-        F.min("offset").alias("first"), F.max("offset").alias("last")).drop("run")
-
-
-def _apply_batch(spark: SparkSession, root: str, paths: DaemonPaths, batch: DataFrame, batch_id: int) -> None:
-    stored = Tables(spark, root)
-    base, covered = _base(spark, root, paths, batch_id)
-    prev = _committed_before(spark, paths, batch_id)
-    campaigns = _campaigns(stored, _committed_log(spark, paths, "finished", prev))
-    if prev is None:
-        counts = spark.createDataFrame([], "campaign_id string, open_rows bigint")
-        applied = spark.createDataFrame([], OFFSETS_SCHEMA)
-    else:
-        counts = spark.read.parquet(paths.batch("open_counts", prev))
-        applied = _committed_log(spark, paths, "offsets", prev)
-    # Files need not arrive in offset order, so only offsets that were really applied are skipped.
-    known = (F.col("b.topic") == F.col("o.topic")) & (F.col("b.partition") == F.col("o.partition")) & F.col(
-        "b.offset").between(F.col("o.first"), F.col("o.last"))
-    fresh = conform(batch, "bus_messages").alias("b").join(applied.alias("o"), known, "left_anti")
-    routed = cut_lineage(route(ingest_bus_messages(fresh)))
-    devices = broadcast_if_small(cut_lineage(routed.where(F.col("device_id").isNotNull())
-                                             .select("device_id").distinct()))
-    changes = _committed_log(spark, paths, "changes", prev, covered)
-    touched_changes = None if changes is None else changes.join(devices, "device_id", "left_semi")
-    rows = cut_lineage(_overlay(base.join(devices, "device_id", "left_semi"), _latest_changes(touched_changes)))
-    result = replay(stored.with_frames(device_updates=rows, campaigns=campaigns), routed)
-    written = cut_lineage(result.written.select(*SCHEMAS["device_updates"].fieldNames()))
-
-    touched = written.select("campaign_id").distinct()
-    unseen = broadcast_if_small(cut_lineage(touched.join(counts, "campaign_id", "left_anti")))
-    counts = counts.unionByName(_open_counts(base.join(unseen, "campaign_id", "left_semi")))
-
-    # Open-row counts move by the written rows only: new status minus old status.
-    def opened(df: DataFrame, sign: int) -> DataFrame:
-        return df.select("campaign_id", (F.when(col_in("status", OPEN_STATUSES), sign).otherwise(0))
-                         .cast("bigint").alias("delta"))
-    old = rows.join(written.select(*KEYS), KEYS, "left_semi")
-    delta = opened(written, 1).unionByName(opened(old, -1)).groupBy("campaign_id").agg(F.sum("delta").alias("delta"))
-    next_counts = cut_lineage(
-        counts.join(delta, "campaign_id", "full")
-        .select("campaign_id", (F.coalesce("open_rows", F.lit(0)) + F.coalesce("delta", F.lit(0)))
-                .cast("bigint").alias("open_rows")))
-    finished = (
-        campaigns.join(touched, "campaign_id", "left_semi")
-        .join(next_counts.where("open_rows = 0").select("campaign_id"), "campaign_id", "left_semi")
-        .where(~col_in(F.coalesce(F.col("status"), F.lit("")), ["cancelled", "finished"]))
-        .select("campaign_id")
-    )
-
-    written.write.mode("overwrite").parquet(paths.batch("changes", batch_id))
-    finished.write.mode("overwrite").parquet(paths.batch("finished", batch_id))
-    next_counts.write.mode("overwrite").parquet(paths.batch("open_counts", batch_id))
-    _offset_ranges(fresh).write.mode("overwrite").parquet(paths.batch("offsets", batch_id))
-    touched.write.mode("overwrite").parquet(paths.batch("touched", batch_id))
-    result.change_feed.write.mode("overwrite").parquet(paths.batch("change_feed", batch_id))
-    result.dead_letters.write.mode("overwrite").parquet(paths.batch("dead_letters", batch_id))
-    result.outbox.write.mode("overwrite").parquet(paths.batch("assignment_outbox", batch_id))
-    spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(
-        f"{paths.commits}/batch={batch_id}")
-
-
-def run_daemon(spark: SparkSession, root: str, work_dir: str, source_dir: str | None = None,
-               source_glob: str = "bus_messages.parquet", max_files_per_trigger: int | None = None) -> DaemonPaths:
-    """Consume every record now available under the source folder, then stop.
-
-    `root` holds the state tables (read anew for every micro-batch, never written); `work_dir`
-    (shared storage) holds the streaming checkpoint, the change sets and
-    every other output. Calling it again with the same `work_dir` resumes
-    where the previous run stopped.
+    There is no watermark: a record may arrive any time after its event.
     """
-    paths = DaemonPaths(work_dir.rstrip("/"))
-    reader = spark.readStream.schema(SCHEMAS["bus_messages"]).option("pathGlobFilter", source_glob)
+    reader = spark.readStream.schema(SCHEMAS["bus_messages"]).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir or root)
-    query = (
-        stream.writeStream
-        .foreachBatch(lambda df, batch_id: _apply_batch(spark, root, paths, df, batch_id))
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return paths
+    return reader.parquet(source_dir).dropDuplicates(RECORD)
+
 
+def consume(messages: DataFrame, work_dir: str, apply) -> None:
+    """Call `apply(messages, number)` for all micro-batches of what is available now, then stop.
 
-def current_state(spark: SparkSession, root: str, paths: DaemonPaths, table: str = "device_updates") -> DataFrame:
-    """The current device table (base overlaid with committed changes), or the current campaigns."""
-    stored = Tables(spark, root)
-    last = _committed_before(spark, paths, 2 ** 62)
-    if table == "campaigns":
-        return _campaigns(stored, _committed_log(spark, paths, "finished", last))
-    base, covered = _base(spark, root, paths, 2 ** 62)
-    return _overlay(base, _latest_changes(_committed_log(spark, paths, "changes", last, covered)))
+    Called again with the same `work_dir`, it goes on where it stopped.
+    """
+    messages.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work_dir}/checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
 
 
-def compact(spark: SparkSession, root: str, paths: DaemonPaths) -> int | None:
-    """Fold every committed change set into a new base device table; returns the last batch it covers.
+def run_daemon(spark: SparkSession, root: str, work_dir: str, state_root: str | None = None, source_dir: str | None = None,
+               source_glob: str = "bus_messages.parquet", max_files_per_trigger: int | None = None) -> Daemon:
+    """Apply every record now available under the source folder, then stop.
 
-    Run it between daemon runs (or from a separate scheduled job): later
-    micro-batches then read the new base and only the changes after it. The
-    base is sorted by device id so that reading the rows of a few devices can
-    skip most row groups.
+    `state_root` is where the state tables are kept current; by default a folder of the
+    daemon's own, which leaves those under `root` as they are. Give it `root` to update them there.
     """
-    last = _committed_before(spark, paths, 2 ** 62)
-    if last is None:
-        return None
-    state = current_state(spark, root, paths)
-    state.repartitionByRange("device_id").sortWithinPartitions("device_id", "campaign_id").write.mode(
-        "overwrite").parquet(f"{paths.log('base')}/upto={last}")
-    spark.read.parquet(f"{paths.log('base')}/upto={last}").select("campaign_id").distinct().write.mode(
-        "overwrite").parquet(f"{paths.log('base_campaigns')}/upto={last}")
-    spark.createDataFrame([(last,)], "upto bigint").write.mode("overwrite").parquet(
-        f"{paths.log('bases')}/upto_batch={last}")
-    return last
-
-
-def touched_campaigns(spark: SparkSession, paths: DaemonPaths) -> DataFrame:
-    last = _committed_before(spark, paths, 2 ** 62)
-    log = _committed_log(spark, paths, "touched", last)
-    if log is None:
-        return spark.createDataFrame([], "campaign_id string")
-    return log.select("campaign_id").distinct()
+    daemon = Daemon(root, state_root or f"{work_dir.rstrip('/')}/tables", work_dir.rstrip("/"))
+    consume(read_topics(spark, source_dir or root, source_glob, max_files_per_trigger), daemon.work_dir, daemon.apply)
+    return daemon
 
 
 def fresh_work_dir(spark: SparkSession) -> str:
@@ -267,12 +118,40 @@ def fresh_work_dir(spark: SparkSession) -> str:
 
 def live_device_state(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Device table after streaming every available record of the topic log."""
-    paths = run_daemon(spark, root, work_dir or fresh_work_dir(spark))
-    return current_state(spark, root, paths)
+    return run_daemon(spark, root, work_dir or fresh_work_dir(spark)).tables(spark).device_updates
 
 
 def live_campaign_status(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Final status of every campaign touched by an applied event while streaming the topic log."""
-    paths = run_daemon(spark, root, work_dir or fresh_work_dir(spark))
-    campaigns = current_state(spark, root, paths, "campaigns")
-    return campaigns.join(touched_campaigns(spark, paths), "campaign_id", "left_semi").select("campaign_id", "status")
+    daemon = run_daemon(spark, root, work_dir or fresh_work_dir(spark))
+    return daemon.tables(spark).campaigns.join(daemon.touched(spark), "campaign_id", "left_semi").select(
+        "campaign_id", "status")
+
+
+def live_install_results(spark: SparkSession, root: str, work_dir: str | None = None, source_dir: str | None = None,
+                         source_glob: str = "bus_messages.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Successes and failures per update and hour, as devices report them.
+
+    The stream adds each micro-batch's reports to a log, and sets aside records that
+    cannot be parsed. A report that a device sends again counts once. Reports count in the hour of
+    their event, however late they arrive, and whether or not a device row takes them.
+    """
+    work_dir = (work_dir or fresh_work_dir(spark)).rstrip("/")
+    report = ["campaign_id", "device_id", "event_time", "success"]
+
+    def keep(messages: DataFrame, number: int) -> None:
+        messages = conform(messages, "bus_messages")
+        reports = route(parse_messages(messages)).where("action = 'report' AND success IS NOT NULL AND event_time IS NOT NULL")
+        append_batch(reports.select(*report).distinct(), f"{work_dir}/reports", str(number))
+        append_batch(quarantined(messages), f"{work_dir}/quarantine", str(number))
+
+    consume(read_topics(spark, source_dir or root, source_glob, max_files_per_trigger), work_dir, keep)
+    schema = "campaign_id string, device_id string, event_time timestamp, success boolean, batch long"
+    reports = spark.read.schema(schema).parquet(f"{work_dir}/reports").select(*report).distinct()
+    hour = F.timestamp_seconds(F.floor(F.unix_timestamp("event_time") / 3600) * 3600)
+    return (
+        reports.join(Tables(spark, root).campaigns.select("campaign_id", "update_id"), "campaign_id")
+        .groupBy("update_id", hour.alias("hour"))
+        .agg(F.count_if("success").alias("successful"), F.count_if(~F.col("success")).alias("failed"))
+        .withColumn("failure_share", F.col("failed") / (F.col("successful") + F.col("failed")))
+    )

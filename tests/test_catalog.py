@@ -100,3 +100,45 @@ def test_pending_approvals_take_latest_offer(spark):
     assert got[("d1", "c2")].size is None   # tenant without resolver
     assert [m.type for m in got[("d1", "c1")].metadata] == ["DESCRIPTION", "ESTIMATED_INSTALLATION_DURATION"]
     assert list(got[("d1", "c2")].metadata) == []
+
+
+def test_deep_pages_are_the_same(spark, monkeypatch):
+    t = _campaigns(spark, [f"{'É' if i % 3 else 'e'}{i % 7}" for i in range(60)])
+    for sort_by in ("name", "created_at"):
+        pages = []
+        for deep in (catalog.DEEP_PAGE, 5):
+            monkeypatch.setattr(catalog, "DEEP_PAGE", deep)
+            pages.append(catalog.campaign_search(t, sort_by=sort_by, offset=40, limit=9).orderBy("position").collect())
+        assert pages[0] == pages[1] and [r.position for r in pages[0]] == list(range(41, 50))
+
+
+def test_update_search(spark):
+    rows = [("u1", "a", "x1", "external", "Émile", "winter", T0, T0),
+            ("u2", "a", "x2", "multi_target", "emma 100%", None, T0 + dt.timedelta(days=1), T0),
+            ("u3", "a", "x3", "external", "Zed", None, T0 + dt.timedelta(days=2), T0),
+            ("u4", "b", "x1", "external", "EM", None, T0, T0)]
+    t = Tables(spark, frames={"updates": spark.createDataFrame(rows, SCHEMAS["updates"])})
+
+    def found(**options):
+        return [(r.namespace, r.position, r.update_id, r.total) for r in catalog.update_search(t, **options).orderBy(
+            "namespace", "position").collect()]
+    by_name = [("a", 1, "u1", 3), ("a", 2, "u2", 3), ("a", 3, "u3", 3), ("b", 1, "u4", 1)]
+    assert found() == found(sort_by="NAME", name_text="") == by_name
+    assert found(sort_by="created_at") == [("a", 1, "u3", 3), ("a", 2, "u2", 3), ("a", 3, "u1", 3), ("b", 1, "u4", 1)]
+    assert found(name_text="em") == [("a", 1, "u1", 2), ("a", 2, "u2", 2), ("b", 1, "u4", 1)]
+    assert found(name_text="0%") == [("a", 1, "u2", 1)] and found(name_text="winter") == []  # names only, as they are
+    assert found(source_type="external", offset=1, limit=1) == [("a", 2, "u3", 2)]
+
+
+def test_campaign_detail(spark):
+    rows = [("m", "n", "main", "u", "launched", None, None, False, T0, T0),
+            ("r2", "n", "retry 2", "u", "launched", "m", "E2", True, T0, T0),
+            ("r1", "n", "retry 1", "u", None, "m", "E1", True, T0, T0)]
+    meta = [("m", "ESTIMATED_INSTALLATION_DURATION", "60"), ("m", "DESCRIPTION", ""), ("gone", "DESCRIPTION", "x")]
+    t = Tables(spark, frames={"campaigns": spark.createDataFrame(rows, SCHEMAS["campaigns"]),
+                              "campaign_metadata": spark.createDataFrame(meta, SCHEMAS["campaign_metadata"])})
+    got = {r.campaign_id: r for r in catalog.campaign_detail(t).collect()}
+    assert sorted(got) == ["m", "r1", "r2"]
+    assert got["m"].retry_campaign_ids == ["r1", "r2"] and got["m"].auto_accept is False
+    assert [tuple(m) for m in got["m"].metadata] == [("DESCRIPTION", ""), ("ESTIMATED_INSTALLATION_DURATION", "60")]
+    assert (got["r1"].main_campaign_id, got["r1"].retry_campaign_ids, got["r1"].metadata, got["r1"].status) == ("m", [], [], None)

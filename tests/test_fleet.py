@@ -1,8 +1,10 @@
 """Queries on devices across campaigns: reference SQL, and a reconciliation that leaves nothing to a second run."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from rolloutkit.operators import fleet
+from rolloutkit.functions.columns import retry_campaign_name
+from rolloutkit.operators import commands, fleet, upkeep
 from rolloutkit.operators.sql import reference_sql
 from rolloutkit.plans import fleet as plans
 from rolloutkit.sources.tables import Tables
@@ -32,3 +34,33 @@ def test_reconciled_tables_need_nothing_more(spark, small, scratch):
     assert spark.read.parquet(f"{scratch}/change_feed.parquet").count() == cancelled
     again = fleet.reconcile_registry(before.with_frames(device_updates=after.device_updates, campaigns=after.campaigns))
     assert again.rows.count() == 0
+
+
+def test_failures_count_on_their_utc_day(spark):
+    t = Tables(spark, frames={
+        "campaigns": spark.createDataFrame([("c", "n", "x", "u")], "campaign_id string, namespace string, name string, update_id string"),
+        "device_updates": spark.sql("SELECT 'c' AS campaign_id, 'd' AS device_id, 'failed' AS status, "
+                                    "timestamp'2026-05-01 23:30:00Z' AS updated_at")})
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        days = fleet.failure_trend(t).select(F.col("day").cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.day for r in days] == ["2026-05-01"]
+
+
+def test_codes_that_share_a_campaign_name_get_one_retry(spark):
+    """The codes are made up for the test. `É2` differs from `e2` only in case and accent."""
+    rows = [("c", "d1", "failed", "e1"), ("c", "d2", "failed", "E1"), ("c", "d3", "failed", "e2"), ("c", "d4", "failed", "e3")]
+    taken = retry_campaign_name(F.lit("c"), F.lit("É2"))
+    campaigns = spark.range(1).select(F.lit("c").alias("campaign_id"), F.lit("n").alias("namespace"), F.lit("x").alias("name"),
+                                      F.lit("u").alias("update_id")).union(
+        spark.range(1).select(F.lit("other"), F.lit("n"), taken, F.lit("u")))
+    t = Tables(spark, frames={
+        "campaigns": campaigns,
+        "device_updates": spark.createDataFrame(rows, "campaign_id string, device_id string, status string, result_code string")
+        .withColumn("updated_at", F.timestamp_seconds(F.lit(1_770_000_000)))})
+    retries, new_campaigns, _ = commands.retry_all_open_codes(t)
+    assert sorted((r.failure_code, r.devices) for r in retries.collect()) == [("E1", 1), ("e3", 1)]
+    after = t.with_frames(campaigns=t.campaigns.unionByName(new_campaigns))
+    assert upkeep.integrity_violations(after).where("rule = 'unique_name'").isEmpty()

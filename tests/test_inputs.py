@@ -10,8 +10,7 @@ import pytest
 from rolloutkit.operators import rollout
 from rolloutkit.sources import bus, exports
 from rolloutkit.sources.sinks import write_outputs
-from rolloutkit.sources.tables import SCHEMAS, Tables
-from rolloutkit.streaming.daemon import _offset_ranges
+from rolloutkit.sources.tables import SCHEMAS, STATE_TABLES, Tables, scan_tables
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -28,6 +27,17 @@ def test_files_with_and_without_a_column_keep_their_values(spark, scratch, names
     assert got == {"c1": (True, None), "c2": (False, "E1")}
 
 
+def test_rows_with_a_default_are_counted_by_file(spark, scratch):
+    for name in STATE_TABLES:
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    folder = os.path.join(scratch, "device_updates.parquet")
+    pq.write_table(pa.table({"campaign_id": ["c"] * 3, "device_id": ["a", "b", "c"]}), f"{folder}/old file.parquet")
+    new = {"campaign_id": ["c"] * 2, "device_id": ["d", "e"], "result_description": [None, "x"]}
+    pq.write_table(pa.table(new), f"{folder}/new.parquet")
+    got = {r.table_name: (r.row_count, r.defaulted) for r in scan_tables(spark, scratch).collect()}
+    assert got == {name: (5, 3) if name == "device_updates" else (0, 0) for name in STATE_TABLES}
+
+
 def test_text_behind_a_json_object_makes_a_record_bad(spark):
     # Made up for the test: a deletion, and the same with text behind it.
     rows = [("device-deletion-requests", 0, i, None, value, T0) for i, value in enumerate(
@@ -36,18 +46,13 @@ def test_text_behind_a_json_object_makes_a_record_bad(spark):
     assert [r.kind for r in bus.ingest_bus_messages(frame).orderBy("offset").collect()] == ["deletion", "bad_record"]
 
 
-def test_offset_ranges_keep_gaps(spark):
-    frame = spark.createDataFrame([("t", 0, o) for o in (5, 6, 7, 7, 3)], "topic string, partition int, offset long")
-    assert sorted((r["first"], r["last"]) for r in _offset_ranges(frame).collect()) == [(3, 3), (5, 7)]
-
-
 def test_report_folders_stay_inside(spark, scratch):
     codes = ["../up", "a/b", "", "E1", ".."]
     lines = spark.createDataFrame([("c1", code, n, f"line {n}") for code in codes for n in (1, 2)],
                                   "campaign_id string, failure_code string, line_no long, line string")
     out = os.path.join(scratch, "reports")
-    assert len(exports.write_failure_csv(spark, lines, out)) == len(codes)
-    assert len(os.listdir(out)) == len(codes) and os.listdir(scratch) == ["reports"]
+    exports.write_failure_csv(spark, lines, out)
+    assert len(os.listdir(out)) == len(codes) + 1 and os.listdir(scratch) == ["reports"]  # and the marker of success
 
 
 def test_sweep_asks_for_every_device_and_its_state_can_be_read(spark, scratch):

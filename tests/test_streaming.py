@@ -3,14 +3,16 @@
 import json
 import os
 import shutil
+from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rolloutkit.operators import events
-from rolloutkit.sources.tables import Tables, conform
+from rolloutkit.sources.tables import SCHEMAS, Tables, conform
 from rolloutkit.streaming import daemon
+from tests import models
 
 
 def test_stream_equals_batch_across_restart(spark, data_dir, scratch):
@@ -29,18 +31,41 @@ def test_stream_equals_batch_across_restart(spark, data_dir, scratch):
     for i, part in enumerate(parts[:2]):
         pq.write_table(part, os.path.join(source, f"part-{i}.parquet"))
     daemon.run_daemon(spark, root, work, source_dir=source, source_glob="part-*.parquet", max_files_per_trigger=1)
-    assert daemon.compact(spark, root, daemon.DaemonPaths(work)) == 1
     pq.write_table(parts[2], os.path.join(source, "part-2.parquet"))
-    paths = daemon.run_daemon(spark, root, work, source_dir=source, source_glob="part-*.parquet",
+    state = daemon.run_daemon(spark, root, work, source_dir=source, source_glob="part-*.parquet",
                               max_files_per_trigger=1)
-    live = daemon.current_state(spark, root, paths)
+    live = state.tables(spark).device_updates
     batch = events.device_state_replay(Tables(spark, root)).state
     assert live.exceptAll(batch).count() == 0
     assert batch.exceptAll(live).count() == 0
-    commits = spark.read.parquet(paths.commits).count()
-    assert commits == 3
+    feed = spark.read.parquet(f"{state.state_root}/change_feed.parquet")
+    assert feed.count() == events.device_state_replay(Tables(spark, root)).change_feed.count()
+    # A micro-batch that comes again with complete results only puts them in place.
+    state.apply(spark.createDataFrame([], SCHEMAS["bus_messages"]), 2)
+    assert spark.read.parquet(f"{state.state_root}/change_feed.parquet").count() == feed.count()
+    assert state.tables(spark).device_updates.exceptAll(batch).count() == 0
 
 
+def test_install_results_match_a_model(spark, data_dir, scratch):
+    """Whatever the order in which files arrive."""
+    root, source = f"{data_dir}/sf0.01", f"{scratch}/topics"
+    log = pq.read_table(f"{root}/bus_messages.parquet")
+    os.makedirs(source)
+    for i in (2, 0, 1):
+        pq.write_table(log.slice(i * log.num_rows // 3, log.num_rows // 3 + 60), f"{source}/part-{i}.parquet")
+    found = daemon.live_install_results(spark, root, f"{scratch}/work", source, "part-*.parquet", max_files_per_trigger=1)
+    updates = {r.campaign_id: r.update_id for r in Tables(spark, root).campaigns.collect()}
+    reports = {(e["campaign_id"], e["device_id"], e["event_time"], e["success"])
+               for e in models.route(models.parse(log.to_pandas())) if e["action"] == "report"}
+    expected = Counter((updates[c], at.floor("h").to_pydatetime(), ok) for c, _, at, ok in reports
+                       if c in updates and at is not None and ok is not None)
+    hours = {(r.update_id, r.hour): r for r in found.withColumn("hour", F.col("hour").cast("timestamp_ntz")).collect()}
+    assert set(hours) == {key[:2] for key in expected} and hours
+    for key, r in hours.items():
+        assert (r.successful, r.failed) == (expected[(*key, True)], expected[(*key, False)])
+        assert r.failure_share == r.failed / (r.successful + r.failed)
+    assert spark.read.parquet(f"{scratch}/work/quarantine").count() > 0
+
 
 def test_campaign_status_in_one_micro_batch_equals_refresh(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
@@ -76,18 +101,27 @@ def test_campaigns_changed_between_runs_count(spark, small, scratch):
         conform(frame.withColumn("produced_at", F.current_timestamp()), "bus_messages").write.mode("append").parquet(source)
 
     def statuses():
-        paths = daemon.run_daemon(spark, root, work, source_dir=source, source_glob="part-*.parquet")
-        return {r.campaign_id: r.status for r in daemon.current_state(spark, root, paths, "campaigns").collect()}
+        state = daemon.run_daemon(spark, root, work, root, source, "part-*.parquet")
+        return {r.campaign_id: r.status for r in state.tables(spark).campaigns.collect()}
 
     rows = [("a", "d1"), ("a", "d2"), ("b", "d3")]
     store({"a": "launched", "b": "launched"}, rows)
     report(0, "a", "d1")
     report(1, "b", "d3")
     assert statuses() == {"a": "launched", "b": "finished"}
-    daemon.compact(spark, root, daemon.DaemonPaths(work))
-    store({"a": "cancelled", "b": "launched", "c": "launched", "e": "launched"},
-          [*rows, ("c", "d4"), ("e", "d5"), ("e", "d6")])
+    # Another job cancels a campaign, takes one device out of it, and adds two campaigns.
+    store({"a": "cancelled", "b": "finished", "c": "launched", "e": "launched"},
+          [("a", "d2"), ("c", "d4"), ("e", "d5"), ("e", "d6")])
     report(2, "a", "d2")
     report(3, "c", "d4")
     report(4, "e", "d5")
     assert statuses() == {"a": "cancelled", "b": "finished", "c": "finished", "e": "launched"}
+    # A device row that another job cancels counts as closed when the last other device reports.
+    store({"e": "launched"}, [("e", "d7"), ("e", "d8")])
+    report(5, "e", "d7")
+    assert statuses() == {"e": "launched"}
+    current = Tables(spark, root).device_updates
+    cancelled = current.withColumn("status", F.when(F.col("device_id") == "d8", "cancelled").otherwise("scheduled")).collect()
+    spark.createDataFrame(cancelled, SCHEMAS["device_updates"]).write.mode("overwrite").parquet(f"{root}/device_updates.parquet")
+    report(6, "e", "d7")
+    assert statuses() == {"e": "finished"}
