@@ -8,8 +8,8 @@ that may still be near by a banded edit distance.
 
 Long lines may differ by more: a tenth of their characters. Segments would need
 far too many probes for that, so such lines meet by a sample of their word pairs,
-and each is compared with one of the lines that hold the same part of the sample. Parts
-are two neighbours in it or a half of it; the latter tells near copies from other lines of the same template.
+and each is compared with a line that holds the same half of the sample or several of
+the same neighbours in it. Halves tell near copies from other lines of the same template.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ BROADCAST_LINES = 1_000_000
 LONG_CHARS, CHARS_PER_EDIT = 40, 10
 #: Most edits between near lines of any length, so that comparing two takes time in proportion to their length.
 MOST_EDITS = 1000
-#: Kinds of keys by which lines meet: a line's own segments, those it might share after edits, parts of its sample.
-OWN, PROBED, SAMPLED = 0, 1, 2
+#: Kinds of keys by which lines meet: a line's own segments, those it might share after edits, neighbours in its sample, its halves.
+OWN, PROBED, SAMPLED, HALVES = 0, 1, 2, 3
 #: Word pairs in a line's sample. Lines that have 0.7 of their word pairs in common nearly always share two neighbours in it.
 SAMPLE_PAIRS = 8
 
@@ -99,9 +99,14 @@ def _sample_keys(line: Column) -> Column:
     words = bound(spaced, lambda w: F.when(F.size(w) * 20 >= F.char_length(line), w).otherwise(F.split(line, "")))
     pairs = bound(words, neighbours)
     def parts(sample: Column) -> Column:
-        halves = F.array(*(F.xxhash64(F.lit(i), F.slice(sample, i * SAMPLE_PAIRS // 2 + 1, SAMPLE_PAIRS // 2)) for i in (0, 1)))
-        return F.concat(neighbours(sample), halves)
-    return bound(F.slice(F.sort_array(F.array_distinct(pairs)), 1, SAMPLE_PAIRS), parts)
+        halves = (F.xxhash64(F.lit(i), F.slice(sample, i * SAMPLE_PAIRS // 2 + 1, SAMPLE_PAIRS // 2)) for i in (0, 1))
+        return F.concat(F.transform(neighbours(sample), lambda key: _of_kind(SAMPLED, key)),
+                        F.array(*(_of_kind(HALVES, key) for key in halves)))
+    return bound(F.slice(F.sort_array(pairs), 1, SAMPLE_PAIRS), parts)
+
+
+def _of_kind(kind: int, key: Column) -> Column:
+    return F.struct(F.lit(kind).cast("tinyint").alias("kind"), key.alias("segment"))
 
 
 def _shared_keys(lines: DataFrame, edits: int) -> DataFrame:
@@ -109,12 +114,9 @@ def _shared_keys(lines: DataFrame, edits: int) -> DataFrame:
 
     `lines` holds each different line once. All of a line's keys are computed in one pass and meet in one shuffle.
     """
-    def of_kind(kind: int, keys: list[Column]) -> Column:
-        return F.array(*(F.struct(F.lit(kind).cast("tinyint").alias("kind"), key.alias("segment")) for key in keys))
-    sample = F.transform(F.when(F.col("length") >= LONG_CHARS, _sample_keys(F.col("line"))).otherwise(F.array()),
-                         lambda key: F.struct(F.lit(SAMPLED).cast("tinyint").alias("kind"), key.alias("segment")))
-    keys = lines.select("key", F.explode(F.concat(
-        of_kind(OWN, _index_keys(edits)), of_kind(PROBED, _probe_keys(edits)), sample)).alias("k")).select("k.*", "key")
+    segments = F.array(*(_of_kind(OWN, key) for key in _index_keys(edits)), *(_of_kind(PROBED, key) for key in _probe_keys(edits)))
+    sample = F.when(F.col("length") >= LONG_CHARS, _sample_keys(F.col("line"))).otherwise(F.array())
+    keys = lines.select("key", F.explode(F.concat(segments, sample)).alias("k")).select("k.*", "key")
     group = Window.partitionBy("segment")
     found = keys.withColumns({"low": F.min("key").over(group), "high": F.max("key").over(group), "least": F.min("kind").over(group)})
     return stored(found.filter((F.col("low") != F.col("high")) & (F.col("least") != PROBED)).drop("high", "least"), "line-keys")
@@ -125,18 +127,23 @@ def _near_lines(shared: DataFrame, places: DataFrame, texts: DataFrame, edits: i
 
     `shared` is what `_shared_keys` returns, `places` has every line's key and first place, `texts` the key and text of every
     line, repeated or not. Only pairs whose signatures agree well enough leave the join on segments. Lines that
-    share a part of their samples are compared with one of them, so there are no more pairs than keys.
+    share a half of their samples, or several neighbours in it, are compared with one of them, so there are no more pairs than keys.
     """
     indexed = shared.filter(F.col("kind") == OWN).select(F.col("key").alias("a"), "segment")
-    probing = shared.filter(F.col("kind") != SAMPLED).select(F.col("key").alias("b"), "segment")
-    alike = shared.filter((F.col("kind") == SAMPLED) & (F.col("low") != F.col("key"))).select(
-        F.col("low").alias("a"), F.col("key").alias("b")).distinct()
-
-    wanted = stored(shared.select("key").distinct(), "near-line-keys")
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    found = texts.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-    found = stored(found.join(places, "key").withColumn("signature", _signature(F.col("line"))), "line-texts")
+    probing = shared.filter(F.col("kind") <= PROBED).select(F.col("key").alias("b"), "segment")
+    alike = stored(shared.filter((F.col("kind") >= SAMPLED) & (F.col("low") != F.col("key"))).groupBy(
+        F.col("low").alias("a"), F.col("key").alias("b")).agg(F.count("*").alias("n"), F.max("kind").alias("kind")).filter(
+        (F.col("n") > 1) | (F.col("kind") == HALVES)).select("a", "b"), "alike-lines")
+
+    # Only lines that meet by segments need a signature.
+    wanted = probing.select(F.col("b").alias("key"), F.lit(True).alias("signed")).union(
+        alike.select("a", F.lit(False))).union(alike.select("b", F.lit(False)))
+    wanted = stored(wanted.groupBy("key").agg(F.max("signed").alias("signed")), "near-line-keys")
+    small = wanted.count() <= BROADCAST_LINES
+    found = texts.join(F.broadcast(wanted) if small else wanted, "key").groupBy("key").agg(
+        F.first("line").alias("line"), F.first("signed").alias("signed"))
+    found = stored(found.join(places, "key").withColumn("signature", F.when(F.col("signed"), _signature(F.col("line")))),
+                   "line-texts")
     left, right = (rows.join(found.select(F.col("key").alias(key), F.col("signature").alias(f"{key}_signature")), key)
                    for rows, key in ((indexed, "a"), (probing, "b")))
     flips = F.bit_count(F.col("a_signature").bitwiseXOR(F.col("b_signature")))
