@@ -213,7 +213,8 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", te
                 yield out
 
     names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * with_ids
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids binary" * with_ids
-    return source.mapInPandas(encode, schema).withColumnRenamed("id", id_col)
+    # Ids go through the workers as text: pandas would turn numbers next to nulls into floats.
+    source = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+    kind = docs.select(id_col).schema[0].dataType
+    schema = "id string, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids binary" * with_ids
+    return source.mapInPandas(encode, schema).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)

@@ -174,7 +174,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, shar
     matter. Null and empty texts hold no licenses; repeated rows and rows without an
     id are scanned alike.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Ids go through the workers as text: pandas would turn numbers next to nulls into floats.
+    source = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     known, notices = Templates(TEMPLATES if templates is None else templates), templates is None
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,7 +194,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, shar
                 yield pd.DataFrame({"id": part["id"], "licenses": [sorted({m["license"] for m in r}) for r in rows],
                                     "n_matches": [len(r) for r in rows], "matches": rows})
 
-    kind = source.schema["id"].dataType.simpleString()
-    schema = (f"id {kind}, licenses array<string>, n_matches long, "
+    kind = docs.select(id_col).schema[0].dataType
+    schema = ("id string, licenses array<string>, n_matches long, "
               "matches array<struct<license: string, first_word: long, containment: double>>")
-    return source.mapInPandas(scan, schema).withColumnRenamed("id", id_col)
+    return source.mapInPandas(scan, schema).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)

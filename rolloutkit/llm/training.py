@@ -62,7 +62,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def score_documents(docs: DataFrame, score: Callable[[list[str]], np.ndarray], held_out: Column,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, held_out, score, and predicted (1 from a score of 0.5)."""
-    source = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
+    # Ids go through the workers as text: pandas would turn numbers next to nulls into floats.
+    source = docs.select(F.col(id_col).cast("string").alias("id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -72,6 +73,6 @@ def score_documents(docs: DataFrame, score: Callable[[list[str]], np.ndarray], h
                 yield pd.DataFrame({"id": part["id"], "held_out": part["held_out"], "score": value,
                                     "predicted": (value >= 0.5).astype("int32")})
 
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInPandas(run, f"id {kind}, held_out boolean, score double, predicted int").withColumnRenamed(
-        "id", id_col)
+    kind = docs.select(id_col).schema[0].dataType
+    scored = source.mapInPandas(run, "id string, held_out boolean, score double, predicted int")
+    return scored.withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)

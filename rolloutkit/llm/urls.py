@@ -122,7 +122,8 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_hosts: Iterable
                                 "rule": rule, "verdict": [rules[r] if r else "block" if b else "allow"
                                                           for r, b in zip(rule, bad)]})
 
-    source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
-    kind = source.schema["id"].dataType.simpleString()
-    out = source.mapInPandas(judge, f"id {kind}, host string, path string, rule string, verdict string")
-    return out.withColumnRenamed("id", id_col)
+    # Ids go through the workers as text: pandas would turn numbers next to nulls into floats.
+    source = pages.select(F.col(id_col).cast("string").alias("id"), F.col(url_col).alias("url"))
+    kind = pages.select(id_col).schema[0].dataType
+    out = source.mapInPandas(judge, "id string, host string, path string, rule string, verdict string")
+    return out.withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)

@@ -133,7 +133,7 @@ def _parse(record: bytes) -> dict:
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if fields["WARC-Type"] == "response" and payload_digest(payload) != digest:
         raise ValueError(f"payload of {fields['WARC-Record-ID']} does not match its digest")
-    number = lambda key: fields[key][len("<urn:record:"): -1] if key in fields else None
+    number = lambda key: fields[key][len("<urn:record:"): -1] or None if key in fields else None
     return {"id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
             "payload_bytes": int(http.rsplit(b": ", 1)[1]), "payload_digest": digest,
             "refers_to": number("WARC-Refers-To"), "payload": payload}
@@ -169,7 +169,7 @@ def plan_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the
     smallest id keeps the payload; rows that repeat that id keep it too. A null
-    text is an empty payload. Rows without an id always keep theirs.
+    text is an empty payload. Rows without an id always keep theirs, and have none when they are read back.
     """
     payload = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).select(
@@ -178,5 +178,6 @@ def plan_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         F.min("id").alias("first"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
     revisit = F.col("id") != F.col("first")
     return rows.join(firsts, "sha1", "left").select(
-        "id", "url", F.when(~F.coalesce(revisit, F.lit(False)), F.col("payload")).alias("payload"), "payload_bytes",
+        # As text, since pandas would turn numbers next to nulls into floats; a record without an id has an empty one.
+        F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), "url", F.when(~F.coalesce(revisit, F.lit(False)), F.col("payload")).alias("payload"), "payload_bytes",
         "sha1", F.when(revisit, F.col("first")).cast("string").alias("refers_to"))
