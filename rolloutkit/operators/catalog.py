@@ -74,14 +74,16 @@ def update_search(t: Tables, source_type: str | None = None, name_text: str | No
     )
 
 
-def campaigns_with_errors(t: Tables, offset: int = 0, limit: int = 50) -> DataFrame:
-    """Campaigns (mains and retries) with a failed row, newest first per tenant, paged."""
+def campaigns_with_errors(t: Tables, offset: int = 0, limit: int = 50, sort_by: str | None = None) -> DataFrame:
+    """Campaigns (mains and retries) with a failed row, newest first or by name per tenant, paged."""
+    option = _sort_option(sort_by, "created_at")
     failed = (
         t.device_updates.where(F.col("status") == "failed")
         .groupBy("campaign_id").agg(F.count(F.lit(1)).cast("bigint").alias("failed_rows"))
     )
-    c = t.campaigns.select("campaign_id", "namespace", "created_at").join(failed, "campaign_id")
-    order = [F.col("created_at").desc(), F.col("campaign_id").asc()]
+    c = t.campaigns.select("campaign_id", "namespace", "name", "created_at").join(failed, "campaign_id")
+    order = ([name_order("name").asc(), F.col("campaign_id").asc()] if option == "name"
+             else [F.col("created_at").desc(), F.col("campaign_id").asc()])
     return paginate(c, "namespace", order, offset, limit).select(
         "namespace", "position", "campaign_id", "failed_rows", "total"
     )

@@ -22,8 +22,9 @@ def update_search(spark: SparkSession, root: str, source_type: str | None = None
     return catalog.update_search(Tables(spark, root), source_type, name_text, sort_by, offset, limit)
 
 
-def campaigns_with_errors(spark: SparkSession, root: str, offset: int = 0, limit: int = 50) -> DataFrame:
-    return catalog.campaigns_with_errors(Tables(spark, root), offset, limit)
+def campaigns_with_errors(spark: SparkSession, root: str, offset: int = 0, limit: int = 50,
+                          sort_by: str | None = None) -> DataFrame:
+    return catalog.campaigns_with_errors(Tables(spark, root), offset, limit, sort_by)
 
 
 def update_lookup(spark: SparkSession, root: str) -> DataFrame:

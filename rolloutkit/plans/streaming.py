@@ -17,3 +17,7 @@ def live_campaign_status(spark: SparkSession, root: str) -> DataFrame:
 
 def live_install_results(spark: SparkSession, root: str) -> DataFrame:
     return daemon.live_install_results(spark, root)
+
+
+def daemon_run(spark: SparkSession, root: str) -> DataFrame:
+    return daemon.daemon_run(spark, root)

@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolloutkit.operators.events import replay, route
+from rolloutkit.operators.rollout import cancel_sweep, rollout_run
 from rolloutkit.session import checkpoint_dir
 from rolloutkit.sources.bus import parse_messages, quarantined
 from rolloutkit.sources.sinks import append_batch, write_outputs, write_table
 from rolloutkit.sources.tables import SCHEMAS, Tables, conform, read_table, table_path
 
-STATE = ("device_updates", "campaigns")
+STATE = ("device_updates", "campaigns", "campaign_cancels")
 RECORD = ["topic", "partition", "offset"]
 
 
@@ -57,17 +58,44 @@ class Daemon:
 
     def apply(self, messages: DataFrame, number: int) -> None:
         """Replay one micro-batch and put its results in place."""
-        spark, results = messages.sparkSession, f"{self.work_dir}/results/{number}"
-        if not _exists(spark, f"{results}/complete"):
+        spark, name = messages.sparkSession, str(number)
+        if not self.ready(spark, name):
             typed = parse_messages(conform(messages, "bus_messages"))
             result = replay(self.tables(spark), route(typed))
-            write_outputs({"change_feed": result.change_feed, "dead_letters": result.dead_letters,
-                           "assignment_outbox": result.outbox}, self.state_root, batch=str(number))
-            append_batch(result.touched, f"{self.state_root}/touched_campaigns.parquet", str(number))
-            write_outputs({"device_updates": result.state, "campaigns": result.campaigns}, results)
-            write_table(spark.range(1), f"{results}/complete")
-        for name in STATE:
-            write_table(read_table(spark, results, name), table_path(self.state_root, name))
+            append_batch(result.touched, f"{self.state_root}/touched_campaigns.parquet", name)
+            self.write(spark, name, {"change_feed": result.change_feed, "dead_letters": result.dead_letters,
+                                     "assignment_outbox": result.outbox},
+                       {"device_updates": result.state, "campaigns": result.campaigns})
+        self.put_in_place(spark, name)
+
+    def roll_out(self, spark: SparkSession, name: str) -> None:
+        """Assign the waves of the devices that are still requested."""
+        result = rollout_run(self.tables(spark))
+        self.write(spark, name, {"change_feed": result.change_feed, "assignment_outbox": result.outbox},
+                   {"device_updates": result.device_updates, "campaigns": result.campaigns})
+
+    def sweep(self, spark: SparkSession, name: str) -> None:
+        """Work through the queued cancel tasks."""
+        result = cancel_sweep(self.tables(spark))
+        self.write(spark, name, {"change_feed": result.change_feed, "assignment_outbox": result.outbox},
+                   {"device_updates": result.device_updates, "campaign_cancels": result.campaign_cancels})
+
+    def write(self, spark: SparkSession, name: str, logs: dict[str, DataFrame], state: dict[str, DataFrame]) -> None:
+        """Append to the logs and keep the next state tables aside, all under the name of this piece of work."""
+        write_outputs(logs, self.state_root, batch=name)
+        write_outputs(state, f"{self.work_dir}/results/{name}")
+        write_table(spark.range(1), f"{self.work_dir}/results/{name}/complete")
+
+    def ready(self, spark: SparkSession, name: str) -> bool:
+        """Whether all results of a piece of work are written."""
+        return _exists(spark, f"{self.work_dir}/results/{name}/complete")
+
+    def put_in_place(self, spark: SparkSession, name: str) -> None:
+        """Make a piece of work's results the state tables."""
+        results = f"{self.work_dir}/results/{name}"
+        for table in STATE:
+            if _exists(spark, table_path(results, table)):
+                write_table(read_table(spark, results, table), table_path(self.state_root, table))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -111,6 +139,37 @@ def run_daemon(spark: SparkSession, root: str, work_dir: str, state_root: str |
     return daemon
 
 
+def run_service(spark: SparkSession, root: str, work_dir: str, state_root: str | None = None, **source) -> Daemon:
+    """Apply every record now available, then roll out and sweep once on the state reached.
+
+    All three read and write the same state tables, so a device that reported success
+    is not rolled out to again. `source` is passed on to `run_daemon`. A run that was
+    stopped is taken up where it stopped: results that were complete go into the state tables before
+    newer records are applied, and a job whose results are in place is not repeated.
+    """
+    daemon = Daemon(root, state_root or f"{work_dir.rstrip('/')}/tables", work_dir.rstrip("/"))
+    log = f"{daemon.work_dir}/finished_jobs"
+    done = {r.job for r in spark.read.parquet(log).select("job").collect()} if _exists(spark, log) else set()
+    # Two jobs a run: the log's length tells the number of this run.
+    number = len(done) // 2
+    jobs = {f"rollout-{number}": daemon.roll_out, f"sweep-{number}": daemon.sweep}
+
+    def finish(job: str) -> None:
+        daemon.put_in_place(spark, job)
+        append_batch(spark.createDataFrame([(job,)], "job string"), log, job)
+        done.add(job)
+
+    for job in jobs:
+        if job not in done and daemon.ready(spark, job):
+            finish(job)
+    run_daemon(spark, root, work_dir, state_root, **source)
+    for job, work in jobs.items():
+        if job not in done:
+            work(spark, job)
+            finish(job)
+    return daemon
+
+
 def fresh_work_dir(spark: SparkSession) -> str:
     """A new folder for a daemon run under the session's shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/daemon-{uuid.uuid4().hex}"
@@ -121,6 +180,12 @@ def live_device_state(spark: SparkSession, root: str, work_dir: str | None = Non
     return run_daemon(spark, root, work_dir or fresh_work_dir(spark)).tables(spark).device_updates
 
 
+def daemon_run(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Status of every device of every campaign after events, rollout and cancel sweep."""
+    return run_service(spark, root, work_dir or fresh_work_dir(spark)).tables(spark).device_updates.select(
+        "campaign_id", "device_id", "status", "result_code")
+
+
 def live_campaign_status(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Final status of every campaign touched by an applied event while streaming the topic log."""
     daemon = run_daemon(spark, root, work_dir or fresh_work_dir(spark))

@@ -142,3 +142,15 @@ def test_campaign_detail(spark):
     assert got["m"].retry_campaign_ids == ["r1", "r2"] and got["m"].auto_accept is False
     assert [tuple(m) for m in got["m"].metadata] == [("DESCRIPTION", ""), ("ESTIMATED_INSTALLATION_DURATION", "60")]
     assert (got["r1"].main_campaign_id, got["r1"].retry_campaign_ids, got["r1"].metadata, got["r1"].status) == ("m", [], [], None)
+
+
+def test_campaigns_with_errors_by_name_or_age(spark):
+    t = Tables(spark, frames={
+        "campaigns": spark.createDataFrame([("c1", "t", "beta", "2026-01-02"), ("c2", "t", "Alpha", "2026-01-01"), ("c3", "t", "a", "2026-01-03")],
+                                           "campaign_id string, namespace string, name string, created_at string"),
+        "device_updates": spark.createDataFrame([("c1", "d", "failed"), ("c2", "d", "failed"), ("c3", "d", "successful")],
+                                                "campaign_id string, device_id string, status string")})
+
+    def found(**options):
+        return [r.campaign_id for r in catalog.campaigns_with_errors(t, **options).orderBy("position").collect()]
+    assert found() == ["c1", "c2"] and found(sort_by="name") == ["c2", "c1"]

@@ -7,9 +7,10 @@ from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from rolloutkit.operators import events
+from rolloutkit.operators import events, rollout
 from rolloutkit.sources.tables import SCHEMAS, Tables, conform
 from rolloutkit.streaming import daemon
 from tests import models
@@ -125,3 +126,38 @@ def test_campaigns_changed_between_runs_count(spark, small, scratch):
     spark.createDataFrame(cancelled, SCHEMAS["device_updates"]).write.mode("overwrite").parquet(f"{root}/device_updates.parquet")
     report(6, "e", "d7")
     assert statuses() == {"e": "finished"}
+
+
+def test_service_run_equals_its_jobs_in_order_though_stopped(spark, medium, scratch, monkeypatch):
+    """Events in two micro-batches, then rollout and sweep; the first run stops before the sweep."""
+    source, work = f"{scratch}/topics", f"{scratch}/daemon"
+    os.makedirs(source)
+    log = pq.read_table(f"{medium}/bus_messages.parquet")
+    log = log.take(duckdb.sql("SELECT row_number() OVER () - 1 AS i, * FROM log ORDER BY produced_at, topic, partition, \"offset\""
+                              ).df()["i"].to_numpy())
+    for i in range(2):
+        pq.write_table(log.slice(i * (log.num_rows // 2), log.num_rows), f"{source}/part-{i}.parquet")
+    options = {"source_dir": source, "source_glob": "part-*.parquet", "max_files_per_trigger": 1}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(daemon.Daemon, "sweep", stop)
+        daemon.run_service(spark, medium, work, **options)
+    state = daemon.run_service(spark, medium, work, **options)
+    live = state.tables(spark)
+
+    stored = Tables(spark, medium)
+    replayed = events.device_state_replay(stored)
+    rolled = rollout.rollout_run(stored.with_frames(device_updates=replayed.state, campaigns=replayed.campaigns))
+    after = stored.with_frames(device_updates=rolled.device_updates, campaigns=rolled.campaigns)
+    swept = rollout.cancel_sweep(after)
+    columns = ["campaign_id", "device_id", "status", "result_code"]
+    expected, found = (rows.select(columns) for rows in (swept.device_updates, live.device_updates))
+    assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
+    assert live.campaign_cancels.exceptAll(swept.campaign_cancels).count() == 0
+    assert live.campaigns.select("campaign_id", "status").exceptAll(after.campaigns.select("campaign_id", "status")).count() == 0
+    outbox = spark.read.parquet(f"{state.state_root}/assignment_outbox.parquet").groupBy("batch").count().collect()
+    sizes = {r.batch: r["count"] for r in outbox}
+    assert sizes.get("rollout-0", 0) == rolled.outbox.count() and sizes.get("sweep-0", 0) == swept.outbox.count()
+    assert rolled.outcomes.where("status != 'requested'").count() > 0 and swept.changes.count() > 0
