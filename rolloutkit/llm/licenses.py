@@ -1,8 +1,8 @@
 """Finding license texts and license notices in documents.
 
-Whole license texts are found by their word shingles: every shingle of a document
-is looked up among those of all templates, and a template is found where enough of
-its shingles lie close together. Notices such as "released under the MIT License"
+Whole license texts are found by their word shingles: MinHash bands over overlapping
+windows of a document retrieve the templates that it may hold, and a template is
+found where enough of its shingles really lie close together. Notices such as "released under the MIT License"
 are found by the license's name near words that grant it, whatever else they say.
 """
 
@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolloutkit.llm.minhash import PieceIndex
 from rolloutkit.llm.wordhash import ALPHANUMERIC, hash_words, shingles
 
 #: License texts by name. The folder `license_texts` holds the others, one file each.
@@ -100,19 +101,21 @@ def find_notices(text: str | None) -> list[tuple[str, int]]:
 
 
 class Templates:
-    """Templates by the size of their shingles, and the shingles of all of them in order."""
+    """Templates by the size of their shingles, with an index of their pieces. `share` is the least part to be found."""
 
-    def __init__(self, texts: dict[str, str]):
-        self.sets: dict[int, dict[str, np.ndarray]] = {}
+    def __init__(self, texts: dict[str, str], share: float):
+        self.share = share
+        ordered: dict[int, dict[str, np.ndarray]] = {}
         for name, text in texts.items():
             words, bounds = hash_words([text], ALPHANUMERIC)
             k = SHINGLE_WORDS if len(words) >= SHORT_WORDS else SHORT_SHINGLE_WORDS
-            own = np.unique(shingles(words, bounds, k)[0])
+            own = shingles(words, bounds, k)[0]
             if len(own):
-                self.sets.setdefault(k, {})[name] = own
-        self.all = {k: np.unique(np.concatenate(list(sets.values()))) for k, sets in self.sets.items()}
+                ordered.setdefault(k, {})[name] = own
+        self.sets = {k: [(name, np.unique(own)) for name, own in sets.items()] for k, sets in ordered.items()}
+        self.indexes = {k: PieceIndex(list(sets.values()), share) for k, sets in ordered.items()}
 
-    def matches(self, texts: list[str | None], share: float) -> list[tuple[int, str, int, int, float]]:
+    def matches(self, texts: list[str | None]) -> list[tuple[int, str, int, int, float]]:
         """Text number, template, first and last shingle and containment of each template found.
 
         Where templates overlap, as versions of one license do, the one with the most shingles there is meant.
@@ -121,17 +124,12 @@ class Templates:
         words, word_bounds = hash_words(texts, ALPHANUMERIC)
         for k, sets in self.sets.items():
             values, bounds = shingles(words, word_bounds, k)
-            known = self.all[k]
-            at = np.flatnonzero(known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values)
-            cuts = np.searchsorted(at, bounds)
-            least = min(len(own) for own in sets.values()) * share
-            for text in np.flatnonzero(np.diff(cuts) >= least):
-                places = at[cuts[text]: cuts[text + 1]]
-                for name, own in sets.items():
-                    if len(places) >= len(own) * share:
-                        mine = places[np.isin(values[places], own)]
-                        found += [(held, held / len(own), int(text), name, int(first - bounds[text]), int(last - bounds[text]))
-                                  for held, first, last in _dense(mine, values[mine], len(own), share)]
+            for text, number in self.indexes[k].candidates(values, bounds):
+                name, own = sets[number]
+                inside = values[bounds[text]: bounds[text + 1]]
+                places = np.flatnonzero(own[np.minimum(np.searchsorted(own, inside), len(own) - 1)] == inside)
+                found += [(held, held / len(own), text, name, first, last)
+                          for held, first, last in _dense(places, inside[places], len(own), self.share)]
         kept: dict[int, list[tuple]] = {}
         for row in sorted(found, key=lambda r: (-r[0], -r[1], r[2:])):
             others = kept.setdefault(row[2], [])
@@ -168,7 +166,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, shar
     Returns the id, licenses (sorted names), n_matches and matches, an array with
     each match's license, first_word and containment. A whole license text is named
     like `MIT-text`; its containment is the share of the template's word shingles
-    found there (at least `share`). A notice outside such a text is named like
+    found there (at least `share`). A text that holds just so much can be missed with
+    a probability of one in a thousand; fuller copies are practically always found. A notice outside such a text is named like
     `MIT`, with containment 1.
     With `templates`, only these texts are looked for. Case and punctuation do not
     matter. Null and empty texts hold no licenses; repeated rows and rows without an
@@ -176,7 +175,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, shar
     """
     # Ids go through the workers as text: pandas would turn numbers next to nulls into floats.
     source = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-    known, notices = Templates(TEMPLATES if templates is None else templates), templates is None
+    known, notices = Templates(TEMPLATES if templates is None else templates, share), templates is None
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,7 +183,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, shar
                 part = batch.iloc[at: at + 256]
                 texts = part["text"].tolist()
                 found = [[] for _ in texts]
-                for text, *match in known.matches(texts, share):
+                for text, *match in known.matches(texts):
                     found[text].append(match)
                 rows = [[{"license": name, "first_word": first, "containment": held} for name, first, _, held in own]
                         + [{"license": name, "first_word": word, "containment": 1.0}

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rolloutkit.llm import licenses, quality, queries, storage, toxicity, training, urls, warc
+from rolloutkit.llm import licenses, minhash, quality, queries, storage, toxicity, training, urls, warc
 
 
 def test_archives_give_back_every_page(spark):
@@ -82,6 +82,46 @@ def test_license_texts_and_reworded_notices(spark):
     assert [sorted(set(got[i])) for i in range(len(cases))] == [sorted(x) for x in cases.values()]
 
 
+def test_bands_retrieve_what_an_exhaustive_search_finds():
+    """Templates in random texts, with words changed or put in until only 0.8 of their shingles are left or fewer."""
+    rng, share = random.Random(5), 0.8
+    known = licenses.Templates(licenses.TEMPLATES, share)
+    filler = [f"w{i}" for i in range(3000)]
+    texts = [None, "", "a b"]
+    for text in licenses.TEMPLATES.values():
+        for rate in (0.0, 0.02, 0.035, 0.04, 0.1):
+            words = [rng.choice(filler) if rng.random() < rate else word for word in text.split()]
+            texts.append(" ".join(rng.choices(filler, k=rng.randrange(400)) + words + rng.choices(filler, k=rng.randrange(400))))
+    got = known.matches(texts)
+    # The same search over all pairs of a text and a template.
+    for index in known.indexes.values():
+        index.candidates = lambda values, bounds: [(t, n) for t in range(len(bounds) - 1) for n in range(len(known.sets[5]))]
+    every = known.matches(texts)
+    assert got == every and 0.8 <= min(match[-1] for match in every) < 0.83
+    assert len({match[0] for match in every}) > 2.5 * len(licenses.TEMPLATES)
+
+
+def test_bands_collide_as_often_as_stated():
+    similar = minhash.least_similarity(0.8)
+    assert similar == pytest.approx(4 / 11)
+    assert (1 - similar ** minhash.BAND_ROWS) ** minhash.bands_for(0.8) <= minhash.MISSED
+    rng = np.random.default_rng(3)
+    missed = 0
+    for _ in range(400):
+        # Two thirds of a piece, spread over a window with other shingles.
+        piece, window = (rng.integers(0, 2**63, n, dtype=np.uint64) for n in (32, 48))
+        window[rng.permutation(40)[:22]] = rng.permutation(piece)[:22]
+        missed += not minhash.PieceIndex([piece], 0.8).candidates(window, np.array([0, 48]))
+    assert missed <= 3
+
+
+def test_short_templates_are_found(spark):
+    docs = spark.createDataFrame([(None, "x y All rights reserved. z", 1), (2**62 + 1, "ALL rights", 2), (3, None, 3), (3, "free software", 4)],
+                                 "doc_id long, text string, licenses int")
+    found = licenses.scan_licenses(docs, {"reserved": "all rights reserved", "free": "Free software", "none": ""})
+    assert {(r.doc_id, *r.licenses) for r in found.collect()} == {(None, "reserved"), (2**62 + 1,), (3,), (3, "free")}
+
+
 @pytest.mark.parametrize("module,label", [(toxicity, "toxic"), (quality, "quality")])
 def test_held_out_accuracy(spark, medium, module, label):
     docs = pd.read_parquet(f"{medium}/documents.parquet").merge(pd.read_parquet(f"{medium}/labels.parquet"), on="doc_id")
