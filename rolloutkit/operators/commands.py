@@ -37,6 +37,93 @@ from rolloutkit.sources.tables import SCHEMAS, Tables
 BEFORE_BATCH = -1
 
 
+@dataclass
+class Effects:
+    """What the accepted requests of a batch change."""
+
+    updates: DataFrame         # new updates
+    campaigns: DataFrame       # every campaign named or created, as it was at first; _since: the request that created it
+    groups: DataFrame          # groups of new campaigns
+    metadata: DataFrame        # metadata of new campaigns
+    edits: DataFrame           # accepted edit requests
+    status: DataFrame          # campaign_id, final_status, changed_at (null: unchanged)
+    cancels: DataFrame         # campaign_id of cancelled campaigns
+    device_cancels: DataFrame  # accepted device cancellations
+    device_rows: DataFrame     # new device rows
+
+    def next_tables(self, t: Tables) -> dict[str, DataFrame]:
+        """The state tables after the batch. Given parts of the tables, those parts after it."""
+        by_seq = Window.partitionBy("campaign_id").orderBy("seq")
+        renamed = (
+            self.edits.select("seq", "campaign_id", F.col("name").alias("_new_name"), "received_at")
+            .join(self.campaigns.select("campaign_id", "name"), "campaign_id")
+            .withColumn("_prev", F.coalesce(F.lag("_new_name").over(by_seq), F.col("name")))
+            .withColumn("_changed_at", F.when(F.col("_new_name") != F.col("_prev"), F.col("received_at")))
+            .groupBy("campaign_id").agg(F.max_by("_new_name", "seq").alias("_final_name"),
+                                        F.max("_changed_at").alias("_name_at"))
+        )
+        status = self.status.select("campaign_id", F.col("final_status").alias("_final_status"),
+                                    F.col("changed_at").alias("_status_at"))
+        campaigns = (
+            self.campaigns.join(renamed, "campaign_id", "left").join(status, "campaign_id", "left")
+            .withColumn("name", F.coalesce("_final_name", "name"))
+            .withColumn("status", F.when(F.col("_final_status").isNotNull() | F.col("_status_at").isNotNull(),
+                                         F.col("_final_status")).otherwise(F.col("status")))
+            .withColumn("updated_at", F.coalesce(F.greatest("_name_at", "_status_at"), "updated_at"))
+            .select(*SCHEMAS["campaigns"].fieldNames())
+        )
+        edited = self.edits.groupBy("campaign_id").agg(F.max_by("metadata", "seq").alias("metadata"))
+        edited_metadata = edited.select("campaign_id", F.explode(F.coalesce("metadata", F.array())).alias("m")).select(
+            "campaign_id", F.col("m")["type"].alias("type"), F.col("m")["value"].alias("value"))
+        cancelled = self.device_cancels.groupBy("campaign_id", "device_id").agg(
+            F.max_by("received_at", "seq").alias("_cancel_at"))
+        kept = F.col("_cancel_at").isNull()
+        return {
+            "updates": t.updates.unionByName(self.updates),
+            "campaigns": t.campaigns.join(self.campaigns, "campaign_id", "left_anti").unionByName(campaigns),
+            "campaign_groups": t.campaign_groups.unionByName(self.groups),
+            "campaign_metadata": t.campaign_metadata.unionByName(self.metadata)
+            .join(edited, "campaign_id", "left_anti").unionByName(edited_metadata),
+            "campaign_cancels": t.campaign_cancels.unionByName(
+                self.cancels.select("campaign_id", F.lit("pending").alias("status"))),
+            "device_updates": t.device_updates.unionByName(self.device_rows)
+            .join(cancelled, ["campaign_id", "device_id"], "left")
+            .withColumns({"status": F.when(kept, F.col("status")).otherwise("cancelled"),
+                          "result_code": F.when(kept, F.col("result_code")),
+                          "result_description": F.when(kept, F.col("result_description")),
+                          "updated_at": F.coalesce("_cancel_at", "updated_at")})
+            .select(*SCHEMAS["device_updates"].fieldNames()),
+        }
+
+    def changed_keys(self) -> dict[str, DataFrame]:
+        """For each state table, the first column's values of all rows that are new, changed or gone."""
+        created = self.campaigns.where(F.col("_since") != BEFORE_BATCH).select("campaign_id")
+        edited = self.edits.select("campaign_id")
+        return {
+            "updates": self.updates.select("update_id"),
+            "campaigns": created.union(edited).union(
+                self.status.where(F.col("changed_at").isNotNull()).select("campaign_id")),
+            "campaign_groups": self.groups.select("campaign_id"),
+            "campaign_metadata": self.metadata.select("campaign_id").union(edited),
+            "campaign_cancels": self.cancels,
+            "device_updates": self.device_rows.select("campaign_id").union(self.device_cancels.select("campaign_id")),
+        }
+
+    def withdrawals(self) -> DataFrame:
+        """Requests to withdraw the assignments of cancelled devices."""
+        return withdrawal_requests(self.device_cancels.select("namespace", "campaign_id", "device_id"))
+
+    def change_feed(self, known_rows: DataFrame) -> DataFrame:
+        """One row per device row written; `known_rows` are the stored and new ones."""
+        nothing = F.lit(None).cast("string")
+        cancelled = self.device_cancels.join(
+            known_rows.select("campaign_id", "device_id", "update_id").dropDuplicates(["campaign_id", "device_id"]),
+            ["campaign_id", "device_id"]).select(
+            "campaign_id", "device_id", "update_id", F.lit("cancelled").alias("status"), nothing.alias("result_code"),
+            nothing.alias("result_description"), F.col("received_at").alias("updated_at"))
+        return feed_rows(self.device_rows.unionByName(cancelled), self.campaigns)
+
+
 @dataclass
 class BatchResult:
     outcomes: DataFrame          # seq, route, outcome, created_id
@@ -47,6 +134,7 @@ class BatchResult:
     cancels: DataFrame           # cancel_campaigns rows
     retries: DataFrame           # retry_failed rows
     device_cancels: DataFrame    # cancel_device rows
+    effects: Effects
     next_tables: dict[str, DataFrame]
     change_feed: DataFrame
 
@@ -421,9 +509,9 @@ def apply_batch(t: Tables, requests: DataFrame | None = None, routes: list[str]
     def has(*names: str) -> bool:
         return routes is None or any(n in routes for n in names)
 
-    stored = t.campaigns.select("campaign_id", "namespace", "name", "update_id", "status", "main_campaign_id",
-                                "failure_code", "auto_accept", "created_at", "updated_at",
-                                F.lit(BEFORE_BATCH).cast("bigint").alias("_since"))
+    # Only campaigns that a request names can change, so the others are not carried along.
+    named = broadcast_if_small(p.select("campaign_id"))
+    stored = t.campaigns.join(named, "campaign_id", "left_semi").withColumn("_since", F.lit(BEFORE_BATCH).cast("bigint"))
     register_rows, new_updates = _register(p, t, has("create_update"))
     edits = _edits(p, t, has("edit_campaign"))
     static_edit_ok = ~F.col("_name_taken") & ~F.col("_meta_dup")
@@ -470,13 +558,18 @@ def apply_batch(t: Tables, requests: DataFrame | None = None, routes: list[str]
     edit_rows = edits.select("seq", "campaign_id", "error")
 
     outcomes = _outcomes(p, register_rows, create_rows, edit_rows, launches, cancels, retry_rows, device_cancels)
-    next_tables, feed = _next_state(t, known, new_updates, groups, created_meta, edits, campaign_state, cancels,
-                                    ev, rows_known)
+    effects = Effects(
+        updates=new_updates.drop("_since"), campaigns=known, groups=groups, metadata=created_meta,
+        edits=edits.where(F.col("error").isNull()), status=campaign_state,
+        cancels=cancels.where(F.col("error").isNull()).select("campaign_id"),
+        device_cancels=ev.where((F.col("route") == "cancel_device") & F.col("error").isNull()),
+        device_rows=created_du.unionByName(retried_du).drop("_since"))
     return BatchResult(
         outcomes=outcomes,
         updates=register_rows.select("seq", "namespace", "external_id", "status", "update_id"),
         creates=create_rows, edits=edit_rows, launches=launches, cancels=cancels, retries=retry_rows,
-        device_cancels=device_cancels, next_tables=next_tables, change_feed=feed,
+        device_cancels=device_cancels, effects=effects, next_tables=effects.next_tables(t) | {"assignment_outbox": effects.withdrawals()},
+        change_feed=effects.change_feed(rows_known),
     )
 
 
@@ -496,76 +589,6 @@ def _outcomes(p, register_rows, create_rows, edit_rows, launches, cancels, retry
         "seq", "route", F.coalesce("reason", "error", F.lit("ok")).alias("outcome"), "created_id")
 
 
-def _next_state(t, known, new_updates, groups, created_meta, edits, campaign_state, cancels, ev, rows_known):
-    edits_ok = edits.where(F.col("error").isNull())
-    last_edit = Window.partitionBy("campaign_id").orderBy(F.col("seq").desc())
-    names_seq = Window.partitionBy("campaign_id").orderBy("seq")
-    base_names = known.select("campaign_id", "name")
-    renamed = (
-        edits_ok.select("seq", "campaign_id", F.col("name").alias("_new_name"), "received_at", "metadata")
-        .join(base_names, "campaign_id")
-        .withColumn("_prev", F.coalesce(F.lag("_new_name").over(names_seq), F.col("name")))
-        .withColumn("_changed_at", F.when(F.col("_new_name") != F.col("_prev"), F.col("received_at")))
-        .withColumn("_rank", F.row_number().over(last_edit))
-    )
-    edit_final = renamed.groupBy("campaign_id").agg(
-        F.max_by("_new_name", "seq").alias("_final_name"), F.max("_changed_at").alias("_name_at"))
-    status_final = campaign_state.select("campaign_id", F.col("final_status").alias("_final_status"),
-                                        F.col("changed_at").alias("_status_at"))
-    campaigns = (
-        known.join(edit_final, "campaign_id", "left").join(status_final, "campaign_id", "left")
-        .withColumn("name", F.coalesce("_final_name", "name"))
-        .withColumn("status", F.when(F.col("_final_status").isNotNull() | F.col("_status_at").isNotNull(),
-                                     F.col("_final_status")).otherwise(F.col("status")))
-        .withColumn("updated_at", F.coalesce(F.greatest("_name_at", "_status_at"), "updated_at"))
-        .select(*SCHEMAS["campaigns"].fieldNames())
-    )
-    edited_meta = (
-        renamed.where(F.col("_rank") == 1)
-        .select("campaign_id", F.explode(F.coalesce("metadata", F.array())).alias("m"))
-        .select("campaign_id", F.col("m")["type"].alias("type"), F.col("m")["value"].alias("value"))
-    )
-    metadata = (
-        t.campaign_metadata.unionByName(created_meta)
-        .join(edits_ok.select("campaign_id").distinct(), "campaign_id", "left_anti")
-        .unionByName(edited_meta)
-    )
-    tasks = t.campaign_cancels.unionByName(
-        cancels.where(F.col("error").isNull()).select("campaign_id", F.lit("pending").alias("status")))
-    dc = ev.where((F.col("route") == "cancel_device") & F.col("error").isNull())
-    last_dc = Window.partitionBy("campaign_id", "device_id").orderBy(F.col("seq").desc())
-    cancelled_rows = (
-        dc.withColumn("_r", F.row_number().over(last_dc)).where(F.col("_r") == 1)
-        .select("campaign_id", "device_id", F.col("received_at").alias("_cancel_at"))
-    )
-    du = (
-        rows_known.drop("_since").join(cancelled_rows, ["campaign_id", "device_id"], "left")
-        .withColumn("status", F.when(F.col("_cancel_at").isNotNull(), "cancelled").otherwise(F.col("status")))
-        .withColumn("result_code", F.when(F.col("_cancel_at").isNull(), F.col("result_code")))
-        .withColumn("result_description", F.when(F.col("_cancel_at").isNull(), F.col("result_description")))
-        .withColumn("updated_at", F.coalesce("_cancel_at", "updated_at"))
-        .select(*SCHEMAS["device_updates"].fieldNames())
-    )
-    new_rows = rows_known.where(F.col("_since") != BEFORE_BATCH).drop("_since")
-    dc_writes = dc.join(rows_known.select("campaign_id", "device_id", "update_id").dropDuplicates(
-        ["campaign_id", "device_id"]), ["campaign_id", "device_id"]).select(
-        "campaign_id", "device_id", "update_id", F.lit("cancelled").alias("status"),
-        F.lit(None).cast("string").alias("result_code"), F.lit(None).cast("string").alias("result_description"),
-        F.col("received_at").alias("updated_at"))
-    feed = feed_rows(new_rows.unionByName(dc_writes), known)
-    withdrawals = withdrawal_requests(dc.select("namespace", "campaign_id", "device_id"))
-    next_tables = {
-        "updates": t.updates.unionByName(new_updates.drop("_since")),
-        "campaigns": campaigns,
-        "campaign_groups": t.campaign_groups.unionByName(groups),
-        "campaign_metadata": metadata,
-        "campaign_cancels": tasks,
-        "device_updates": du,
-        "assignment_outbox": withdrawals,
-    }
-    return next_tables, feed
-
-
 # Single-route jobs: the same engine over one route's requests.
 
 def register_updates(t: Tables) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rolloutkit.operators import commands
 from rolloutkit.operators.rollout import feed_rows, run_time
 from rolloutkit.sources import requests
-from rolloutkit.sources.sinks import write_outputs
+from rolloutkit.sources.buckets import BucketedState
+from rolloutkit.sources.sinks import write_outputs, write_table
 from rolloutkit.sources.tables import Tables
 
 
@@ -70,6 +71,24 @@ def apply_requests(spark: SparkSession, root: str, out_root: str | None = None,
     return result.outcomes
 
 
+def apply_requests_in_place(spark: SparkSession, root: str, batch: str, routes: list[str] | None = None) -> DataFrame:
+    """Apply the logged requests to the bucketed state tables under `root`; returns the outcome of each.
+
+    Only buckets with a changed row are rewritten. A batch that is run again under its name changes
+    nothing and returns the same outcomes. `routes` restricts it to some kinds of request.
+    """
+    state = BucketedState(spark, root)
+    state.put_in_place()
+    outcomes = f"{state.results(batch)}/outcomes"
+    if not state.is_complete(batch):
+        result = commands.apply_batch(Tables(spark, root), routes=routes)
+        write_table(result.outcomes, outcomes)
+        write_outputs({"assignment_outbox": result.effects.withdrawals(), "change_feed": result.change_feed}, root, batch)
+        state.write(batch, result.effects.changed_keys(), result.effects.next_tables)
+        state.put_in_place()
+    return spark.read.parquet(outcomes)
+
+
 def retry_all_open_codes(spark: SparkSession, root: str, at: str | None = None,
                          out_root: str | None = None, batch: str | None = None) -> DataFrame:
     """Retries created for every open failure code; with `out_root`, also writes them and their feed."""

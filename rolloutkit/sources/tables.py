@@ -69,6 +69,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether there is a Parquet table at `path`."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Cast a frame to the declared schema: defaults for absent columns, millisecond UTC times.
 

@@ -20,7 +20,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from rolloutkit.operators.rollout import cancel_sweep, rollout_run
 from rolloutkit.session import checkpoint_dir
 from rolloutkit.sources.bus import parse_messages, quarantined
 from rolloutkit.sources.sinks import append_batch, write_outputs, write_table
-from rolloutkit.sources.tables import SCHEMAS, Tables, conform, read_table, table_path
+from rolloutkit.sources.tables import SCHEMAS, Tables, conform, is_stored, read_table, table_path
 
 STATE = ("device_updates", "campaigns", "campaign_cancels")
 RECORD = ["topic", "partition", "offset"]
@@ -47,12 +46,12 @@ class Daemon:
         """The tables as they are now."""
         tables = Tables(spark, self.root)
         return tables.with_frames(**{name: read_table(spark, self.state_root, name) for name in STATE
-                                     if _exists(spark, table_path(self.state_root, name))})
+                                     if is_stored(spark, table_path(self.state_root, name))})
 
     def touched(self, spark: SparkSession) -> DataFrame:
         """campaign_id of every campaign that an event has changed so far."""
         log = f"{self.state_root}/touched_campaigns.parquet"
-        if not _exists(spark, log):
+        if not is_stored(spark, log):
             return spark.createDataFrame([], "campaign_id string")
         return spark.read.parquet(log).select("campaign_id").distinct()
 
@@ -88,24 +87,16 @@ class Daemon:
 
     def ready(self, spark: SparkSession, name: str) -> bool:
         """Whether all results of a piece of work are written."""
-        return _exists(spark, f"{self.work_dir}/results/{name}/complete")
+        return is_stored(spark, f"{self.work_dir}/results/{name}/complete")
 
     def put_in_place(self, spark: SparkSession, name: str) -> None:
         """Make a piece of work's results the state tables."""
         results = f"{self.work_dir}/results/{name}"
         for table in STATE:
-            if _exists(spark, table_path(results, table)):
+            if is_stored(spark, table_path(results, table)):
                 write_table(read_table(spark, results, table), table_path(self.state_root, table))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    return True
-
-
 def read_topics(spark: SparkSession, source_dir: str, pattern: str = "bus_messages.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic log as a stream in which each record comes once, however often it is delivered.
@@ -149,7 +140,7 @@ def run_service(spark: SparkSession, root: str, work_dir: str, state_root: str |
     """
     daemon = Daemon(root, state_root or f"{work_dir.rstrip('/')}/tables", work_dir.rstrip("/"))
     log = f"{daemon.work_dir}/finished_jobs"
-    done = {r.job for r in spark.read.parquet(log).select("job").collect()} if _exists(spark, log) else set()
+    done = {r.job for r in spark.read.parquet(log).select("job").collect()} if is_stored(spark, log) else set()
     # Two jobs a run: the log's length tells the number of this run.
     number = len(done) // 2
     jobs = {f"rollout-{number}": daemon.roll_out, f"sweep-{number}": daemon.sweep}
