@@ -1,10 +1,10 @@
-"""Devices across campaigns: rollout progress, failure trends, overlaps, histories and lost devices."""
+"""Devices across campaigns: progress, failure trends and messages, overlaps, histories, vehicles and lost devices."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolloutkit.functions.columns import (
@@ -56,6 +56,27 @@ def failure_trend(t: Tables) -> DataFrame:
     )
 
 
+def failure_message(description: str) -> Column:
+    """The first line of a text that is not blank, with `#` for every word that holds a digit."""
+    line = F.regexp_extract(description, r"(?:^|\n)[ \t\r]*([^ \t\r\n][^\n]*)", 1)
+    words = F.regexp_replace(F.btrim(line, F.lit(" \t\r")), "(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*", "#")
+    return F.coalesce(words, F.lit(""))
+
+
+def failure_messages(t: Tables) -> DataFrame:
+    """Recurring failure messages of each update: how many failures, devices and codes, and when.
+
+    Numbers, addresses and the like differ from device to device, so they do not tell messages apart.
+    """
+    return (
+        t.device_updates.where(F.col("status") == "failed")
+        .groupBy("update_id", failure_message("result_description").alias("message"))
+        .agg(F.count(F.lit(1)).alias("failures"), F.count_distinct("device_id").alias("devices"),
+             (F.count_distinct("result_code") + F.max(F.col("result_code").isNull().cast("bigint"))).alias("codes"),
+             F.min("updated_at").alias("first_at"), F.max("updated_at").alias("last_at"))
+    )
+
+
 def overlapping_campaigns(t: Tables) -> DataFrame:
     """Pairs of prepared or launched campaigns with devices open in both, and how many.
 
@@ -117,6 +138,51 @@ def device_history(t: Tables) -> DataFrame:
         "device_id", "used_id", "campaign_id", "namespace", "status", "updated_at")
 
 
+def lowest_connected(links: DataFrame) -> DataFrame:
+    """(id, lowest): for every id of the links (a, b), the lowest id it is connected with over any number of links.
+
+    Each round moves an id's higher neighbours, then the id and its lower ones, to the
+    lowest of them. Long chains shrink to stars in a few rounds, and an id with very many neighbours
+    is joined like any other, not gathered.
+    """
+    pairs = cut_lineage(links.where("a != b").select(
+        F.greatest("a", "b").alias("id"), F.least("a", "b").alias("lowest")).distinct())
+    while True:
+        both = pairs.union(pairs.select("lowest", "id")).toDF("id", "near")
+        least = both.groupBy("id").agg(F.least("id", F.min("near")).alias("least"))
+        higher = both.join(least, "id").where("near > id").select(F.col("near").alias("id"), F.col("least").alias("near")).distinct()
+        least = higher.groupBy("id").agg(F.min("near").alias("least"))
+        lower = higher.join(least, "id")
+        moved = cut_lineage(lower.select("id", "least").union(lower.where("near > least").select("near", "least"))
+                            .toDF("id", "lowest").distinct())
+        # Links that a round leaves as they are form stars.
+        if moved.exceptAll(pairs).isEmpty() and pairs.exceptAll(moved).isEmpty():
+            return pairs
+        pairs = moved
+
+
+def vehicle_identity(t: Tables) -> DataFrame:
+    """The vehicle of every device id: ids linked by a move or by the same serial are one.
+
+    Serials are compared without spaces around them and without the case of A to Z. Ids are compared exactly.
+    A vehicle is named by its lowest id.
+    """
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    serials = t.devices.select("device_id", F.translate(F.trim("oem_id"), upper, upper.lower()).alias("serial")).where("serial != ''")
+    holders = serials.groupBy("serial").agg(F.min("device_id").alias("b"))
+    moves = t.device_moves.where("device_id IS NOT NULL AND previous_id IS NOT NULL").select("device_id", "previous_id")
+    links = serials.join(holders, "serial").select("device_id", "b").union(moves).toDF("a", "b")
+    known = t.devices.select("device_id", F.lit(1).alias("registered"))
+    moved = t.device_moves.select(F.explode(F.array("device_id", "previous_id")).alias("device_id"), F.lit(0).alias("registered"))
+    ids = (
+        known.union(moved).where("device_id IS NOT NULL").groupBy("device_id").agg(F.max("registered").alias("registered"))
+        .join(lowest_connected(links).withColumnRenamed("id", "device_id"), "device_id", "left")
+        .select("device_id", F.coalesce("lowest", "device_id").alias("vehicle_id"), "registered")
+    )
+    sizes = ids.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("ids"), F.sum("registered").alias("registered"))
+    return ids.drop("registered").join(sizes, "vehicle_id").select("device_id", "vehicle_id", "ids", "registered")
+
+
 @dataclass
 class Reconciliation:
     rows: DataFrame            # one row per device row cancelled

@@ -17,6 +17,14 @@ def failure_trend(spark: SparkSession, root: str) -> DataFrame:
     return fleet.failure_trend(Tables(spark, root))
 
 
+def failure_messages(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.failure_messages(Tables(spark, root))
+
+
+def vehicle_identity(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.vehicle_identity(Tables(spark, root))
+
+
 def overlapping_campaigns(spark: SparkSession, root: str) -> DataFrame:
     return fleet.overlapping_campaigns(Tables(spark, root))
 

@@ -12,7 +12,7 @@ from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("name", ["wave_progress", "failure_trend", "overlapping_campaigns", "device_history",
-                                  "reconcile_registry"])
+                                  "reconcile_registry", "failure_messages", "vehicle_identity"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_dir, name, scale):
     root = f"{data_dir}/{scale}"
@@ -27,6 +27,25 @@ def test_earlier_ids_follow_chains_and_circles(spark):
         ("d", "c"), ("d", "b"), ("d", "a"), ("c", "b"), ("c", "a"), ("b", "a"), ("x", "y"), ("y", "x")}
 
 
+def test_ids_over_long_chains_and_shared_serials_are_one_vehicle(spark):
+    moves = [(f"d{i:03}", f"d{i + 1:03}") for i in range(60)] + [("x", "y"), ("y", "x"), ("z", "z")]
+    devices = [("d060", " ab1 "), ("a", "AB1"), ("e", " "), ("f", ""), ("ü", "É"), ("v", "é")]
+    t = Tables(spark, frames={"device_moves": spark.createDataFrame(moves, "device_id string, previous_id string"),
+                              "devices": spark.createDataFrame(devices, "device_id string, oem_id string")})
+    found = {r.device_id: tuple(r)[1:] for r in fleet.vehicle_identity(t).collect()}
+    assert {found.pop(f"d{i:03}") for i in range(61)} == {("a", 62, 2)}
+    assert found == {"a": ("a", 62, 2), "x": ("x", 2, 0), "y": ("x", 2, 0), "z": ("z", 1, 0), "e": ("e", 1, 1),
+                     "f": ("f", 1, 1), "ü": ("ü", 1, 1), "v": ("v", 1, 1)}
+
+
+def test_messages_differ_by_words_not_numbers(spark):
+    """The descriptions are made up for the test."""
+    texts = {" \r\n\t ECU 3F00A1 did not answer within 20 ms \r\nmore": "ECU # did not answer within # ms",
+             "é1a-b2 Übertragung": "é#-# Übertragung", "plain": "plain", " \n\t": "", None: ""}
+    rows = spark.createDataFrame([(k, v) for k, v in texts.items()], "text string, message string")
+    assert rows.where(fleet.failure_message("text") != rows.message).collect() == []
+
+
 def test_reconciled_tables_need_nothing_more(spark, small, scratch):
     cancelled = plans.reconcile_registry(spark, small, scratch).count()
     before, after = Tables(spark, small), Tables(spark, scratch)
