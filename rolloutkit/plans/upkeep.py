@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolloutkit.operators import catalog, stats, upkeep
+from rolloutkit.operators import catalog, erasure, stats, upkeep
 from rolloutkit.sources import exports, tables
 from rolloutkit.sources.sinks import write_outputs
 from rolloutkit.sources.tables import Tables
@@ -62,3 +62,11 @@ def export_failures_csv(spark: SparkSession, root: str, out_dir: str | None = No
     if out_dir:
         exports.write_failure_csv(spark, lines, out_dir)
     return lines
+
+
+def erase_devices(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Rows deleted and changed in each table by erasing deleted devices; with `out_root`, also the tables without them."""
+    result = erasure.erase_devices(Tables(spark, root))
+    if out_root:
+        write_outputs(result.tables, out_root)
+    return result.counts
