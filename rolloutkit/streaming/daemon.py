@@ -101,12 +101,14 @@ def read_topics(spark: SparkSession, source_dir: str, pattern: str = "bus_messag
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic log as a stream in which each record comes once, however often it is delivered.
 
-    There is no watermark: a record may arrive any time after its event.
+    `pattern` names files under `source_dir`, or folders of part files. There is no watermark: a record
+    may arrive any time after its event.
     """
-    reader = spark.readStream.schema(SCHEMAS["bus_messages"]).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(SCHEMAS["bus_messages"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir).dropDuplicates(RECORD)
+    # In braces it is a pattern whatever it holds. A stream takes a plain path for a folder, never for a file.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{pattern}}}").dropDuplicates(RECORD)
 
 
 def consume(messages: DataFrame, work_dir: str, apply) -> None:
@@ -203,7 +205,9 @@ def live_install_results(spark: SparkSession, root: str, work_dir: str | None =
 
     consume(read_topics(spark, source_dir or root, source_glob, max_files_per_trigger), work_dir, keep)
     schema = "campaign_id string, device_id string, event_time timestamp, success boolean, batch long"
-    reports = spark.read.schema(schema).parquet(f"{work_dir}/reports").select(*report).distinct()
+    log = f"{work_dir}/reports"  # missing as long as no record has come
+    stored = spark.read.schema(schema).parquet(log) if is_stored(spark, log) else spark.createDataFrame([], schema)
+    reports = stored.select(*report).distinct()
     hour = F.timestamp_seconds(F.floor(F.unix_timestamp("event_time") / 3600) * 3600)
     return (
         reports.join(Tables(spark, root).campaigns.select("campaign_id", "update_id"), "campaign_id")

@@ -47,6 +47,18 @@ def test_stream_equals_batch_across_restart(spark, data_dir, scratch):
     assert state.tables(spark).device_updates.exceptAll(batch).count() == 0
 
 
+def test_topic_log_in_one_file_or_a_folder_of_parts(spark, small, scratch):
+    """The same reports count either way; a log without any record has no results."""
+    columns = ["update_id", "hour", "successful", "failed"]
+    expected = daemon.live_install_results(spark, small, f"{scratch}/one").select(columns)
+    log = spark.read.parquet(f"{small}/bus_messages.parquet")
+    log.repartition(3).write.parquet(f"{scratch}/parts/bus_messages.parquet")
+    found = daemon.live_install_results(spark, small, f"{scratch}/many", f"{scratch}/parts").select(columns)
+    assert expected.count() > 0 and found.count() == expected.count() and found.exceptAll(expected).count() == 0
+    os.makedirs(f"{scratch}/none")
+    assert daemon.live_install_results(spark, small, f"{scratch}/new", f"{scratch}/none").count() == 0
+
+
 def test_install_results_match_a_model(spark, data_dir, scratch):
     """Whatever the order in which files arrive."""
     root, source = f"{data_dir}/sf0.01", f"{scratch}/topics"
