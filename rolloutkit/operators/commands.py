@@ -210,6 +210,28 @@ def _name_occupancy(t: Tables, edits_ok: DataFrame, needed: bool = True) -> Data
     ), needed)
 
 
+def _audience(requests: DataFrame, members: DataFrame, needed: bool = True) -> DataFrame:
+    """The requests' other columns with each distinct `device_id` that their `groups` list in their `namespace`.
+
+    There are many times more such pairs than members. So they are neither stored nor compared with each
+    other: members are gathered by device, and of a request's groups that list a device, only the first gives a pair.
+    """
+    keys = [c for c in requests.columns if c not in ("namespace", "groups")]
+    group, filled = F.struct("group_id", "namespace"), "group_id IS NOT NULL AND namespace IS NOT NULL"
+    asked = (
+        requests.select(*keys, "namespace", F.explode("groups").alias("group_id")).where(filled)
+        .groupBy(*keys).agg(F.collect_set(group).alias("_all"))
+        .select(*keys, "_all", F.posexplode("_all").alias("_at", "_group"))
+        .select(*keys, "_group", F.slice("_all", 1, F.col("_at")).alias("_earlier"))
+    )
+    asked = broadcast_if_small(cut_lineage(asked)) if needed else _settle(asked, False)
+    devices = members.where(filled).groupBy("device_id").agg(F.collect_set(group).alias("_listed"))
+    return (
+        devices.select("device_id", "_listed", F.explode("_listed").alias("_group")).join(asked, "_group")
+        .where(~F.arrays_overlap("_earlier", "_listed")).select(*keys, "device_id")
+    )
+
+
 def _creates(p: DataFrame, t: Tables, new_updates: DataFrame, occupancy: DataFrame, needed: bool = True):
     b = F.col("parsed")
     reqs = p.where((F.col("route") == "create_campaign") & F.col("valid")).select(
@@ -626,11 +648,7 @@ def apply_requests(t: Tables) -> DataFrame:
 def campaign_audience(t: Tables) -> DataFrame:
     """Distinct devices of each parsed campaign creation request's groups, in the request's tenant."""
     p = parse_requests(t.api_requests).where((F.col("route") == "create_campaign") & F.col("parsed").isNotNull())
-    return (
-        p.select("seq", "namespace", F.explode(F.array_distinct(F.col("parsed")["groups"])).alias("group_id"))
-        .join(t.group_members.select("namespace", "group_id", "device_id"), ["namespace", "group_id"])
-        .select("seq", "device_id").distinct()
-    )
+    return _audience(p.select("seq", "namespace", F.col("parsed")["groups"].alias("groups")), t.group_members)
 
 
 def retry_all_open_codes(t: Tables, at: Column | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:

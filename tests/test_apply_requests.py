@@ -133,3 +133,18 @@ def test_launch_and_finishing_device_cancel_order(spark):
     assert camps["q1"].status == "finished" and camps["q1"].updated_at == T0 + dt.timedelta(minutes=1)
     assert camps["q2"].status == "cancelled" and camps["q2"].updated_at == T0 + dt.timedelta(minutes=5)
     assert camps["q3"].status is None
+
+
+def test_audience_pairs_are_distinct_without_a_shuffle(spark, capsys):
+    """Only requests and members are shuffled: nothing is exchanged above the join that makes the pairs."""
+    path, body = "/api/v2/campaigns", {"name": "New", "update": "u1"}
+    reqs = [_req(1, "POST", path, body | {"groups": ["g1", "g2", "g1"]}), _req(2, "POST", path, body | {"groups": ["g2", None, "g3"]}),
+            _req(3, "POST", path, body | {"groups": ["g1"]}, ns="other"), _req(4, "POST", path, body | {"groups": ["g4"]})]
+    members = [("ns", "g1", "d1"), ("ns", "g1", "d1"), ("ns", "g2", "d1"), ("ns", "g2", "d2"), ("ns", "g3", "d2"), ("other", "g1", "d1")]
+    audience = commands.campaign_audience(_tables(spark, reqs).with_frames(
+        group_members=spark.createDataFrame(members, SCHEMAS["group_members"])))
+    assert sorted(map(tuple, audience.collect())) == [(1, "d1"), (1, "d2"), (2, "d1"), (2, "d2"), (3, "d1")]
+    capsys.readouterr()
+    audience.explain()
+    above, join, _ = capsys.readouterr().out.partition("Join")
+    assert join and "Exchange" not in above
