@@ -106,7 +106,8 @@ class Effects:
             "campaign_groups": self.groups.select("campaign_id"),
             "campaign_metadata": self.metadata.select("campaign_id").union(edited),
             "campaign_cancels": self.cancels,
-            "device_updates": self.device_rows.select("campaign_id").union(self.device_cancels.select("campaign_id")),
+            # Each created campaign has device rows, and no other one gets any.
+            "device_updates": created.union(self.device_cancels.select("campaign_id")),
         }
 
     def withdrawals(self) -> DataFrame:
@@ -114,7 +115,7 @@ class Effects:
         return withdrawal_requests(self.device_cancels.select("namespace", "campaign_id", "device_id"))
 
     def change_feed(self, known_rows: DataFrame) -> DataFrame:
-        """One row per device row written; `known_rows` are the stored and new ones."""
+        """One row per device row written; `known_rows` has those of every campaign that a request names."""
         nothing = F.lit(None).cast("string")
         cancelled = self.device_cancels.join(
             known_rows.select("campaign_id", "device_id", "update_id").dropDuplicates(["campaign_id", "device_id"]),
@@ -238,11 +239,8 @@ def _creates(p: DataFrame, t: Tables, new_updates: DataFrame, occupancy: DataFra
         "seq", "request_id", "namespace", b["name"].alias("name"), b["update"].alias("update_ref"),
         b["groups"].alias("groups"), b["metadata"].alias("metadata"),
         F.coalesce(~b["approvalNeeded"], F.lit(True)).alias("auto_accept"), "received_at")
-    audience = _settle(
-        reqs.select("seq", "namespace", F.explode(F.array_distinct("groups")).alias("group_id"))
-        .join(t.group_members.select("namespace", "group_id", "device_id"), ["namespace", "group_id"])
-        .select("seq", "device_id").distinct(), needed)
-    sizes = audience.groupBy("seq").agg(F.count(F.lit(1)).cast("bigint").alias("devices"))
+    audience = _audience(reqs.select("seq", "namespace", "groups"), t.group_members, needed)
+    sizes = _settle(audience.groupBy("seq").agg(F.count(F.lit(1)).cast("bigint").alias("devices")), needed)
     available = t.updates.select("namespace", "update_id", F.lit(BEFORE_BATCH).cast("bigint").alias("_since")) \
         .unionByName(new_updates.select("namespace", "update_id", "_since"))
     update_ok = (
@@ -285,13 +283,17 @@ def _creates(p: DataFrame, t: Tables, new_updates: DataFrame, occupancy: DataFra
     groups = ok.select("campaign_id", F.explode(F.array_distinct("groups")).alias("group_id"))
     metadata = ok.select("campaign_id", F.explode(F.coalesce("metadata", F.array())).alias("m")).select(
         "campaign_id", F.col("m")["type"].alias("type"), F.col("m")["value"].alias("value"))
-    rows = audience.join(ok.select("seq", "campaign_id", F.col("update_ref").alias("update_id"), "received_at"), "seq")
-    new_rows = rows.select(
+    targets = ok.select("seq", "campaign_id", F.col("update_ref").alias("update_id"), "received_at", "namespace", "groups")
+    out = j.select("seq", "campaign_id", "error", "devices")
+    return out, new_campaigns, groups, metadata, targets
+
+
+def _requested_rows(targets: DataFrame, t: Tables, needed: bool = True) -> DataFrame:
+    """The device rows of created campaigns: a requested one for each device of the campaign's groups."""
+    return _audience(targets, t.group_members, needed).select(
         "campaign_id", "device_id", "update_id", F.lit("requested").alias("status"),
         F.lit(None).cast("string").alias("result_code"), F.lit(None).cast("string").alias("result_description"),
         F.col("received_at").alias("updated_at"), F.col("seq").alias("_since"))
-    out = j.select("seq", "campaign_id", "error", "devices")
-    return out, new_campaigns, groups, metadata, new_rows
 
 
 def _retry_devices(t: Tables, reqs: DataFrame, roots: DataFrame, device_cancels: DataFrame) -> DataFrame:
@@ -542,19 +544,22 @@ def apply_batch(t: Tables, requests: DataFrame | None = None, routes: list[str]
         .where(static_edit_ok)
     )
     occupancy = _name_occupancy(t, pre_edit_ok, has("create_campaign"))
-    create_rows, created, groups, created_meta, created_du = _creates(p, t, new_updates, occupancy,
-                                                                      has("create_campaign"))
+    create_rows, created, groups, created_meta, targets = _creates(p, t, new_updates, occupancy, has("create_campaign"))
+    # The rows are made when they are written. Other requests see those of campaigns that they name, which are few or none.
+    created_du = _requested_rows(targets, t, has("create_campaign"))
+    followed = _settle(targets.join(named, "campaign_id", "left_semi"), has("create_campaign"))
+    followed_du = _requested_rows(followed, t, has("create_campaign") and not followed.isEmpty())
     known0 = cut_lineage(stored.unionByName(created))
     stored_du = t.device_updates.withColumn("_since", F.lit(BEFORE_BATCH).cast("bigint"))
     # Device cancellations do not depend on retries, so the ones that succeed
     # are settled first and retries see them.
-    early = _campaign_events(p.where(F.col("route") == "cancel_device"), known0, stored_du.unionByName(created_du),
+    early = _campaign_events(p.where(F.col("route") == "cancel_device"), known0, stored_du.unionByName(followed_du),
                              has("retry") and has("cancel_device"))
     device_cancels = early.where(F.col("static_error").isNull()).select("campaign_id", "device_id", "seq",
                                                                          "received_at")
     retry_rows, retried, retried_du = _retries(p, t, known0, device_cancels, has("retry"))
     known = cut_lineage(known0.unionByName(retried)) if has("retry") else known0
-    rows_known = stored_du.unionByName(created_du).unionByName(retried_du)
+    rows_known = stored_du.unionByName(followed_du).unionByName(retried_du)
 
     campaign_routes = has("launch", "cancel", "cancel_device")
     events = _campaign_events(p, known, rows_known, campaign_routes)

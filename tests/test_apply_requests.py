@@ -148,3 +148,25 @@ def test_audience_pairs_are_distinct_without_a_shuffle(spark, capsys):
     audience.explain()
     above, join, _ = capsys.readouterr().out.partition("Join")
     assert join and "Exchange" not in above
+
+
+def _stored_rows(monkeypatch):
+    """Row counts of all frames that a batch stores from now on."""
+    counts, store = [], commands.cut_lineage
+
+    def counted(df):
+        stored = store(df)
+        counts.append(stored.count())
+        return stored
+    monkeypatch.setattr(commands, "cut_lineage", counted)
+    return counts
+
+
+def test_created_campaigns_get_their_device_rows_without_storing_them(spark, monkeypatch):
+    reqs = [_req(i, "POST", "/api/v2/campaigns", {"name": f"New {i}", "update": "u1", "groups": ["g1"]}) for i in range(1, 4)]
+    members = spark.createDataFrame([("ns", "g1", f"d{i}") for i in range(40)], SCHEMAS["group_members"])
+    stored = _stored_rows(monkeypatch)
+    result = commands.apply_batch(_tables(spark, reqs).with_frames(group_members=members), routes=["create_campaign"])
+    assert [(r.error, r.devices) for r in result.creates.collect()] == [(None, 40)] * 3
+    assert result.next_tables["device_updates"].where("status = 'requested'").count() == 120
+    assert stored and max(stored) < 40
