@@ -75,8 +75,8 @@ class Effects:
         edited = self.edits.groupBy("campaign_id").agg(F.max_by("metadata", "seq").alias("metadata"))
         edited_metadata = edited.select("campaign_id", F.explode(F.coalesce("metadata", F.array())).alias("m")).select(
             "campaign_id", F.col("m")["type"].alias("type"), F.col("m")["value"].alias("value"))
-        cancelled = self.device_cancels.groupBy("campaign_id", "device_id").agg(
-            F.max_by("received_at", "seq").alias("_cancel_at"))
+        cancelled = broadcast_if_small(self.device_cancels.groupBy("campaign_id", "device_id").agg(
+            F.max_by("received_at", "seq").alias("_cancel_at")))
         kept = F.col("_cancel_at").isNull()
         return {
             "updates": t.updates.unionByName(self.updates),
@@ -122,7 +122,7 @@ class Effects:
             ["campaign_id", "device_id"]).select(
             "campaign_id", "device_id", "update_id", F.lit("cancelled").alias("status"), nothing.alias("result_code"),
             nothing.alias("result_description"), F.col("received_at").alias("updated_at"))
-        return feed_rows(self.device_rows.unionByName(cancelled), self.campaigns)
+        return feed_rows(self.device_rows.unionByName(cancelled), broadcast_if_small(self.campaigns))
 
 
 @dataclass

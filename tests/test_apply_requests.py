@@ -170,3 +170,19 @@ def test_created_campaigns_get_their_device_rows_without_storing_them(spark, mon
     assert [(r.error, r.devices) for r in result.creates.collect()] == [(None, 40)] * 3
     assert result.next_tables["device_updates"].where("status = 'requested'").count() == 120
     assert stored and max(stored) < 40
+
+
+def test_later_requests_see_the_devices_of_created_campaigns(spark, monkeypatch):
+    """A campaign's id follows from its request, so a client can name it after a first run over the same log."""
+    reqs = [_req(i, "POST", "/api/v2/campaigns", {"name": f"New {i}", "update": "u1", "groups": ["g1"], "approvalNeeded": True})
+            for i in range(1, 4)]
+    members = spark.createDataFrame([("ns", "g1", f"d{i}") for i in range(40)], SCHEMAS["group_members"])
+    created = commands.create_campaigns(_tables(spark, reqs).with_frames(group_members=members)).where("seq = 1").first().campaign_id
+    reqs += [_req(4, "DELETE", f"/api/v2/campaigns/{created}/devices/d7"), _req(5, "DELETE", f"/api/v2/campaigns/{created}/devices/x")]
+    stored = _stored_rows(monkeypatch)
+    result = commands.apply_batch(_tables(spark, reqs).with_frames(group_members=members))
+    assert {r.seq: r.outcome for r in result.outcomes.collect()} == {1: "ok", 2: "ok", 3: "ok", 4: "ok", 5: "device_not_scheduled"}
+    rows = result.next_tables["device_updates"].where(f"campaign_id = '{created}'").groupBy("status").count().collect()
+    assert {r.status: r["count"] for r in rows} == {"requested": 39, "cancelled": 1}
+    assert result.change_feed.count() == 121
+    assert max(stored) < 40
