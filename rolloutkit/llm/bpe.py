@@ -12,10 +12,12 @@ import base64
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,7 +180,15 @@ class EditableText:
                 for i in ([ranks[data]] if data in ranks else self.encoder.walk(last))]
 
 
-_encoders: dict[int, Encoder] = {}
+#: A worker's encoders by the broadcast ranks they are for. Spark drops those at the first task without them, and the encoder goes too.
+_encoders: WeakKeyDictionary[Broadcast[bytes], Encoder] = WeakKeyDictionary()
+
+
+def _encoder_for(shared: Broadcast[bytes]) -> Encoder:
+    """The worker's encoder with these ranks, for all of its tasks that use them."""
+    if shared not in _encoders:
+        _encoders[shared] = Encoder(read_ranks(shared.value))
+    return _encoders[shared]
 
 
 def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -194,27 +204,21 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", te
         raw = f.read()
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(raw)
-    key = hash(raw)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoders.get(key)
-        if encoder is None:
-            encoder = _encoders[key] = Encoder(read_ranks(shared.value))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder_for(shared)
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part, rows = batch.iloc[at: at + 512], []
-                for text in part["text"]:
+            for at in range(0, batch.num_rows, 512):  # a few texts at a time, as they take room outside the batch
+                part, rows = batch.slice(at, 512), []
+                for text in part.column("text").to_pylist():
                     ids = encoder.encode(text or "")
                     row = [len(ids), hashlib.sha256(ids.tobytes()).hexdigest(),
                            hashlib.sha256(encoder.decode(ids)).hexdigest()]
                     rows.append(row + [ids.tobytes()] if with_ids else row)
-                out = pd.DataFrame(rows, columns=names[1:], index=part.index)
-                out.insert(0, "id", part["id"])
-                yield out
+                yield pa.RecordBatch.from_arrays([part.column("id"), *map(pa.array, zip(*rows))], names=names)
 
     names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * with_ids
-    # Ids go through the workers as text: pandas would turn numbers next to nulls into floats.
     source = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     kind = docs.select(id_col).schema[0].dataType
     schema = "id string, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids binary" * with_ids
-    return source.mapInPandas(encode, schema).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)
+    return source.mapInArrow(encode, schema).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import weakref
 
 import pytest
 import tiktoken
@@ -51,3 +52,13 @@ def test_documents(spark, rank_file, library):
     rows = bpe.encode_documents(docs, rank_file).collect()
     assert len(rows) == len(ODD) + 2
     assert all(r.n_tokens == len(library[1].encode_ordinary(ODD[r.doc_id] if r.doc_id else "")) for r in rows)
+
+
+def test_encoder_lasts_as_long_as_its_ranks(spark, rank_file):
+    with open(rank_file, "rb") as f:
+        shared = spark.sparkContext.broadcast(f.read())
+    encoder = bpe._encoder_for(shared)
+    assert bpe._encoder_for(shared) is encoder
+    left = weakref.ref(encoder)
+    del shared, encoder
+    assert left() is None
