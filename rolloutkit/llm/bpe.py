@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from weakref import WeakKeyDictionary
 
@@ -41,7 +42,9 @@ class Encoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern)
         self._longest = max(map(len, ranks))
-        self._fits: dict[tuple[int, int], bool] = {}
+        # By left token, then by right one, which takes less room than a key for each pair.
+        self._fits: defaultdict[int, dict[int, bool]] = defaultdict(dict)
+        self._fits_held = 0
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._pieces: dict[str, bytes] = {}
         self._reachable = {data: token for data, token in ranks.items() if len(data) == 1 or self._halves_of(token)}
@@ -79,9 +82,11 @@ class Encoder:
             else:
                 known = True
                 break
-        if len(self._fits) >= CACHE_SIZE:
+        if self._fits_held >= CACHE_SIZE:
             self._fits.clear()
-        self._fits[pair] = known
+            self._fits_held = 0
+        self._fits[pair[0]][pair[1]] = known
+        self._fits_held += 1
         return known
 
     def extend(self, data: bytes, last: list[int]) -> None:
@@ -92,7 +97,7 @@ class Encoder:
                 token = get(data[start:end])
                 if token is None:
                     continue
-                known = fits.get((last[start], token)) if start else True
+                known = fits[last[start]].get(token) if start else True
                 if known or known is None and self._compatible(last[start], token):
                     last.append(token)
                     break

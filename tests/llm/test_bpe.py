@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import weakref
 
 import pytest
@@ -62,3 +63,15 @@ def test_encoder_lasts_as_long_as_its_ranks(spark, rank_file):
     left = weakref.ref(encoder)
     del shared, encoder
     assert left() is None
+
+
+def test_known_pairs_take_little_room(library):
+    encoder = bpe.Encoder(library[0].ranks)
+    tokens = list(encoder.tokens)[300:400]
+    tracemalloc.start()
+    for left in tokens:
+        for right in tokens:
+            encoder._compatible(left, right)
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert taken < 80 * len(tokens) ** 2
